@@ -9,6 +9,8 @@ variation's first hyphen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,13 @@ def add_slug(df: DataFrame, source: str = "name") -> DataFrame:
     return df.withColumn("slug", slugify(source))
 
 
-def number_duplicate_slugs(df: DataFrame) -> DataFrame:
-    """``handle`` = slug, with the rank appended when the slug occurs more than once."""
-    ranked = number_within(df, ["slug"], catalog_order(), rank_col="_slug_rank", size_col="_slug_rows")
+def number_duplicate_slugs(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``handle`` = slug, with the rank appended when the slug occurs more than once.
+
+    ``within`` numbers separately per value of those columns (``["blog_id"]`` per site).
+    """
+    ranked = number_within(df, [*within, "slug"], catalog_order(), rank_col="_slug_rank",
+                           size_col="_slug_rows")
     handle = F.when(F.col("_slug_rows") > 1,
                     F.concat(F.col("slug"), F.col("_slug_rank").cast("string"))).otherwise(F.col("slug"))
     return ranked.withColumn("handle", handle).drop("_slug_rank", "_slug_rows")
@@ -36,20 +42,20 @@ def duplicate_slugs(df: DataFrame) -> DataFrame:
     return df.join(counts.select("slug"), "slug", "left_semi")
 
 
-def parent_table(rows: DataFrame) -> DataFrame:
+def parent_table(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """(parent SKU, parent handle) of every non-variation row with a SKU.
 
     One row per SKU; a SKU held by two parents fails the job, naming the SKU, because
     its variations could not be attached to one product.
     """
     parents = rows.where(~C.is_variation() & F.col("sku").isNotNull())
-    grouped = parents.groupBy(F.col("sku").alias("parent_sku")).agg(
+    grouped = parents.groupBy(*within, F.col("sku").alias("parent_sku")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("handle").alias("_h"))
     msg = F.concat(F.lit("SKU held by more than one parent product: "), F.col("parent_sku"))
-    return grouped.select("parent_sku", guard(F.col("_h"), F.col("_n") > 1, msg).alias("parent_handle"))
+    return grouped.select(*within, "parent_sku", guard(F.col("_h"), F.col("_n") > 1, msg).alias("parent_handle"))
 
 
-def attach_parent_handles(rows: DataFrame) -> DataFrame:
+def attach_parent_handles(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``parent_key`` and ``parent_handle`` (null when no parent matches).
 
     Every row, parents included, looks itself up by the SKU text before its first
@@ -59,13 +65,12 @@ def attach_parent_handles(rows: DataFrame) -> DataFrame:
     with very many variations.
     """
     keyed = rows.withColumn("parent_key", C.parent_key())
-    parents = parent_table(rows)
-    joined = keyed.join(parents, keyed["parent_key"] == parents["parent_sku"], "left")
-    return joined.drop("parent_sku")
+    parents = parent_table(rows, within).withColumnRenamed("parent_sku", "parent_key")
+    return keyed.join(parents, [*within, "parent_key"], "left")
 
 
-def product_rows(english: DataFrame) -> DataFrame:
+def product_rows(english: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """English lines the product import works on: those with a complete attribute slot,
     with slug and handle."""
     rows = english.where(C.has_complete_slot())
-    return number_duplicate_slugs(add_slug(rows))
+    return number_duplicate_slugs(add_slug(rows), within)

@@ -80,12 +80,13 @@ def image_position(image_src: Column) -> Column:
             .otherwise(F.lit(1))
 
 
-def map_product_fields(rows: DataFrame) -> DataFrame:
+def map_product_fields(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Import fields of every kept line (rows carry ``parent_handle``).
 
     Keeps ``id``, ``type`` and ``sku`` under private names for ordering the fold.
     """
     return rows.select(
+        *within,
         F.col("id").alias("_id"),
         F.col("type").alias("_type"),
         F.col("sku").alias("_sku"),
@@ -113,7 +114,7 @@ def add_merge_key(df: DataFrame) -> DataFrame:
     return df.withColumn("merge_key", F.concat(F.col("Handle"), F.lit("-"), first_option))
 
 
-def collapse_variants(mapped: DataFrame) -> DataFrame:
+def collapse_variants(mapped: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Fold rows sharing a merge key into one.
 
     Rows are ordered by type then SKU (nulls last) then id. Product-level fields take
@@ -123,14 +124,14 @@ def collapse_variants(mapped: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("_type").isNull(), F.col("_type"), F.col("_sku").isNull(),
                      F.col("_sku"), F.col("_id"))
-    value_cols = [c for c in mapped.columns if c not in ("merge_key", "_id", "_type", "_sku")]
+    value_cols = [c for c in mapped.columns if c not in ("merge_key", "_id", "_type", "_sku", *within)]
     aggs = []
     for c in value_cols:
         keyed = F.when(F.col(c).isNotNull(), order)
         pick = F.min_by(F.col(c), keyed) if c in FIRST_ROW_FIELDS else F.max_by(F.col(c), keyed)
         aggs.append(pick.alias(c))
     aggs.append(F.count(F.lit(1)).alias("_rows"))
-    return mapped.groupBy("merge_key").agg(*aggs)
+    return mapped.groupBy(*within, "merge_key").agg(*aggs)
 
 
 def add_constant_fields(df: DataFrame) -> DataFrame:
@@ -167,20 +168,25 @@ def conform_to_template(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in check_template(columns)])
 
 
-def order_products(df: DataFrame) -> DataFrame:
+def product_order(within: Sequence[str] = ()) -> list[Column]:
     """Handle ascending, titled row first within a handle, then by merge key."""
-    return df.orderBy(F.col("Handle").asc_nulls_last(), F.col("Title").desc_nulls_last(),
-                      F.col("merge_key").asc())
+    return [*[F.col(c).asc() for c in within], F.col("Handle").asc_nulls_last(),
+            F.col("Title").desc_nulls_last(), F.col("merge_key").asc()]
 
 
-def fold_products(rows_with_parents: DataFrame) -> DataFrame:
+def order_products(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return df.orderBy(*product_order(within))
+
+
+def fold_products(rows_with_parents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Folded, finished import rows (all product columns plus ``merge_key``).
 
     Orphans (no parent handle) are dropped, fields are mapped and parents fold with
     their first variation.
     """
     kept = rows_with_parents.where(F.col("parent_handle").isNotNull())
-    return finish_products(collapse_variants(add_merge_key(map_product_fields(kept))))
+    mapped = add_merge_key(map_product_fields(kept, within))
+    return finish_products(collapse_variants(mapped, within))
 
 
 def build_products(rows_with_parents: DataFrame, template: Sequence[str] = PRODUCT_COLUMNS,

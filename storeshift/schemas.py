@@ -137,3 +137,13 @@ PROFILE_COLUMNS = [
     "shipping_address_2", "shipping_city", "shipping_state", "shipping_country",
     "shipping_postcode", "billing_phone", "updated_at",
 ]
+
+SITE_USERS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("blog_id", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("user_login", T.StringType()),
+    T.StructField("display_name", T.StringType()),
+    T.StructField("role", T.StringType()),
+    T.StructField("registered_at", T.TimestampType()),
+])
