@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeshift.functions import catalog as C
 from storeshift.functions.text import decode_entities, has_edge_ws, strip_ws
+from storeshift.functions.vectorized import nfkc_flags
 from storeshift.operators.ranking import top_k_per_group
 from storeshift.schemas import CATALOG_COLUMNS
 from storeshift.sources import tables
@@ -179,10 +179,7 @@ def approx_distinct_tags_by_site(spark: SparkSession, data_dir: str, rsd: float
 
 # --- product name audit ---------------------------------------------------------------
 
-@F.pandas_udf(T.BooleanType())
-def _is_nfkc(names: pd.Series) -> pd.Series:
-    import unicodedata
-    return names.map(lambda s: None if s is None else unicodedata.is_normalized("NFKC", s))
+_is_nfkc = F.pandas_udf(nfkc_flags, T.BooleanType())
 
 
 MAX_TITLE_LENGTH = 255
@@ -209,3 +206,15 @@ def name_text_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     issues = F.filter(F.array(*[F.when(cond, F.lit(label)) for label, cond in name_issue_checks(name)]),
                       lambda x: x.isNotNull())
     return lines.select("id", "blog_id", F.explode(issues).alias("issue"), "name")
+
+
+# --- near-duplicate products ----------------------------------------------------------
+
+def near_duplicate_products(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of English products of one site with nearly the same name and description."""
+    from storeshift.operators.similarity import shingles, similar_pairs, words
+    lines = tables.catalog_lines(spark, data_dir, ["id", "blog_id", "type", "sku", "name", "description"])
+    text = F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit("")))
+    docs = _product_lines(lines).select("id", "blog_id", shingles(words(text)).alias("set")) \
+        .where(F.size("set") > 0)
+    return similar_pairs(docs, "blog_id", threshold).select("blog_id", "id_a", "id_b", "similarity")
