@@ -22,14 +22,21 @@ from storeshift.functions.vectorized import band_keys_series
 
 def words(text: Column) -> Column:
     """Lower-cased words of a text with HTML tags removed."""
-    no_tags = F.regexp_replace(F.lower(text), r"<[^>]*>", " ")
+    no_tags = F.regexp_replace(F.lower(text), r"<[^>]*>", "")
     return F.filter(F.split(no_tags, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def shingles(tokens: Column, n: int = 3) -> Column:
-    """Distinct hashed word n-grams; the hashed word set when there are fewer than n words."""
-    grams = F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - n, F.lit(0))),
-                        lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
+    """Distinct hashed word n-grams; the hashed word set when there are fewer than n words.
+
+    The n-grams come from zipping the word array with copies of itself shifted by
+    1..n-1, so the array is read a fixed number of times, not once per n-gram.
+    """
+    grams = tokens
+    for k in range(1, n):
+        grams = F.zip_with(grams, F.slice(tokens, k + 1, F.size(tokens)),
+                           lambda left, right: F.concat(left, F.lit(" "), right))
+    grams = F.filter(grams, lambda g: g.isNotNull())
     chosen = F.when(F.size(tokens) >= n, grams).otherwise(tokens)
     return F.array_distinct(F.transform(chosen, lambda g: F.xxhash64(g)))
 

@@ -210,11 +210,23 @@ def name_text_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- near-duplicate products ----------------------------------------------------------
 
-def near_duplicate_products(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Pairs of English products of one site with nearly the same name and description."""
+def near_duplicates(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Near-duplicate pairs among distinct catalog lines (see ``near_duplicate_products``)."""
     from storeshift.operators.similarity import shingles, similar_pairs, words
-    lines = tables.catalog_lines(spark, data_dir, ["id", "blog_id", "type", "sku", "name", "description"])
     text = F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit("")))
-    docs = _product_lines(lines).select("id", "blog_id", shingles(words(text)).alias("set")) \
-        .where(F.size("set") > 0)
+    # words get their own column so the n-gram lambda reads it instead of re-splitting
+    tokens = _product_lines(lines).select("id", "blog_id", words(text).alias("words"))
+    docs = tokens.select("id", "blog_id", shingles(F.col("words")).alias("set")).where(F.size("set") > 0)
     return similar_pairs(docs, "blog_id", threshold).select("blog_id", "id_a", "id_b", "similarity")
+
+
+def near_duplicate_products(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of English products of one site with nearly the same name and description.
+
+    Likely double listings to merge before migration. Similarity is the Jaccard index
+    of the word 3-gram sets of lower-cased name + description with HTML tags removed.
+    Candidates come from MinHash banding (every pair at 0.9 or above is found with
+    near certainty) and are scored exactly, so no pair under ``threshold`` appears.
+    """
+    lines = tables.catalog_lines(spark, data_dir, ["id", "blog_id", "type", "sku", "name", "description"])
+    return near_duplicates(lines, threshold)
