@@ -21,6 +21,7 @@ from storeshift.plans import translations as TP
 from storeshift.plans.catalog_views import site_rows_with_parents
 from storeshift.plans.products import read_template
 from storeshift.schemas import CUSTOMER_FIELDS
+from storeshift.session import scratch_dir
 from storeshift.sources import csv_files, tables
 
 CUSTOMER_HEADERS = dict(CUSTOMER_FIELDS)
@@ -77,6 +78,27 @@ def product_export_files(spark: SparkSession, data_dir: str, folder: str, blog_i
     return folder
 
 
+def export_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per written part file: rows, handles, first and last handle, and how many
+    of its handles also occur in another file (zero when no product spans two files)."""
+    rows = spark.read.options(**csv_files.CSV_READ_OPTIONS).csv(folder) \
+        .select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file"), "Handle")
+    spread = rows.groupBy("Handle").agg(F.countDistinct("file").alias("_files"))
+    per_handle = rows.groupBy("file", "Handle").agg(F.count(F.lit(1)).alias("_rows")) \
+        .join(spread, "Handle", "left")
+    return per_handle.groupBy("file").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("handles"),
+        F.min("Handle").alias("first_handle"), F.max("Handle").alias("last_handle"),
+        F.sum(F.when(F.col("_files") > 1, 1).otherwise(0)).alias("handles_in_other_files"))
+
+
+def product_export_file_report(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
+    """Write one site's product import as part files into a fresh folder under the
+    checkpoint root and summarise the files written."""
+    folder = product_export_files(spark, data_dir, scratch_dir(spark, "product-export"), blog_id)
+    return export_file_summary(spark, folder)
+
+
 def _site_folded(spark: SparkSession, data_dir: str, blog_id: int) -> DataFrame:
     return P.fold_products(site_rows_with_parents(spark, data_dir, blog_id))
 
