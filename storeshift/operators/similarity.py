@@ -26,7 +26,7 @@ def words(text: Column) -> Column:
     return F.filter(F.split(no_tags, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def shingles(tokens: Column, n: int = 3) -> Column:
+def shingles(tokens: Column, n: int = 3, sep: str = " ") -> Column:
     """Distinct hashed word n-grams; the hashed word set when there are fewer than n words.
 
     The n-grams come from zipping the word array with copies of itself shifted by
@@ -35,7 +35,7 @@ def shingles(tokens: Column, n: int = 3) -> Column:
     grams = tokens
     for k in range(1, n):
         grams = F.zip_with(grams, F.slice(tokens, k + 1, F.size(tokens)),
-                           lambda left, right: F.concat(left, F.lit(" "), right))
+                           lambda left, right: F.concat(left, F.lit(sep), right))
     grams = F.filter(grams, lambda g: g.isNotNull())
     chosen = F.when(F.size(tokens) >= n, grams).otherwise(tokens)
     return F.array_distinct(F.transform(chosen, lambda g: F.xxhash64(g)))
@@ -92,3 +92,38 @@ def similar_pairs(docs: DataFrame, group: str, threshold: float = 0.8,
         .select(F.col(f"p.{group}").alias(group), F.col("p.x").alias("id_a"), F.col("q.x").alias("id_b"),
                 F.lit(1.0).alias("similarity"))
     return across.unionByName(inside)
+
+
+def title_key(text: Column) -> Column:
+    """A title for matching: lower case, HTML tags removed, runs of spaces as one."""
+    no_tags = F.regexp_replace(F.lower(text), r"<[^>]*>", "")
+    return F.trim(F.regexp_replace(no_tags, r"\s+", " "))
+
+
+def char_shingles(text: Column, n: int = 3) -> Column:
+    """Distinct hashed character n-grams of a text (the characters when it is shorter)."""
+    chars = F.filter(F.split(text, ""), lambda c: c != "")
+    return shingles(chars, n, sep="")
+
+
+def best_matches(queries: DataFrame, memory: DataFrame, group: str, threshold: float,
+                 bands: int = 25, rows: int = 3) -> DataFrame:
+    """For each query set, the memory entry with the highest Jaccard >= threshold.
+
+    ``queries`` has ``group``, ``qkey`` and ``set``; ``memory`` has ``group``, ``mkey``
+    and ``set``; keys are unique within a group and sets are non-empty. Candidates
+    share a MinHash band (25 bands of 3 find a pair at 0.6 with probability 0.998)
+    and are scored exactly; ties go to the smallest ``mkey``. Returns ``group``,
+    ``qkey``, ``mkey`` and ``similarity``.
+    """
+    def keyed(df: DataFrame, key: str) -> DataFrame:
+        return df.select(group, key, F.posexplode(band_keys(F.col("set"), bands, rows)).alias("band", "bkey"))
+    cand = keyed(queries, "qkey").join(keyed(memory, "mkey"), [group, "band", "bkey"]) \
+        .select(group, "qkey", "mkey").distinct()
+    scored = cand.join(queries.select(group, "qkey", F.col("set").alias("qset")), [group, "qkey"]) \
+        .join(memory.select(group, "mkey", F.col("set").alias("mset")), [group, "mkey"]) \
+        .select(group, "qkey", "mkey", jaccard(F.col("qset"), F.col("mset")).alias("similarity")) \
+        .where(F.col("similarity") >= threshold)
+    best = scored.groupBy(group, "qkey").agg(
+        F.max(F.struct("similarity", (-F.col("mkey")).alias("neg_key"))).alias("_b"))
+    return best.select(group, "qkey", (-F.col("_b.neg_key")).alias("mkey"), F.col("_b.similarity").alias("similarity"))

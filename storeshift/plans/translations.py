@@ -89,3 +89,34 @@ def translation_coverage_by_site(spark: SparkSession, data_dir: str) -> DataFram
     return out.select("blog_id", english_n.alias("english"), translated_n.alias("translated"),
                       F.coalesce("french", F.lit(0)).alias("french"),
                       F.when(english_n > 0, translated_n / english_n).alias("share"))
+
+
+def translation_memory_suggest(spark: SparkSession, data_dir: str, blog_id: int = 1,
+                               threshold: float = 0.6) -> DataFrame:
+    """Suggest a French title for each untranslated English product of a site.
+
+    The site's existing English-French title pairs act as a translation memory. Each
+    untranslated title is matched to the memory's most similar English title
+    (Jaccard of character 3-grams of the lower-cased title, at least ``threshold``)
+    and that title's French copy is proposed. Titles are matched once per distinct
+    normalized text, so repeated names cost one match.
+    """
+    from storeshift.operators.similarity import best_matches, char_shingles, title_key
+    group = F.lit(blog_id).alias("blog_id")
+    pairs = translation_title_pairs(spark, data_dir, blog_id) \
+        .where(F.col("source").isNotNull() & F.col("target").isNotNull()) \
+        .withColumn("tkey", title_key(F.col("source"))).where(F.col("tkey") != "")
+    # one memory entry per distinct English title: the pair with the smallest ids
+    memory = pairs.groupBy("tkey").agg(F.min(F.struct("en_id", "fr_id", "source", "target")).alias("m")) \
+        .select(group, F.col("m.en_id").alias("mkey"), F.col("m.source").alias("source_title"),
+                F.col("m.target").alias("suggested_title"), char_shingles(F.col("tkey")).alias("set"))
+    todo = untranslated_products(spark, data_dir, blog_id).where(F.col("name").isNotNull()) \
+        .withColumn("tkey", title_key(F.col("name"))).where(F.col("tkey") != "")
+    queries = todo.groupBy("tkey").agg(F.min("id").alias("qkey")) \
+        .select(group, "qkey", "tkey", char_shingles(F.col("tkey")).alias("set"))
+    best = best_matches(queries.drop("tkey"), memory.drop("source_title", "suggested_title"), "blog_id", threshold)
+    matched = best.join(queries.select("qkey", "tkey"), "qkey") \
+        .join(memory.select("mkey", "source_title", "suggested_title"), "mkey")
+    return todo.join(matched, "tkey").select(
+        "id", "sku", "name", "suggested_title", F.col("mkey").alias("source_id"), "source_title",
+        F.round("similarity", 6).alias("similarity"))
