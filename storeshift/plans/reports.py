@@ -230,3 +230,44 @@ def near_duplicate_products(spark: SparkSession, data_dir: str, threshold: float
     """
     lines = tables.catalog_lines(spark, data_dir, ["id", "blog_id", "type", "sku", "name", "description"])
     return near_duplicates(lines, threshold)
+
+
+# --- category suggestions -------------------------------------------------------------
+
+def category_paths(lines: DataFrame) -> DataFrame:
+    """(blog_id, id, label) for every full category path of every categorized line."""
+    nodes = category_nodes(lines.where(F.col("categories").isNotNull()))
+    paths = F.array_join("node", " > ")
+    # a node is a full path when it is no other node's proper prefix on the same line
+    with_paths = nodes.select("blog_id", "id", paths.alias("label"))
+    prefixes = nodes.where(F.size("node") > 1) \
+        .select("blog_id", "id", F.array_join(F.slice("node", 1, F.size("node") - 1), " > ").alias("label"))
+    return with_paths.join(prefixes, ["blog_id", "id", "label"], "left_anti").distinct()
+
+
+def suggest_categories(lines: DataFrame) -> DataFrame:
+    """Category suggestions for uncategorized product lines, from the categorized lines
+    of the same site (see ``category_suggestion``)."""
+    from storeshift.operators import classify
+    from storeshift.operators.similarity import words
+    products = _product_lines(lines)
+    text = F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit("")))
+    docs = products.select("blog_id", "id", words(text).alias("words"))
+    training = docs.join(category_paths(products), ["blog_id", "id"])
+    todo = docs.join(products.where(F.col("categories").isNull()).select("blog_id", "id"), ["blog_id", "id"])
+    best = classify.predict(todo, classify.train(training, "blog_id"), "blog_id")
+    return products.select("blog_id", "id", "sku", "name").join(best, ["blog_id", "id"]).select(
+        "blog_id", "id", "sku", "name", F.col("label").alias("suggested_category"),
+        F.round("score", 6).alias("score"), "shared_words")
+
+
+def category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a category path for each English product exported without categories.
+
+    A naive Bayes model per site learns from the words of the names and descriptions
+    of the site's categorized products (each full category path is a label) and
+    proposes the most likely path among those sharing a word with the product.
+    """
+    lines = tables.catalog_lines(spark, data_dir, ["id", "blog_id", "type", "sku", "name", "description",
+                                                   "categories"])
+    return suggest_categories(lines)
