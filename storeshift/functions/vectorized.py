@@ -45,6 +45,38 @@ def band_keys_of(values, bands: int, rows: int, family=None) -> list[int]:
     return keys.view(np.int64).tolist()
 
 
-def band_keys_series(sets: pd.Series, bands: int, rows: int) -> pd.Series:
-    family = hash_family(bands * rows, rows)
-    return sets.map(lambda v: band_keys_of(v, bands, rows, family))
+def band_keys_series(sets: pd.Series, bands: int, rows: int, chunk: int = 65536) -> pd.Series:
+    """Band keys of every set in a batch, hashing all the batch's values together.
+
+    The values of consecutive sets are concatenated (at most about ``chunk`` per pass)
+    and each set's minimum per hash function is taken with ``np.minimum.reduceat``
+    over its slice, so the work is a few large array operations per batch.
+    """
+    a, b, mix = hash_family(bands * rows, rows)
+    arrays = [np.asarray(v if v is not None else [], dtype=np.int64) for v in sets]
+    out: list = [None] * len(arrays)
+    start = 0
+    while start < len(arrays):
+        stop, total = start, 0
+        while stop < len(arrays) and (stop == start or total + len(arrays[stop]) <= chunk):
+            total += len(arrays[stop])
+            stop += 1
+        part = [arr for arr in arrays[start:stop] if len(arr)]
+        if len(part) == 1 and len(part[0]) > chunk:
+            # one very large set: hash it in column blocks to bound memory
+            out[start] = band_keys_of(part[0], bands, rows, (a, b, mix))
+        elif part:
+            x = np.concatenate(part).view(np.uint64)
+            offsets = np.cumsum([0] + [len(arr) for arr in part[:-1]])
+            with np.errstate(over="ignore"):
+                mins = np.minimum.reduceat(a[:, None] * x[None, :] + b[:, None], offsets, axis=1)
+                keys = (mins.T.reshape(len(part), bands, rows) * mix[None, None, :]).sum(axis=2)
+            it = iter(keys.view(np.int64).tolist())
+            for i in range(start, stop):
+                if len(arrays[i]):
+                    out[i] = next(it)
+        for i in range(start, stop):
+            if out[i] is None:
+                out[i] = []
+        start = stop
+    return pd.Series(out, index=sets.index)
