@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeshift.operators.ranking import number_within
+
 # Cut the lineage with a reliable checkpoint every this many rounds.
 CHECKPOINT_EVERY = 2
 
 
 def renumber_round(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """One round: in each handle held more than once, the k-th row (k >= 2) gets '-k'."""
-    w = Window.partitionBy("handle")
-    ranked = df.withColumn("_k", F.row_number().over(w.orderBy(*order))) \
-               .withColumn("_n", F.count(F.lit(1)).over(w))
+    ranked = number_within(df, ["handle"], order, rank_col="_k", size_col="_n")
     changed = (F.col("_n") > 1) & (F.col("_k") > 1)
     return ranked.select(
         *[c for c in df.columns if c not in ("handle", "rounds")],
