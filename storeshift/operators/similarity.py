@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeshift.functions.vectorized import band_keys_series
+from storeshift.session import stage_table
 
 
 def words(text: Column) -> Column:
@@ -67,11 +68,10 @@ def similar_pairs(docs: DataFrame, group: str, threshold: float = 0.8,
     spark = docs.sparkSession
     partitions = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                                    spark.sparkContext.defaultParallelism)
-    # the sets feed five branches below: build them once and keep them in the
+    # the sets feed five branches below: build them once and stage them in the
     # checkpoint folder instead of re-reading and re-tokenizing the text per branch
-    fp = docs.withColumn("_fp", F.xxhash64(F.array_sort("set"))).checkpoint(eager=True)
-    reps = fp.groupBy(group, "_fp").agg(F.min("id").alias("_rep"), F.first("set").alias("set")) \
-        .checkpoint(eager=True)
+    fp = stage_table(docs.withColumn("_fp", F.xxhash64(F.array_sort("set"))), "similarity-sets")
+    reps = fp.groupBy(group, "_fp").agg(F.min("id").alias("_rep"), F.first("set").alias("set"))
     # signatures are CPU-bound on small rows: spread them over explicit partitions
     spread = reps.select(group, "_rep", "set").repartition(partitions, "_rep")
     keyed = spread.select(group, "_rep", F.posexplode(band_keys(F.col("set"), bands, rows)).alias("band", "key"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (week and month boundaries are UTC),
 # adaptive execution so shuffles are coalesced, skewed join partitions are split and
@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/storeshift/{purpose}/{uuid.uuid4().hex}"
+
+
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but stores columns compressed, which is
+    faster to write and read for wide rows and arrays. The folder belongs to this run.
+    """
+    folder = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
