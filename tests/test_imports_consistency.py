@@ -51,3 +51,12 @@ def test_translation_pairs_recount(spark, sf001):
     want = Counter((clean(a), clean(b)) for a, b in rows)
     got = Counter((r["source"], r["target"]) for r in translation_pairs(spark, sf001).collect())
     assert got == want
+
+
+def test_all_sites_translation_pairs_equal_per_site_runs(spark, sf001):
+    from storeshift.plans.translations import translation_pairs_all_sites
+    every = translation_pairs_all_sites(spark, sf001)
+    assert "blog_id" in every.columns
+    for blog in (1, 2):
+        per_site = every.where(f"blog_id = {blog}").select("source", "target")
+        assert normalize(per_site.collect()) == normalize(translation_pairs(spark, sf001, blog).collect())
