@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeshift.llm.text import alnum_words
@@ -22,6 +22,9 @@ WINDOW_WORDS = 13
 #: Windows sent to every task at once (about 300 bytes each). More are joined in several passes.
 WINDOWS_PER_PASS = 200_000
 
+#: Ids of contaminated documents sent to every task at most; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
+
 
 def item_windows(items: DataFrame, window: int = WINDOW_WORDS, id_col: str = "item_id",
                  text_col: str = "text") -> DataFrame:
@@ -97,3 +100,17 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     return documents.join(covered, "row", "left").join(held, "row", "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+
+
+def drop_documents(docs: DataFrame, items: DataFrame, contaminated: Column, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` for which ``contaminated``, over ``n_words`` and ``n_hit``, isn't true.
+
+    Rows that share an id are told apart by their texts.
+    """
+    texts = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("doc_id"),
+                        F.col(text_col).alias("text"))
+    bad = stage_table(contamination(texts, items).where(contaminated).select(
+        F.col("doc_id.id").alias("_id"), F.col("doc_id.hash").alias("_hash")).distinct(), "contaminated")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    return docs.join(F.broadcast(bad) if bad.count() <= BROADCAST_IDS else bad, same, "left_anti")

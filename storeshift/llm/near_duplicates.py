@@ -1,0 +1,275 @@
+"""Near duplicates by word shingles: an exact Jaccard join over grouped prefixes.
+
+Two texts link when their sets of 4-word shingles have a Jaccard similarity of 0.85 or
+more. Shingles are ordered from rare to frequent. Texts that link must then share a
+shingle among the first ones of both, their prefixes. Three collapses keep copies from
+multiplying:
+
+- texts with equal sets become one *class*;
+- classes with equal prefix and size become one *group*, and only groups are joined;
+- pairs inside one connected component need no comparison. So each class is first
+  compared with one leader it shares a prefix shingle with. What remains are pairs across
+  components: all of those are expanded from their groups and compared.
+
+The last step leaves no pair out that could link two components, so the components are exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from storeshift.operators.components import connected_components
+from storeshift.session import stage_table
+
+SHINGLE_WORDS = 4
+
+#: Two sets link when 100 * intersection >= SIMILARITY * union.
+SIMILARITY = 85
+
+#: Shingle frequencies are kept in 2^20 counters, each sent to all tasks as one byte.
+COUNTER_BITS = 20
+
+#: Ids sent to every task at most; larger sets of ids are joined by shuffling.
+BROADCAST_IDS = 1_000_000
+
+#: Rounds with one leader per class while more than PAIRS_PER_ROW pairs per prefix row remain.
+LEADER_ROUNDS = 4
+PAIRS_PER_ROW = 4
+
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+
+
+def shingles(text: bytes | None) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles; a shorter text is one shingle, no word is none."""
+    words = (text or b"").lower().split()
+    if not words:
+        return np.zeros(0, np.uint64)
+    hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    width = min(SHINGLE_WORDS, len(words))
+    mixed = np.full(len(words) - width + 1, width, np.uint64)
+    for k in range(width):
+        mixed = (mixed ^ hashed[k:len(words) - width + 1 + k]) * _FACTORS[k]
+        mixed ^= mixed >> np.uint64(29)
+    return np.unique(mixed)
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def shingle_levels(docs: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each counter are in all texts, on a logarithmic scale."""
+    part = 1 << 12
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                np.add.at(counts, _counter(shingles(value.as_py())), 1)
+        parts = counts.reshape(-1, part)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()),
+                                          pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[key] = sums.get(key, 0) + np.frombuffer(value.as_py(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
+                                          pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "counts"])
+
+    schema = "part int, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    for r in rows:
+        counts[r["part"] * part:(r["part"] + 1) * part] = np.frombuffer(r["counts"], np.int64)
+    return np.minimum(np.log2(counts + 1) * 4, 255).astype(np.uint8)
+
+
+def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """Per row: ``n`` shingles, ``set_id`` and ``group_id`` (hashes of the set, and of prefix and size), ``prefix``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sets, groups, firsts = [], [], [], []
+            for value in batch.column("text"):
+                own = shingles(value.as_py())
+                n = len(own)
+                keep = n - -(-SIMILARITY * n // 100) + 1 if n else 0
+                first = own[np.argsort(levels[_counter(own)], kind="stable")[:keep]]
+                sizes.append(n)
+                sets.append(xxhash.xxh3_128_digest(own.tobytes()))
+                groups.append(xxhash.xxh3_128_digest(first.tobytes() + n.to_bytes(8, "little")))
+                firsts.append(first.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
+                 pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                ["row", "doc_id", "text_hash", "n", "set_id", "group_id", "prefix"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(cut, f"""row long, doc_id {kind}, text_hash long, n long, set_id binary, group_id binary,
+                                    prefix array<long>""")
+
+
+def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``c, shingles`` for the wanted classes (``c, set_id, text_hash``), from the texts themselves."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [shingles(value.as_py()) for value in batch.column(0)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in own], pa.binary()),
+                 pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["set_id", "shingles"])
+
+    hashes = wanted.select("text_hash").distinct()
+    texts = docs.join(_sized(hashes), "text_hash", "left_semi").select("text_hash", "text")
+    # Copies of one text are read once.
+    texts = texts.dropDuplicates(["text_hash"]).select("text")
+    found = texts.mapInArrow(read, "set_id binary, shingles array<long>")
+    return stage_table(found.join(_sized(wanted.select("c", "set_id")), "set_id").select("c", "shingles"), "shingle-sets")
+
+
+def _sized(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of classes whose sets are similar enough."""
+    left = sets.select(F.col("c").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("c").alias("b"), F.col("shingles").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    return pairs.join(left, "a").join(right, "b").where(
+        100 * common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
+
+
+def _may_link(n1: str, at1: str, n2: str, at2: str) -> str:
+    """Length and positional bounds for two sets that share the shingles at these places of their prefixes."""
+    return f"""100 * least({n1}, {n2}) >= {SIMILARITY} * greatest({n1}, {n2}) and
+        {100 + SIMILARITY} * (1 + least({n1} - {at1}, {n2} - {at2}) - 1 + least({at1}, {at2}))
+        >= {SIMILARITY} * ({n1} + {n2})"""
+
+
+def _components(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """``classes`` with ``comp``, the smallest class that the links reach."""
+    found = connected_components(links).select(F.col("node").alias("c"), F.col("component").alias("comp"))
+    plain = classes.drop("comp")
+    return stage_table(plain.join(found, "c", "left").select(*plain.columns, F.coalesce("comp", "c").alias("comp")),
+                       "near-duplicates")
+
+
+def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id, row, text_hash, component`` for every document.
+
+    ``component_id`` is the smallest id that links reach from the document, its own
+    included. A null or empty text has no shingles and links with nothing. A null id
+    gives way to any other id of its component. Repeated rows are linked like other copies; an
+    empty table gives an empty result. ``row`` numbers the rows of this run, ``component``
+    is the smallest row of the component.
+    """
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                       F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    rows = stage_table(prefixes(docs, shingle_levels(docs)), "prefixes")
+
+    held = rows.where("n > 0")
+    classes = held.groupBy("set_id").agg(F.min("row").alias("c"))
+    members = held.select("row", "set_id").join(classes, "set_id").select("row", "c")
+    classes = stage_table(held.join(_sized(classes.select(F.col("c").alias("row"))), "row", "left_semi").select(
+        F.col("row").alias("c"), "n", "set_id", "group_id", "text_hash"), "classes")
+    groups = classes.groupBy("group_id").agg(F.min("c").alias("g"), F.count("*").alias("classes"))
+    grouped = stage_table(classes.join(groups, "group_id").select("c", "g", "n", "set_id", "text_hash", "classes"), "groups")
+    linked = link_classes(docs, rows, grouped)
+
+    found = members.join(linked.select("c", "comp"), "c")
+    ids = rows.select("row", "doc_id", "text_hash", "n").join(found, "row", "left").withColumn(
+        "component", F.coalesce("comp", "row")).drop("comp")
+    least = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return ids.join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id", "row",
+                                               "text_hash", "component")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component, the row with the smallest id stays.
+
+    Texts without words stay. Of rows that repeat id and text, one stays.
+    """
+    found = stage_table(near_duplicate_components(docs, id_col, text_col), "near-duplicates")
+    first = found.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
+    keys = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
+    kept = found.join(first, "row", "left_semi").select(*keys)
+    dropped = stage_table(found.join(first, "row", "left_anti").select(*keys).distinct(), "dropped")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    out = docs.join(_sized(dropped), same, "left_anti")
+    # Rows that repeat id and text can't be told apart by them: they are dropped together, and one comes back.
+    repeated = dropped.join(kept.select(F.col("_id").alias("i"), F.col("_hash").alias("h")),
+                            F.col("_id").eqNullSafe(F.col("i")) & (F.col("_hash") == F.col("h")), "left_semi")
+    if not repeated.isEmpty():
+        out = out.unionByName(docs.join(_sized(repeated), same, "left_semi").dropDuplicates([id_col, text_col]))
+    return out
+
+
+def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``comp`` to the classes (``c, g, n, set_id, text_hash, classes``)."""
+    leaders = classes.where("c = g").select(F.col("c").alias("row"))
+    tokens = rows.join(_sized(leaders), "row", "left_semi").select(
+        F.col("row").alias("g"), "n", F.posexplode("prefix").alias("at", "token"))
+    shared = stage_table(tokens.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high"))
+                         .where("low <> high").select("token"), "shared-shingles")
+    tokens = stage_table(tokens.join(_sized(shared), "token"), "group-prefixes")
+
+    # Only classes with a partner in sight are read in full.
+    met = tokens.select("g").distinct().unionByName(classes.where("classes > 1").select("g").distinct()).distinct()
+    active = stage_table(classes.join(_sized(met), "g", "left_semi").withColumn("comp", F.col("c")), "active-classes")
+    sets = _sets_of(docs, active)
+
+    links = None
+    for turn in range(LEADER_ROUNDS + 1):
+        open_rows, remaining = _open_tokens(tokens, active, turn)
+        if not remaining[0]:
+            break
+        last = turn == LEADER_ROUNDS or remaining[1] <= PAIRS_PER_ROW * remaining[0]
+        pairs = _cross_pairs(open_rows) if last else _leader_pairs(open_rows, turn)
+        new = stage_table(_linked(stage_table(pairs, "pairs"), sets), "links")
+        links = new if links is None else links.unionByName(new)
+        active = _components(links, active)
+        if last:
+            break
+    return classes.join(active.select("c", "comp"), "c", "left").withColumn("comp", F.coalesce("comp", "c"))
+
+
+def _open_tokens(tokens: DataFrame, classes: DataFrame, turn: int) -> tuple[DataFrame, tuple[int, int]]:
+    """Prefix rows of the classes under shingles that several components share.
+
+    A row is ``outside`` if its component isn't the shingle's largest. Also returns the
+    number of rows, and of pairs with a row outside.
+    """
+    own = classes.select("c", "g", "comp")
+    # Members of a group share its whole prefix; one row stands for the group's own shingle.
+    inner = classes.where("classes > 1").select(F.col("g"), "n", F.lit(0).alias("at"), F.xxhash64("g", F.lit("group")).alias("token")).distinct()
+    rows = tokens.select("g", "n", "at", "token").unionByName(inner).join(own, "g")
+    sizes = rows.groupBy("token", "comp").agg(F.count("*").alias("k"))
+    main = sizes.groupBy("token").agg(F.max(F.struct("k", "comp")).alias("main"), F.sum("k").alias("all"), F.count("*").alias("comps"))
+    main = stage_table(main.where("comps > 1").select("token", F.col("main.comp").alias("main"), (F.col("all") - F.col("main.k")).alias("out"), "all"), "open-shingles")
+    count = main.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum(F.col("out") * F.col("all")), F.lit(0))).first()
+    return rows.join(_sized(main.select("token", "main")), "token").withColumn("outside", F.col("comp") != F.col("main")), tuple(count)
+
+
+def _leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
+    """Each class with one class of another component, the leader of one of its shingles."""
+    order = F.xxhash64("c", F.lit(turn))
+    lead = rows.groupBy("token").agg(F.min(F.struct(order.alias("h"), "c", "comp", "n", "at")).alias("lead"))
+    met = rows.join(lead, "token").where(F.col("comp") != F.col("lead.comp")).where(
+        _may_link("n", "at", "lead.n", "lead.at"))
+    return met.groupBy("c").agg(F.min(F.struct("lead.h", "lead.c")).alias("lead")).select(
+        F.least("c", "lead.c").alias("a"), F.greatest("c", "lead.c").alias("b")).distinct()
+
+
+def _cross_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs of classes from different components that share a shingle and may link."""
+    outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in ("c", "comp", "n", "at")])
+    return rows.join(outside, "token").where("comp <> o_comp").where(_may_link("n", "at", "o_n", "o_at")).select(
+        F.least("c", "o_c").alias("a"), F.greatest("c", "o_c").alias("b")).distinct()

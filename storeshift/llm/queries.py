@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeshift.llm import decontaminate, exact_dedup, mixing, secret_scan, sharding
+from storeshift.llm import (class_lm, decontaminate, exact_dedup, language_id, license_scan, mixing,
+                            near_duplicates, secret_scan, sharding, url_filter)
 
 SHARDS = 24
 
@@ -68,21 +69,46 @@ def shard_table(docs: DataFrame) -> DataFrame:
                          F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, named by its smallest id."""
+    found = near_duplicates.near_duplicate_components(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def license_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """License labels of every document, from fixed phrases and from text blocks that match a template."""
+    found = license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+    labels = F.concat("phrases.label", "blocks.label")
+    best = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
+        _listed(F.col("phrases.label")).alias("base_labels"), _listed(labels).alias("labels"), best.alias("score"))
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Log10 probability of every document under the class model and under a unigram model."""
+    return class_lm.score_texts(_table(spark, data_dir, "documents"), held_out(7, 2)).withColumnRenamed(
+        "unigram_score", "base_score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """The language of every document, learned from the documents outside the held-out fifth."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out(5, 0))
+    model = language_id.fit_documents(docs.where(~F.col("held_out")))
+    judged = docs.select("doc_id", "held_out", language_id.language_of(F.col("text"), model).alias("found"))
+    return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether the document is in the fold that training leaves out; without an id it is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Whether each page's URL is allowed, by rule or by the trees that learned from the rules."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"))

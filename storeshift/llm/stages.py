@@ -7,7 +7,6 @@ the last one returns the shard and place of each row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storeshift.llm import decontaminate, language_id, mixing, near_duplicates, queries
 
@@ -15,32 +14,21 @@ from storeshift.llm import decontaminate, language_id, mixing, near_duplicates,
 MIX_EPOCHS = 2.0
 
 
-def _semi(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``; a null id counts as an id."""
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
-
-
-def _anti(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``dropped``; a null id counts as an id."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_dropped_id"]), "left_anti")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, because they hold no letter."""
-    raise NotImplementedError
+    model = language_id.fit_documents(docs)
+    return docs.where(language_id.language_of(docs["text"], model)["lang"] != language_id.UNKNOWN)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    raise NotImplementedError
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _anti(docs, decontaminate.contamination(docs, items).where(queries.is_contaminated()))
+    return decontaminate.drop_documents(docs, items, queries.is_contaminated())
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
@@ -26,3 +26,9 @@ def lower_ascii(text: Column) -> Column:
 def alnum_words(text: Column) -> Column:
     """Array of lower-cased runs of digits, ASCII letters and non-ASCII characters; null gives []."""
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), NOT_ALNUM + "+"), "")
+
+
+def count_words(docs: DataFrame, vocabulary: list[str], text_col: str = "text") -> DataFrame:
+    """``word, n``: how often each word of a short list stands in all texts."""
+    words = docs.select(F.explode(alnum_words(F.col(text_col))).alias("word"))
+    return words.where(F.col("word").isin(vocabulary)).groupBy("word").agg(F.count("*").alias("n"))
