@@ -1,12 +1,11 @@
-"""Connected components of records linked by shared keys, by min-label propagation.
-
-Records and keys form a bipartite graph. Each round gives every key the smallest
-label among its records and every record the smallest label among its keys, two
-aggregations whose partial (map-side) stage keeps a key held by very many records
-cheap. Labels only shrink, so the rounds stop when none changes; the result labels
-every record with the smallest record id of its component. Each round's labels are
-checkpointed to the cluster's checkpoint folder, so lineage stays one round long and
-a lost executor recomputes at most one round.
+"""Connected components of linked records, in a number of rounds that grows with the logarithm of a chain.
+
+Each round rewires the links in two steps: every node hands its larger neighbours to the
+smallest node it knows, then every node links its smaller neighbours to the smallest of
+them. Chains shrink by a constant factor each round, until every node links to the
+smallest node of its component alone. Each round's links are written to the cluster's
+checkpoint folder, so lineage stays one round long and a lost executor recomputes at
+most one round.
 """
 
 from __future__ import annotations
@@ -14,25 +13,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeshift.session import stage_table
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges``: (a long, b long). Returns (node, component) for every node with a link to another.
+
+    ``component`` is the smallest node of the component. Repeated links and links of a node
+    to itself don't matter.
+    """
+    links = stage_table(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "components")
+    state = _fingerprint(links)
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        handed = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = handed.groupBy("u").agg(F.min("v").alias("m"))
+        below = handed.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = stage_table(below.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "components")
+        before, state = state, _fingerprint(links)
+        if state == before:
+            roots = links.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))"), F.expr("bit_xor(xxhash64(v, u, 1))")).first())
+
 
-def link_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_components(links: DataFrame) -> DataFrame:
     """``links``: (node long, key string). Returns (node, component) for every node.
 
-    Keys held by one node only cannot link anything and are dropped first.
+    Nodes that share a key are linked. Each links to the key's smallest node only, so a
+    key held by very many nodes adds no more links than nodes.
     """
-    nodes = links.select("node").distinct()
-    shared = links.distinct().join(
-        links.groupBy("key").agg(F.countDistinct("node").alias("_n")).where(F.col("_n") > 1).select("key"), "key")
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for i in range(max_rounds):
-        key_min = shared.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kl"))
-        node_min = shared.join(key_min, "key").groupBy("node").agg(F.min("_kl").alias("_nl"))
-        step = labels.join(node_min, "node", "left").select(
-            "node", "label", F.least("label", F.coalesce("_nl", "label")).alias("next"))
-        # written once per round; the change test and the next round read it back
-        step = step.checkpoint(eager=True)
-        changed = len(step.where(F.col("next") < F.col("label")).limit(1).collect()) > 0
-        labels = step.select("node", F.col("next").alias("label"))
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    first = links.groupBy("key").agg(F.min("node").alias("a"))
+    found = connected_components(links.join(first, "key").select("a", F.col("node").alias("b")))
+    return links.select("node").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
