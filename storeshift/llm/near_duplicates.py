@@ -8,8 +8,9 @@ multiplying:
 - texts with equal sets become one *class*;
 - classes with equal prefix and size become one *group*, and only groups are joined;
 - pairs inside one connected component need no comparison. So each class is first
-  compared with one leader it shares a prefix shingle with. What remains are pairs across
-  components: all of those are expanded from their groups and compared.
+  compared with one leader that it shares much of its prefix with. What remains are pairs
+  across components: all of those are expanded from their groups, and compared in full if
+  they share enough of their prefixes.
 
 The last step leaves no pair out that could link two components, so the components are exact.
 """
@@ -38,9 +39,10 @@ COUNTER_BITS = 20
 #: Ids sent to every task at most; larger sets of ids are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
-#: Rounds with one leader per class while more than PAIRS_PER_ROW pairs per prefix row remain.
+#: Classes are compared with leaders until no more than PAIRS_PER_ROW pairs per prefix row
+#: remain, or for LEADER_ROUNDS rounds.
 LEADER_ROUNDS = 4
-PAIRS_PER_ROW = 4
+PAIRS_PER_ROW = 30
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -125,10 +127,9 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 [pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in own], pa.binary()),
                  pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["set_id", "shingles"])
 
-    hashes = wanted.select("text_hash").distinct()
-    texts = docs.join(_sized(hashes), "text_hash", "left_semi").select("text_hash", "text")
+    texts = docs.join(_sized(wanted.select("text_hash").distinct()), "text_hash", "left_semi")
     # Copies of one text are read once.
-    texts = texts.dropDuplicates(["text_hash"]).select("text")
+    texts = texts.select("text_hash", "text").dropDuplicates(["text_hash"]).select("text")
     found = texts.mapInArrow(read, "set_id binary, shingles array<long>")
     return stage_table(found.join(_sized(wanted.select("c", "set_id")), "set_id").select("c", "shingles"), "shingle-sets")
 
@@ -137,13 +138,15 @@ def _sized(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of classes whose sets are similar enough."""
+    met = pairs.select(F.explode(F.array("a", "b")).alias("c")).distinct()
+    sets = _sets_of(docs, stage_table(classes.join(_sized(met), "c", "left_semi"), "met-classes"))
     left = sets.select(F.col("c").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("c").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(
-        100 * common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return stage_table(pairs.join(left, "a").join(right, "b").where(
+        100 * common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
 
 
 def _may_link(n1: str, at1: str, n2: str, at2: str) -> str:
@@ -153,6 +156,15 @@ def _may_link(n1: str, at1: str, n2: str, at2: str) -> str:
         >= {SIMILARITY} * ({n1} + {n2})"""
 
 
+def _share_enough(shared: str, n1: str, n2: str) -> str:
+    """Whether two sets can still link if their prefixes have ``shared`` shingles in common.
+
+    Of the set whose prefix ends first, no other shingle up to there can be in both.
+    """
+    return f"""{100 + SIMILARITY} * ({shared} + ceil({SIMILARITY} * greatest({n1}, {n2}) / 100) - 1)
+        >= {SIMILARITY} * ({n1} + {n2})"""
+
+
 def _components(links: DataFrame, classes: DataFrame) -> DataFrame:
     """``classes`` with ``comp``, the smallest class that the links reach."""
     found = connected_components(links).select(F.col("node").alias("c"), F.col("component").alias("comp"))
@@ -221,19 +233,17 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFr
                          .where("low <> high").select("token"), "shared-shingles")
     tokens = stage_table(tokens.join(_sized(shared), "token"), "group-prefixes")
 
-    # Only classes with a partner in sight are read in full.
+    # Only classes with a partner in sight can link.
     met = tokens.select("g").distinct().unionByName(classes.where("classes > 1").select("g").distinct()).distinct()
     active = stage_table(classes.join(_sized(met), "g", "left_semi").withColumn("comp", F.col("c")), "active-classes")
-    sets = _sets_of(docs, active)
 
     links = None
     for turn in range(LEADER_ROUNDS + 1):
-        open_rows, remaining = _open_tokens(tokens, active, turn)
-        if not remaining[0]:
+        rows, count, pairs = _open_rows(tokens, active)
+        if not count:
             break
-        last = turn == LEADER_ROUNDS or remaining[1] <= PAIRS_PER_ROW * remaining[0]
-        pairs = _cross_pairs(open_rows) if last else _leader_pairs(open_rows, turn)
-        new = stage_table(_linked(stage_table(pairs, "pairs"), sets), "links")
+        last = turn == LEADER_ROUNDS or (turn > 0 and pairs <= PAIRS_PER_ROW * count)
+        new = _linked(docs, stage_table(_cross_pairs(rows) if last else _leader_pairs(rows, turn), "pairs"), active)
         links = new if links is None else links.unionByName(new)
         active = _components(links, active)
         if last:
@@ -241,35 +251,45 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFr
     return classes.join(active.select("c", "comp"), "c", "left").withColumn("comp", F.coalesce("comp", "c"))
 
 
-def _open_tokens(tokens: DataFrame, classes: DataFrame, turn: int) -> tuple[DataFrame, tuple[int, int]]:
+def _open_rows(tokens: DataFrame, classes: DataFrame) -> tuple[DataFrame, int, int]:
     """Prefix rows of the classes under shingles that several components share.
 
     A row is ``outside`` if its component isn't the shingle's largest. Also returns the
     number of rows, and of pairs with a row outside.
     """
-    own = classes.select("c", "g", "comp")
-    # Members of a group share its whole prefix; one row stands for the group's own shingle.
-    inner = classes.where("classes > 1").select(F.col("g"), "n", F.lit(0).alias("at"), F.xxhash64("g", F.lit("group")).alias("token")).distinct()
-    rows = tokens.select("g", "n", "at", "token").unionByName(inner).join(own, "g")
+    # Members of a group share its whole prefix; one row stands for it.
+    whole = classes.where("classes > 1").select(
+        "g", "n", F.lit(0).alias("at"), F.xxhash64("g", F.lit("group")).alias("token"),
+        F.expr(f"n - ceil({SIMILARITY} * n / 100) + 1").alias("shared")).distinct()
+    rows = tokens.select("g", "n", "at", "token", F.lit(1).cast("long").alias("shared")).unionByName(whole).join(
+        classes.select("c", "g", "comp"), "g")
     sizes = rows.groupBy("token", "comp").agg(F.count("*").alias("k"))
-    main = sizes.groupBy("token").agg(F.max(F.struct("k", "comp")).alias("main"), F.sum("k").alias("all"), F.count("*").alias("comps"))
-    main = stage_table(main.where("comps > 1").select("token", F.col("main.comp").alias("main"), (F.col("all") - F.col("main.k")).alias("out"), "all"), "open-shingles")
-    count = main.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum(F.col("out") * F.col("all")), F.lit(0))).first()
-    return rows.join(_sized(main.select("token", "main")), "token").withColumn("outside", F.col("comp") != F.col("main")), tuple(count)
+    open_tokens = stage_table(sizes.groupBy("token").agg(
+        F.max(F.struct("k", "comp")).alias("main"), F.sum("k").alias("all"), F.count("*").alias("comps"))
+        .where("comps > 1").select("token", F.col("main.comp").alias("main"), "all", (F.col("all") - F.col("main.k")).alias("out")),
+        "open-shingles")
+    count = open_tokens.agg(F.sum("all"), F.sum(F.col("out") * F.col("all"))).first()
+    rows = rows.join(_sized(open_tokens.select("token", "main")), "token").withColumn("outside", F.col("comp") != F.col("main"))
+    return rows, count[0] or 0, count[1] or 0
 
 
 def _leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
-    """Each class with one class of another component, the leader of one of its shingles."""
-    order = F.xxhash64("c", F.lit(turn))
-    lead = rows.groupBy("token").agg(F.min(F.struct(order.alias("h"), "c", "comp", "n", "at")).alias("lead"))
-    met = rows.join(lead, "token").where(F.col("comp") != F.col("lead.comp")).where(
-        _may_link("n", "at", "lead.n", "lead.at"))
-    return met.groupBy("c").agg(F.min(F.struct("lead.h", "lead.c")).alias("lead")).select(
-        F.least("c", "lead.c").alias("a"), F.greatest("c", "lead.c").alias("b")).distinct()
+    """Each class with one class of another component: the leader that it shares most shingles with."""
+    lead = rows.groupBy("token").agg(F.min(F.struct(
+        F.xxhash64("c", F.lit(turn)).alias("h"), "c", "comp", "n", "at")).alias("lead")).select(
+        "token", *[F.col(f"lead.{x}").alias(f"l_{x}") for x in ("c", "comp", "n", "at")])
+    met = rows.join(lead, "token").where("comp <> l_comp").where(_may_link("n", "at", "l_n", "l_at"))
+    shared = met.groupBy("c", "l_c", "n", "l_n").agg(F.sum("shared").alias("k")).where(_share_enough("k", "n", "l_n"))
+    return shared.groupBy("c").agg(F.max(F.struct("k", "l_c")).alias("best")).select(
+        F.least("c", "best.l_c").alias("a"), F.greatest("c", "best.l_c").alias("b")).distinct()
 
 
 def _cross_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs of classes from different components that share a shingle and may link."""
+    """All pairs of classes from different components that may link, by what their prefixes share."""
     outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in ("c", "comp", "n", "at")])
-    return rows.join(outside, "token").where("comp <> o_comp").where(_may_link("n", "at", "o_n", "o_at")).select(
-        F.least("c", "o_c").alias("a"), F.greatest("c", "o_c").alias("b")).distinct()
+    # Each pair meets once under a shingle: two rows outside meet in the order of their classes.
+    met = rows.join(outside, "token").where("comp <> o_comp and (not outside or c < o_c)").where(
+        _may_link("n", "at", "o_n", "o_at"))
+    low, high = F.least("c", "o_c").alias("a"), F.greatest("c", "o_c").alias("b")
+    return met.groupBy(low, high, F.least("n", "o_n").alias("n1"), F.greatest("n", "o_n").alias("n2")).agg(
+        F.sum("shared").alias("k")).where(_share_enough("k", "n1", "n2")).select("a", "b")
