@@ -72,16 +72,25 @@ def transliterate(c: ColumnOrName) -> Column:
     return F.when(col.rlike(multi_class), expanded).otherwise(col)
 
 
+#: Length of a slug made of character codes; a multiple of the 6 digits that most characters take.
+CODE_SLUG_CHARS = 60
+
+
 def slugify(c: ColumnOrName) -> Column:
     """URL slug of a text: entities decoded, ASCII, lower case, hyphen-separated.
 
     Commas between digits are deleted (``1,000`` -> ``1000``); every other run of
     characters outside ``a-z0-9`` becomes one hyphen; hyphens at the ends are trimmed.
+    A text with no letter or digit that can be spelled in ASCII gets the start of its
+    UTF-8 code in hexadecimal, so that the slug of a text that isn't blank is never empty.
     """
-    s = F.lower(transliterate(decode_entities(c)))
+    text = decode_entities(c)
+    s = F.lower(transliterate(text))
     s = F.regexp_replace(s, r"(?<=[0-9]),(?=[0-9])", "")
     s = F.regexp_replace(s, r"[^a-z0-9]+", "-")
-    return F.regexp_replace(s, r"^-+|-+$", "")
+    s = F.regexp_replace(s, r"^-+|-+$", "")
+    code = F.lower(F.hex(F.encode(strip_ws(text), "UTF-8")))
+    return F.when(s == "", F.substring(code, 1, CODE_SLUG_CHARS)).otherwise(s)
 
 
 @lru_cache(maxsize=1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storeshift.functions import catalog as C
 from storeshift.functions.text import slugify
 from storeshift.operators.checks import guard
-from storeshift.operators.ranking import catalog_order, number_within
+from storeshift.operators.ranking import catalog_buckets, catalog_order, number_within
 
 
 def add_slug(df: DataFrame, source: str = "name") -> DataFrame:
@@ -29,13 +29,27 @@ def number_duplicate_slugs(df: DataFrame, within: Sequence[str] = ()) -> DataFra
 
     ``within`` numbers separately per value of those columns (``["blog_id"]`` per site).
     """
-    ranked = number_within(df, [*within, "slug"], catalog_order(), rank_col="_slug_rank",
-                           size_col="_slug_rows")
+    ranked = number_within(df, [*within, "slug"], catalog_order(), catalog_buckets(),
+                           rank_col="_slug_rank", size_col="_slug_rows")
     handle = F.when(F.col("_slug_rows") > 1,
                     F.concat(F.col("slug"), F.col("_slug_rank").cast("string"))).otherwise(F.col("slug"))
     return ranked.withColumn("handle", handle).drop("_slug_rank", "_slug_rows")
 
 
+def keep_handles(rows: DataFrame, imported: DataFrame) -> DataFrame:
+    """Add ``handle`` to rows with a slug: the one in ``imported`` (id, handle), if there is one.
+
+    A new product gets its slug if no other product has or wants it, else its id is appended.
+    """
+    found = rows.join(imported.withColumnRenamed("handle", "_kept"), "id", "left")
+    wanted = found.where(F.col("_kept").isNull()).groupBy("slug").agg(F.count(F.lit(1)).alias("_new"))
+    taken = imported.select(F.col("handle").alias("slug"), F.lit(True).alias("_taken")).distinct()
+    free = (F.col("_new") == 1) & F.col("_taken").isNull()
+    fresh = F.when(free, F.col("slug")).otherwise(F.concat_ws("-", "slug", "id"))
+    return found.join(wanted, "slug", "left").join(taken, "slug", "left").withColumn(
+        "handle", F.coalesce("_kept", fresh)).drop("_kept", "_new", "_taken")
+
+
 def duplicate_slugs(df: DataFrame) -> DataFrame:
     """Rows whose slug is shared with another row (before numbering)."""
     counts = df.groupBy("slug").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeshift.operators.ranking import number_within
+from storeshift.operators.ranking import catalog_buckets, number_within
 
 # Cut the lineage with a reliable checkpoint every this many rounds.
 CHECKPOINT_EVERY = 2
@@ -15,7 +15,7 @@ CHECKPOINT_EVERY = 2
 
 def renumber_round(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """One round: in each handle held more than once, the k-th row (k >= 2) gets '-k'."""
-    ranked = number_within(df, ["handle"], order, rank_col="_k", size_col="_n")
+    ranked = number_within(df, ["handle"], order, catalog_buckets(), rank_col="_k", size_col="_n")
     changed = (F.col("_n") > 1) & (F.col("_k") > 1)
     return ranked.select(
         *[c for c in df.columns if c not in ("handle", "rounds")],
@@ -30,19 +30,17 @@ def has_duplicate_handles(df: DataFrame) -> bool:
     return len(dup.limit(1).collect()) > 0
 
 
-def renumber_until_unique(rows: DataFrame, order: Sequence[Column], max_rounds: int = 50) -> DataFrame:
+def renumber_until_unique(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Apply rounds until no handle is held twice; returns ``id, handle, rounds``.
 
     ``rows`` needs ``id``, ``handle`` and the ordering columns. Convergence is checked
     per round with an aggregate whose result is at most one row.
     """
     df = rows.withColumn("rounds", F.lit(0).cast("int"))
-    for i in range(max_rounds):
-        if not has_duplicate_handles(df):
-            return df.select("id", "handle", "rounds")
+    done = 0
+    while has_duplicate_handles(df):
         df = renumber_round(df, order)
-        if (i + 1) % CHECKPOINT_EVERY == 0:
+        done += 1
+        if done % CHECKPOINT_EVERY == 0:
             df = df.checkpoint(eager=True)
-    if has_duplicate_handles(df):
-        raise RuntimeError(f"handles still collide after {max_rounds} rounds")
     return df.select("id", "handle", "rounds")

@@ -16,71 +16,36 @@ def catalog_order(type_col: str = "type", sku_col: str = "sku", id_col: str = "i
     return [F.col(type_col).asc_nulls_last(), F.col(sku_col).asc_nulls_last(), F.col(id_col).asc()]
 
 
-# Groups with more rows than this are numbered by the split path of number_within.
-SPLIT_GROUP_ROWS = 2_000_000
+def catalog_buckets(type_col: str = "type", sku_col: str = "sku", id_col: str = "id") -> list[Column]:
+    """Cuts a group into buckets that follow ``catalog_order``: type and first characters of
+    the SKU, and ranges of ids where there is no SKU."""
+    sku = F.col(sku_col)
+    return [F.col(type_col), F.substring(sku, 1, 12), F.when(sku.isNull(), F.floor(F.col(id_col) / (1 << 20)))]
 
 
-def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                  rank_col: str = "rank", size_col: str | None = None,
-                  split_above: int = SPLIT_GROUP_ROWS) -> DataFrame:
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buckets: Sequence[Column],
+                  rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in its group (and optionally the group size).
 
-    ``order`` must be total within a group. Group sizes are counted first (combined
-    map-side). Groups up to ``split_above`` rows are numbered by one window per group.
-    Larger groups would each land in a single task, so they are numbered in parallel:
-    their rows are range-partitioned on (keys, order), which sorts them across
-    partitions; each row's position inside its partition plus the row counts of the
-    group's earlier partitions gives its rank. At most ``rows / split_above`` groups
-    can be that large, which bounds the broadcast list of them.
+    ``order`` must be total within a group. ``buckets`` split a group along that order,
+    so that a group held by a large share of all rows is numbered by many tasks: a row's
+    rank is the number of rows in the group's earlier buckets plus its position in its own.
     """
-    w = Window.partitionBy(*keys)
-
-    def windowed(rows: DataFrame) -> DataFrame:
-        out = rows.withColumn(rank_col, F.row_number().over(w.orderBy(*order)))
-        return out.withColumn(size_col, F.count(F.lit(1)).over(w)) if size_col else out
-
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > split_above)
-    # one bounded probe decides whether the split plan is needed at all
-    if not hot.limit(1).collect():
-        return windowed(df)
-    hot = F.broadcast(hot.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                                 F.lit(True).alias("_hot")))
-    flagged = df.join(hot, _null_safe(keys), "left")
-    flagged = flagged.select(*df.columns, F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot"))
-    small = windowed(flagged.where(~F.col("_hot")).drop("_hot"))
-    large = _number_split(flagged.where(F.col("_hot")).drop("_hot"), keys, order, rank_col, size_col)
-    return small.unionByName(large)
-
-
-def _null_safe(keys: Sequence[str]) -> Column:
-    """Null-safe equality of each key with its ``_k<i>`` copy on the other side."""
-    cond = F.lit(True)
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    return cond
-
-
-def _number_split(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str,
-                  size_col: str | None) -> DataFrame:
-    """Ranks within large groups from range partitions (see ``number_within``)."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    # positions increase along (keys, order): partitions are range-ordered and sorted
-    placed = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort) \
-        .withColumn("_pos", F.monotonically_increasing_id()) \
-        .withColumn("_part", F.shiftright(F.col("_pos"), 33))
-    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    stats = placed.groupBy(*renamed, F.col("_part").alias("_kp")) \
-        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    group = [f"_k{i}" for i in range(len(keys))]
-    before = Window.partitionBy(*group).orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))) \
-        .withColumn("_total", F.sum("_cnt").over(Window.partitionBy(*group)))
-    joined = placed.join(stats, _null_safe(keys) & (F.col("_part") == F.col("_kp")))
-    return joined.select(*df.columns,
-                         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(rank_col),
-                         *([F.col("_total").alias(size_col)] if size_col else []))
+    names = [f"_b{i}" for i in range(len(buckets))]
+    cut = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
+    sizes = cut.groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(*[F.col(n).asc_nulls_last() for n in names]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *[F.col(c).alias(f"_k{i}") for i, c in enumerate([*keys, *names])],
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(group).alias("_total"))
+    same = F.lit(True)
+    for i, c in enumerate([*keys, *names]):
+        same = same & F.col(c).eqNullSafe(F.col(f"_k{i}"))
+    position = F.row_number().over(Window.partitionBy(*keys, *names).orderBy(*order))
+    numbered = cut.withColumn("_position", position).join(offsets, same)
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_position")).cast("int").alias(rank_col),
+                           *([F.col("_total").alias(size_col)] if size_col else []))
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,

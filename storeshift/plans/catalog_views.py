@@ -81,8 +81,7 @@ def handle_collisions(spark: SparkSession, data_dir: str, blog_id: int = 1) -> D
     return grouped.where(F.col("rows") > 1)
 
 
-def unique_handles_iterative(spark: SparkSession, data_dir: str, blog_id: int = 1,
-                             max_rounds: int = 50) -> DataFrame:
+def unique_handles_iterative(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Renumber colliding handles round by round until every product's handle is unique.
 
     Each round ranks the rows of every handle held more than once by type, SKU and
@@ -93,4 +92,4 @@ def unique_handles_iterative(spark: SparkSession, data_dir: str, blog_id: int =
     from storeshift.operators.iterative import renumber_until_unique
     rows = site_product_rows(spark, data_dir, blog_id).where(~C.is_variation()) \
         .select("id", "type", "sku", "handle")
-    return renumber_until_unique(rows, catalog_order(), max_rounds=max_rounds)
+    return renumber_until_unique(rows, catalog_order())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeshift.functions import catalog as C
+from storeshift.functions.time import utc_date
 from storeshift.operators import catalog as ops
 from storeshift.operators import changes as CH
 from storeshift.operators import handles as H
@@ -68,7 +69,7 @@ def price_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     v = CH.price_versions(tables.all_catalog_lines(spark, data_dir))
     up = F.col("regular_price") > F.col("prev_regular_price")
     down = F.col("regular_price") < F.col("prev_regular_price")
-    moved = v.where(up | down).select("blog_id", "id", F.date_format("valid_from", "yyyy-MM").alias("month"),
+    moved = v.where(up | down).select("blog_id", "id", F.substring(utc_date("valid_from").cast("string"), 1, 7).alias("month"),
                                       up.alias("_up"), down.alias("_down"))
     return moved.groupBy("blog_id", "month").agg(
         F.count_distinct(F.when(F.col("_up"), F.col("id"))).alias("raised"),
@@ -121,13 +122,15 @@ def product_import_incremental(spark: SparkSession, data_dir: str, blog_id: int
                                since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
     """Follow-up product import: only products with a line changed after ``since``.
 
-    Handles are numbered on the whole current catalog of the site, so a product keeps
-    the handle the full import gives it; then only the import rows of handles whose
-    parent or any variation has a change line newer than ``since`` are kept.
+    Products that the full import of the snapshot already brought over keep the handle
+    it gave them, whatever was renamed or added since. Only the import rows of handles
+    whose parent or any variation has a change line newer than ``since`` are kept.
     """
     from storeshift.plans.products import read_template
     current = tables.current_catalog(spark, data_dir).where(F.col("blog_id") == F.lit(blog_id))
-    rows = H.attach_parent_handles(_handles(current))
+    imported = _handles(tables.catalog_lines(spark, data_dir, blog_id=blog_id)).select("id", "handle")
+    slugs = H.add_slug(ops.english_rows(current).where(C.has_complete_slot()))
+    rows = H.attach_parent_handles(H.keep_handles(slugs, imported))
     changed_ids = tables.read_table(spark, data_dir, "catalog_changes") \
         .where((F.col("blog_id") == F.lit(blog_id)) & (F.col("exported_at") > F.lit(since).cast("timestamp"))) \
         .select("id").distinct()

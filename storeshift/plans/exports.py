@@ -63,7 +63,9 @@ def write_products_by_handle(folded: DataFrame, folder: str, template: list[str]
     parted = folded.repartitionByRange(int(n), *[F.col(c) for c in within], F.col("Handle"))
     ordered = parted.sortWithinPartitions(*P.product_order(within))
     out = ordered.select(*within, *[F.col(f"`{c}`") for c in template])
-    writer = out.write.mode("overwrite").options(**csv_files.CSV_WRITE_OPTIONS)
+    # Static: a rerun also removes the folders of sites that have no products any more.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").options(
+        **csv_files.CSV_WRITE_OPTIONS)
     if within:
         writer = writer.partitionBy(*within)
     writer.csv(folder)

@@ -13,16 +13,9 @@ from storeshift.plans.catalog_views import site_english_lines, site_rows_with_pa
 from storeshift.schemas import PRODUCT_COLUMNS
 from storeshift.sources import tables
 
-# A template header is a short list of column names; refuse anything that is not.
-MAX_TEMPLATE_COLUMNS = 1000
-
-
 def read_template(spark: SparkSession, data_dir: str) -> list[str]:
     """Ordered header of the import template (a small fixed table of column names)."""
-    rows = (tables.template_columns(spark, data_dir).orderBy("position")
-            .limit(MAX_TEMPLATE_COLUMNS + 1).collect())
-    if len(rows) > MAX_TEMPLATE_COLUMNS:
-        raise ValueError("template has more columns than any import format")
+    rows = tables.template_columns(spark, data_dir).orderBy("position").collect()
     return P.check_template([r.column_name for r in rows])
 
 

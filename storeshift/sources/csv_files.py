@@ -17,6 +17,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeshift.schemas import (ATTRIBUTE_SLOTS, CATALOG_CSV_HEADERS, CATALOG_SCHEMA,
                                 MISSING_VALUE_TOKENS)
@@ -110,11 +111,11 @@ def header_line(columns: Sequence[str]) -> str:
 def write_single_csv(df: DataFrame, path: str) -> str:
     """Write one CSV file at ``path`` (header included, also when there are no rows).
 
-    The rows go through one task, as a single-file import format requires.
+    One task writes the rows, as a single-file import format requires; the steps before stay parallel.
     """
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(staging)
+    df.repartition(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(staging)
     parts = [f for f in list_files(spark, staging) if f.rsplit("/", 1)[-1].startswith("part-")]
     if parts:
         _move(spark, parts[0], path)
@@ -168,8 +169,6 @@ def catalog_header_map(headers: Sequence[str]) -> dict[str, str]:
     values = [h for h in headers if h.endswith("value(s)")]
     if len(names) != len(values):
         raise ValueError(f"attribute headers do not pair up: {len(names)} names, {len(values)} values")
-    if len(names) > ATTRIBUTE_SLOTS:
-        raise ValueError(f"catalog has {len(names)} attribute slots, at most {ATTRIBUTE_SLOTS} supported")
     mapping = {h: CATALOG_CSV_HEADERS[h] for h in headers if h in CATALOG_CSV_HEADERS}
     for n, (nh, vh) in enumerate(zip(names, values), start=1):
         mapping[nh] = f"attr_{n}_name"
@@ -191,15 +190,17 @@ def read_catalog_csv(spark: SparkSession, paths: str | Sequence[str],
     """Read catalog export CSV files (all with one header) into the catalog schema.
 
     Every field is read as text, so a SKU like ``007`` stays text; an empty field or a
-    missing-value token becomes null, then columns are cast to the catalog types. Quoted
+    missing-value token becomes null, then columns are cast to the catalog types. Attribute
+    slots beyond the schema's follow as ``attr_4_name``, ``attr_4_value`` and so on. Quoted
     fields may hold line breaks, which makes each file one split: deliver large exports
     as many files.
     """
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(paths if isinstance(paths, str) else list(paths))
     mapping = catalog_header_map(raw.columns)
     missing = set(CATALOG_SCHEMA.fieldNames()) - set(mapping.values())
+    more = [T.StructField(c, T.StringType()) for c in mapping.values() if c not in CATALOG_SCHEMA.fieldNames()]
     cols = []
-    for field in CATALOG_SCHEMA.fields:
+    for field in CATALOG_SCHEMA.fields + more:
         if field.name in missing:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from storeshift.functions.time import utc_week
 from storeshift.operators.customers import build_customers
 from storeshift.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, SITE_USERS_SCHEMA
 from storeshift.sources import tables
@@ -86,7 +87,7 @@ def start_weekly_change_counts(changes: DataFrame, store: str, checkpoint: str,
     """
     distinct = changes.withColumn("_line", line_fingerprint()) \
         .dropDuplicates(["id", "exported_at", "_line"])
-    counts = distinct.groupBy("blog_id", F.date_trunc("week", "exported_at").alias("week_start"), "id") \
+    counts = distinct.groupBy("blog_id", utc_week("exported_at").alias("week_start"), "id") \
         .agg(F.count(F.lit(1)).alias("lines"))
     writer = counts.writeStream.outputMode("update") \
         .foreachBatch(batch_writer(f"{store.rstrip('/')}/counts"))

@@ -1,32 +1,30 @@
-"""Numbering inside groups: the split path for large groups equals one window per group."""
+"""Numbering inside groups equals one window per group, also for a very large group."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storeshift.operators.ranking import catalog_order, number_within
+from storeshift.operators.ranking import catalog_buckets, catalog_order, number_within
 
 
-def rows():
-    # a hot slug, small slugs, a null slug and null types and SKUs
-    out = []
-    for i in range(300):
-        out.append((i, "mug", ["simple", "variable", None][i % 3], None if i % 7 == 0 else f"S{i % 50}"))
-    out += [(1000 + i, f"cup{i % 4}", "simple", f"C{i}") for i in range(20)]
-    out += [(2000, None, "simple", "N1"), (2001, None, None, None)]
-    return out
+def differences(df):
+    """Rows whose rank or group size differs from a plain window's."""
+    w = Window.partitionBy("slug")
+    plain = df.select("id", F.row_number().over(w.orderBy(*catalog_order())).alias("want"),
+                      F.count(F.lit(1)).over(w).alias("size"))
+    got = number_within(df, ["slug"], catalog_order(), catalog_buckets(), "r", "n")
+    return got.join(plain, "id").where("r <> want or n <> size or length(description) <> 200").count(), got.count()
 
 
-def expected(df):
-    w = Window.partitionBy("slug")
-    return {(r["id"], r["r"], r["n"]) for r in df.select(
-        "id", F.row_number().over(w.orderBy(*catalog_order())).alias("r"),
-        F.count(F.lit(1)).over(w).alias("n")).collect()}
-
-
-def test_split_path_matches_window(spark):
-    df = spark.createDataFrame(rows(), "id long, slug string, type string, sku string")
-    want = expected(df)
-    for split_above in (2, 25, 10**9):
-        got = number_within(df, ["slug"], catalog_order(), "r", "n", split_above=split_above)
-        assert {(r["id"], r["r"], r["n"]) for r in got.collect()} == want
-        assert got.count() == df.count()
+def test_slug_with_300_000_lines(spark):
+    df = spark.range(300_000).select(
+        "id", F.lit("mug").alias("slug"), F.repeat(F.lit("text "), 40).alias("description"),
+        F.expr("element_at(array('simple', 'variable', null), cast(hash(id) % 3 + 3 as int) % 3 + 1)").alias("type"),
+        F.expr("if(id % 7 = 0, null, concat('KT:', hash(id, 1) % 50000, '-', id % 90))").alias("sku"))
+    assert differences(df) == (0, 300_000)
+
+
+def test_small_groups_and_nulls(spark):
+    rows = [(i, f"cup{i % 4}", "simple", f"C{i}") for i in range(20)]
+    rows += [(2000, None, "simple", "N1"), (2001, None, None, None), (2002, None, None, "")]
+    df = spark.createDataFrame(rows, "id long, slug string, type string, sku string")
+    assert differences(df.withColumn("description", F.repeat(F.lit("x"), 200))) == (0, 23)
