@@ -33,8 +33,11 @@ SHINGLE_WORDS = 4
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 85
 
-#: Shingle frequencies are kept in 2^20 counters, each sent to all tasks as one byte.
-COUNTER_BITS = 20
+#: Shingle frequencies are kept in 2^24 counters, each sent to all tasks as one byte.
+COUNTER_BITS = 24
+
+#: Counters that travel together.
+PART_BITS = 12
 
 #: Ids sent to every task at most; larger sets of ids are joined by shuffling.
 BROADCAST_IDS = 1_000_000
@@ -42,7 +45,7 @@ BROADCAST_IDS = 1_000_000
 #: Classes are compared with leaders until no more than PAIRS_PER_ROW pairs per prefix row
 #: remain, or for LEADER_ROUNDS rounds.
 LEADER_ROUNDS = 4
-PAIRS_PER_ROW = 30
+PAIRS_PER_ROW = 4
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -67,31 +70,37 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
 
 def shingle_levels(docs: DataFrame) -> np.ndarray:
     """How frequent the shingles of each counter are in all texts, on a logarithmic scale."""
-    part = 1 << 12
+    size = 1 << PART_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             for value in batch.column(0):
                 np.add.at(counts, _counter(shingles(value.as_py())), 1)
-        parts = counts.reshape(-1, part)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()),
-                                          pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
+        # Only counters in use are sent on.
+        used = np.flatnonzero(counts)
+        parts, starts = np.unique(used >> PART_BITS, return_index=True)
+        places = np.split((used & (size - 1)).astype(np.uint16), starts[1:])
+        values = np.split(counts[used], starts[1:])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(parts, pa.int32()), pa.array([x.tobytes() for x in places[:len(parts)]], pa.binary()),
+             pa.array([x.tobytes() for x in values[:len(parts)]], pa.binary())], ["part", "places", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[key] = sums.get(key, 0) + np.frombuffer(value.as_py(), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
-                                          pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "counts"])
-
-    schema = "part int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+            for part, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                own = sums.setdefault(part, np.zeros(size, np.int64))
+                own[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint32)
+        levels = [np.minimum(np.log2(x + 1) * 4, 255).astype(np.uint8).tobytes() for x in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
+
+    rows = (docs.select("text").mapInArrow(count, "part int, places binary, counts binary").repartition("part")
+            .mapInArrow(add, "part int, levels binary").collect())
+    levels = np.zeros(1 << COUNTER_BITS, np.uint8)
     for r in rows:
-        counts[r["part"] * part:(r["part"] + 1) * part] = np.frombuffer(r["counts"], np.int64)
-    return np.minimum(np.log2(counts + 1) * 4, 255).astype(np.uint8)
+        levels[r["part"] * size:(r["part"] + 1) * size] = np.frombuffer(r["levels"], np.uint8)
+    return levels
 
 
 def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
