@@ -33,7 +33,7 @@ def catalog_lines(spark: SparkSession, data_dir: str,
     """Catalog snapshot lines with exact repeats removed.
 
     Lines that share an ``id`` are copies of one line, so de-duplicating on ``id``
-    alone is exact and shuffles only the key. (A ``distinct`` over all selected
+    alone is exact and hashes only the key; the selected columns travel with it. (A ``distinct`` over all selected
     columns would hash every long text column; measured 2.5 times slower for jobs
     that read descriptions.) ``blog_id`` restricts to one site; the filter is pushed
     into the Parquet scan.
