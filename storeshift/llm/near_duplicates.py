@@ -43,7 +43,7 @@ PART_BITS = 12
 BROADCAST_IDS = 1_000_000
 
 #: Classes are compared with leaders until no more than PAIRS_PER_ROW pairs per prefix row
-#: remain, or for LEADER_ROUNDS rounds.
+#: remain, until a round settles less than half of the pairs, or for LEADER_ROUNDS rounds.
 LEADER_ROUNDS = 4
 PAIRS_PER_ROW = 4
 
@@ -77,25 +77,23 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for value in batch.column(0):
                 np.add.at(counts, _counter(shingles(value.as_py())), 1)
-        # Only counters in use are sent on.
-        used = np.flatnonzero(counts)
-        parts, starts = np.unique(used >> PART_BITS, return_index=True)
-        places = np.split((used & (size - 1)).astype(np.uint16), starts[1:])
-        values = np.split(counts[used], starts[1:])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(parts, pa.int32()), pa.array([x.tobytes() for x in places[:len(parts)]], pa.binary()),
-             pa.array([x.tobytes() for x in values[:len(parts)]], pa.binary())], ["part", "places", "counts"])
+        # Most counts are small: with their high bytes together, they compress to a few bits each.
+        planes = counts.view(np.uint8).reshape(-1, size, 4).transpose(0, 2, 1)
+        parts = np.flatnonzero(counts.reshape(-1, size).any(axis=1))
+        packed = [pa.compress(planes[part].tobytes(), "zstd", asbytes=True) for part in parts]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            for part, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, size)
                 own = sums.setdefault(part, np.zeros(size, np.int64))
-                own[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint32)
+                own += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
         levels = [np.minimum(np.log2(x + 1) * 4, 255).astype(np.uint8).tobytes() for x in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
-    rows = (docs.select("text").mapInArrow(count, "part int, places binary, counts binary").repartition("part")
+    rows = (docs.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
             .mapInArrow(add, "part int, levels binary").collect())
     levels = np.zeros(1 << COUNTER_BITS, np.uint8)
     for r in rows:
@@ -238,20 +236,22 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFr
     leaders = classes.where("c = g").select(F.col("c").alias("row"))
     tokens = rows.join(_sized(leaders), "row", "left_semi").select(
         F.col("row").alias("g"), "n", F.posexplode("prefix").alias("at", "token"))
-    shared = stage_table(tokens.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high"))
-                         .where("low <> high").select("token"), "shared-shingles")
+    # A prefix holds a shingle once, so a second row is a second group.
+    shared = stage_table(tokens.groupBy("token").agg(F.count("*").alias("groups"))
+                         .where("groups > 1").select("token"), "shared-shingles")
     tokens = stage_table(tokens.join(_sized(shared), "token"), "group-prefixes")
 
     # Only classes with a partner in sight can link.
     met = tokens.select("g").distinct().unionByName(classes.where("classes > 1").select("g").distinct()).distinct()
     active = stage_table(classes.join(_sized(met), "g", "left_semi").withColumn("comp", F.col("c")), "active-classes")
 
-    links = None
+    links, before = None, None
     for turn in range(LEADER_ROUNDS + 1):
         rows, count, pairs = _open_rows(tokens, active)
         if not count:
             break
-        last = turn == LEADER_ROUNDS or (turn > 0 and pairs <= PAIRS_PER_ROW * count)
+        last = turn == LEADER_ROUNDS or (turn > 0 and (pairs <= PAIRS_PER_ROW * count or 2 * pairs > before))
+        before = pairs
         new = _linked(docs, stage_table(_cross_pairs(rows) if last else _leader_pairs(rows, turn), "pairs"), active)
         links = new if links is None else links.unionByName(new)
         active = _components(links, active)
