@@ -8,9 +8,11 @@ With ``n_c`` documents of label ``c`` out of ``N``, ``n_wc`` of them holding wor
 
 which equals ``log(n_c / N) - L_d * log(T_c + V) + sum over shared w of log(n_wc + 1)``
 with ``L_d`` the number of the document's words in the vocabulary. The last sum only
-runs over words the document shares with the label, so scores are built from the
-join of document words with (word, label) counts. Labels sharing no word with a
-document are not scored.
+runs over words the document shares with the label, so these scores are built from the
+join of document words with (word, label) counts. Without that sum, the best label depends
+only on the group and ``L_d``; it is found once for each ``L_d`` and stands for all labels
+that share no word with a document. A document without any known word gets the label with
+the greatest prior.
 """
 
 from __future__ import annotations
@@ -36,19 +38,28 @@ def train(docs: DataFrame, group: str) -> tuple[DataFrame, DataFrame, DataFrame]
 
 
 def predict(queries: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame], group: str) -> DataFrame:
-    """``queries``: (group, id, words array). Best label per query id with its log score
-    and the number of words shared with it; ties go to the smallest label."""
+    """``queries``: (group, id, words array). Best of all labels of the group per query id, with its
+    log score and the number of words shared with it; ties go to the smallest label. Groups
+    without training documents give no row."""
     word_label, labels, vocab = model
     words = queries.select(group, "id", F.explode(F.array_distinct("words")).alias("word"))
     known = words.join(vocab, [group, "word"])
-    lengths = known.groupBy(group, "id").agg(F.count(F.lit(1)).alias("L_d"))
+    counted = known.groupBy(group, "id").agg(F.count(F.lit(1)).alias("L_d"))
+    lengths = queries.select(group, "id").distinct().join(counted, [group, "id"], "left").fillna(0, ["L_d"])
+    base = F.col("log_prior") - F.col("L_d") * F.col("log_denominator")
+
     shared = known.join(word_label, [group, "word"]) \
         .groupBy(group, "id", "label").agg(F.sum(F.log1p(F.col("n_wc"))).alias("evidence"),
                                            F.count(F.lit(1)).alias("shared_words"))
     scored = shared.join(lengths, [group, "id"]).join(labels, [group, "label"]) \
-        .select(group, "id", "label", "shared_words",
-                (F.col("log_prior") - F.col("L_d") * F.col("log_denominator") + F.col("evidence")).alias("score"))
-    best = scored.groupBy(group, "id").agg(
+        .select(group, "id", "label", "shared_words", (base + F.col("evidence")).alias("score"))
+    # A label that does share words scores higher above, so it can't win here by mistake.
+    plain = lengths.select(group, "L_d").distinct().join(labels, group).groupBy(group, "L_d").agg(
+        F.min(F.struct((-base).alias("neg"), "label")).alias("_p"))
+    unshared = lengths.join(plain, [group, "L_d"]).select(
+        group, "id", F.col("_p.label").alias("label"), F.lit(0).cast("long").alias("shared_words"),
+        (-F.col("_p.neg")).alias("score"))
+    best = scored.unionByName(unshared).groupBy(group, "id").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), "label", "shared_words")).alias("_b"))
     return best.select(group, "id", F.col("_b.label").alias("label"), (-F.col("_b.neg")).alias("score"),
                        F.col("_b.shared_words").alias("shared_words"))

@@ -57,20 +57,20 @@ def duplicate_slugs(df: DataFrame) -> DataFrame:
 
 
 def parent_table(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """(parent SKU, parent handle) of every non-variation row with a SKU.
+    """(parent SKU, parent handle, parent id) of every non-variation row with a SKU.
 
     One row per SKU; a SKU held by two parents fails the job, naming the SKU, because
     its variations could not be attached to one product.
     """
     parents = rows.where(~C.is_variation() & F.col("sku").isNotNull())
     grouped = parents.groupBy(*within, F.col("sku").alias("parent_sku")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("handle").alias("_h"))
+        F.count(F.lit(1)).alias("_n"), F.min("handle").alias("_h"), F.min("id").alias("parent_id"))
     msg = F.concat(F.lit("SKU held by more than one parent product: "), F.col("parent_sku"))
-    return grouped.select(*within, "parent_sku", guard(F.col("_h"), F.col("_n") > 1, msg).alias("parent_handle"))
+    return grouped.select(*within, "parent_sku", guard(F.col("_h"), F.col("_n") > 1, msg).alias("parent_handle"), "parent_id")
 
 
 def attach_parent_handles(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``parent_key`` and ``parent_handle`` (null when no parent matches).
+    """Add ``parent_key``, ``parent_handle`` and ``parent_id`` (null when no parent matches).
 
     Every row, parents included, looks itself up by the SKU text before its first
     hyphen, so a parent whose own SKU has a hyphen misses itself. The lookup is an

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeshift.functions import catalog as C
@@ -37,15 +37,8 @@ def pair_locales(lines: DataFrame, marker: str = C.LOCALE_MARKER,
     return en.join(fr, [*within, "_key"], "inner").drop("_key")
 
 
-def title_pairs(pairs: DataFrame, raise_on_null: bool = True) -> DataFrame:
-    """(base name, localized name) per pair; a null name fails the job, naming the SKU."""
-    keys = [c for c in pairs.columns if c == "blog_id"]
-    source = F.col("en_name")
-    if raise_on_null:
-        missing = F.col("en_name").isNull() | F.col("fr_name").isNull()
-        msg = F.concat(F.lit("translation pair with a missing name, sku="), F.col("sku"))
-        source = guard(source, missing, msg)
-    return pairs.select(*keys, source.alias("source"), F.col("fr_name").alias("target"))
+def _missing_name() -> Column:
+    return F.concat(F.lit("translation pair with a missing name, sku="), F.col("sku"))
 
 
 def description_pairs(pairs: DataFrame) -> DataFrame:
@@ -57,10 +50,15 @@ def description_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def translation_import(pairs: DataFrame) -> DataFrame:
-    """Union of title and description pairs, de-duplicated, then cleaned."""
+    """Title and description pairs together, de-duplicated, then cleaned.
+
+    Both come from one pass over ``pairs``. A null name fails the job, naming the SKU; a pair
+    with a missing description gives its titles only.
+    """
     keys = [c for c in pairs.columns if c == "blog_id"]
-    titles = title_pairs(pairs)
-    bodies = description_pairs(pairs).select(*keys, "source", "target")
-    distinct = titles.unionByName(bodies).dropDuplicates([*keys, "source", "target"])
-    return distinct.select(*keys, clean_translation_text("source").alias("source"),
-                           clean_translation_text("target").alias("target"))
+    missing = F.col("en_name").isNull() | F.col("fr_name").isNull()
+    titles = F.struct(guard(F.col("en_name"), missing, _missing_name()).alias("source"), F.col("fr_name").alias("target"))
+    bodies = F.struct(wrap_paragraph("en_description").alias("source"), wrap_paragraph("fr_description").alias("target"))
+    both = pairs.select(*keys, F.inline(F.array(titles, bodies))).where("source is not null and target is not null")
+    return both.dropDuplicates([*keys, "source", "target"]).select(
+        *keys, clean_translation_text("source").alias("source"), clean_translation_text("target").alias("target"))

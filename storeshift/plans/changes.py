@@ -15,11 +15,15 @@ from storeshift.operators import handles as H
 from storeshift.operators import products as P
 from storeshift.operators.ranking import top_k_per_group
 from storeshift.schemas import CATALOG_COLUMNS
-from storeshift.sources import tables
+from storeshift.schemas import CATALOG_COLUMNS
+from storeshift.sources import csv_files, tables
 
 # Default previous-import time of the incremental product import.
 DEFAULT_SINCE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
+#: What handles are derived from.
+HANDLE_COLUMNS = ["id", "type", "sku", "name", *[c for c in CATALOG_COLUMNS if c.startswith("attr_")]]
+
 
 def catalog_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current catalog: per id, the newest line over the snapshot and the changes."""
@@ -102,9 +106,9 @@ def _handles(lines: DataFrame) -> DataFrame:
 
 def handle_changes_after_sync(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Products whose handle (URL) changes when recomputed on the synced catalog."""
-    before = _handles(tables.catalog_lines(spark, data_dir, blog_id=blog_id)) \
+    before = _handles(tables.catalog_lines(spark, data_dir, HANDLE_COLUMNS, blog_id=blog_id)) \
         .select("id", F.col("handle").alias("old_handle"))
-    current = tables.current_catalog(spark, data_dir).where(F.col("blog_id") == F.lit(blog_id))
+    current = tables.current_catalog(spark, data_dir, blog_id, HANDLE_COLUMNS)
     after = _handles(current).where(~C.is_variation()).select("id", F.col("handle").alias("new_handle"))
     joined = before.join(after, "id")
     return joined.where(F.col("old_handle") != F.col("new_handle"))
@@ -113,7 +117,7 @@ def handle_changes_after_sync(spark: SparkSession, data_dir: str, blog_id: int =
 def product_import_after_sync(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """One site's product import rebuilt from the current catalog."""
     from storeshift.plans.products import read_template
-    current = tables.current_catalog(spark, data_dir).where(F.col("blog_id") == F.lit(blog_id))
+    current = tables.current_catalog(spark, data_dir, blog_id)
     rows = H.attach_parent_handles(_handles(current))
     return P.build_products(rows, read_template(spark, data_dir))
 
@@ -127,7 +131,7 @@ def product_import_incremental(spark: SparkSession, data_dir: str, blog_id: int
     whose parent or any variation has a change line newer than ``since`` are kept.
     """
     from storeshift.plans.products import read_template
-    current = tables.current_catalog(spark, data_dir).where(F.col("blog_id") == F.lit(blog_id))
+    current = tables.current_catalog(spark, data_dir, blog_id)
     imported = _handles(tables.catalog_lines(spark, data_dir, blog_id=blog_id)).select("id", "handle")
     slugs = H.add_slug(ops.english_rows(current).where(C.has_complete_slot()))
     rows = H.attach_parent_handles(H.keep_handles(slugs, imported))
@@ -140,3 +144,13 @@ def product_import_incremental(spark: SparkSession, data_dir: str, blog_id: int
     folded = P.fold_products(rows)
     kept = folded.join(touched, folded["Handle"] == touched["_touched"], "left_semi")
     return P.conform_to_template(P.order_products(kept), template)
+
+
+def catalog_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalog from all delivered CSV files: per product, the line of the latest file.
+
+    Each file has its own header and any number of attribute slots. A record without an
+    ID can't be told apart from others and is left out.
+    """
+    records = csv_files.parse_catalog_files(tables.read_table(spark, data_dir, "catalog_files"))
+    return tables.newest_per_key(records.where(F.col("id").isNotNull()), ["id"], "delivered_at")

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeshift.functions import catalog as C
+from storeshift.functions.text import strip_ws
 from storeshift.operators import products as P
+from storeshift.operators.ranking import catalog_buckets, number_within
 from storeshift.plans.catalog_views import site_english_lines, site_rows_with_parents
+from storeshift.plans.reports import category_nodes
 from storeshift.schemas import PRODUCT_COLUMNS
 from storeshift.sources import tables
 
@@ -128,6 +131,37 @@ def product_import(spark: SparkSession, data_dir: str, blog_id: int = 1) -> Data
     return build_site_products(spark, data_dir, blog_id, read_template(spark, data_dir))
 
 
+def collection_import(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
+    """The collections of each imported product, in place of the categories that the import keeps only as tags.
+
+    A product in ``Drinks > Tea`` is in the collections ``Drinks`` and ``Drinks > Tea``.
+    """
+    products = site_rows_with_parents(spark, data_dir, blog_id).where(
+        ~C.is_variation() & F.col("parent_handle").isNotNull() & F.col("categories").isNotNull())
+    nodes = category_nodes(products.select("id", "parent_handle", "categories"))
+    return nodes.select(F.col("id").alias("product_id"), F.col("parent_handle").alias("handle"),
+                        F.array_join("node", " > ").alias("collection")).distinct()
+
+
+def product_gallery_import(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
+    """Every image of each imported product, its variations' images included, with its gallery position.
+
+    Images follow their lines: products before variations, then by SKU and id. An image that
+    a product lists again keeps its first place.
+    """
+    lines = site_rows_with_parents(spark, data_dir, blog_id).where(F.col("parent_handle").isNotNull())
+    images = lines.select(
+        F.col("parent_id").alias("product_id"), F.col("parent_handle").alias("handle"), C.is_variation().alias("variation"),
+        "sku", "id", F.posexplode(F.split("images", ",")).alias("place", "entry"))
+    images = images.withColumn("image_src", strip_ws("entry")).where(F.col("image_src") != "")
+    first = images.groupBy("product_id", "handle", "image_src").agg(F.min(F.struct(
+        "variation", F.col("sku").isNull().alias("no_sku"), "sku", "id", "place")).alias("first"))
+    flat = first.select("product_id", "handle", "image_src", "first.*")
+    order = [F.col(c).asc() for c in ("variation", "no_sku", "sku", "id", "place")]
+    return number_within(flat, ["product_id"], order, catalog_buckets("variation"), "image_position").select(
+        "product_id", "handle", "image_src", "image_position")
+
+
 def variant_collapse(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Folded import rows keyed by merge key, with how many lines each folds."""
     rows = site_rows_with_parents(spark, data_dir, blog_id).where(F.col("parent_handle").isNotNull())

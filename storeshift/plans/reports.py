@@ -75,7 +75,7 @@ def catalog_quality_report(spark: SparkSession, data_dir: str,
 # --- categories, names, vendors, SKUs -------------------------------------------------
 
 def category_nodes(lines: DataFrame) -> DataFrame:
-    """(blog_id, id, node names) for every category-path prefix of every line."""
+    """The lines with ``node``, the names of a category-path prefix, once for every such prefix."""
     def clean_names(path: Column) -> Column:
         names = F.transform(F.split(path, ">"), lambda n: decode_entities(strip_ws(n)))
         cut = F.array_position(names, "")
@@ -84,7 +84,8 @@ def category_nodes(lines: DataFrame) -> DataFrame:
                                lambda d: F.slice(names, 1, d))
         return F.when(length >= 1, prefixes).otherwise(F.array().cast("array<array<string>>"))
     nodes = F.flatten(F.transform(F.split(F.col("categories"), ","), clean_names))
-    return lines.select("blog_id", "id", F.explode(F.array_distinct(nodes)).alias("node"))
+    others = [c for c in lines.columns if c != "categories"]
+    return lines.select(*others, F.explode(F.array_distinct(nodes)).alias("node"))
 
 
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +237,7 @@ def near_duplicate_products(spark: SparkSession, data_dir: str, threshold: float
 
 def category_paths(lines: DataFrame) -> DataFrame:
     """(blog_id, id, label) for every full category path of every categorized line."""
-    nodes = category_nodes(lines.where(F.col("categories").isNotNull()))
+    nodes = category_nodes(lines.where(F.col("categories").isNotNull()).select("blog_id", "id", "categories"))
     paths = F.array_join("node", " > ")
     # a node is a full path when it is no other node's proper prefix on the same line
     with_paths = nodes.select("blog_id", "id", paths.alias("label"))
@@ -266,7 +267,7 @@ def category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A naive Bayes model per site learns from the words of the names and descriptions
     of the site's categorized products (each full category path is a label) and
-    proposes the most likely path among those sharing a word with the product.
+    proposes the most likely of the site's paths. Only sites without any categorized product give no row.
     """
     lines = tables.catalog_lines(spark, data_dir, ["id", "blog_id", "type", "sku", "name", "description",
                                                    "categories"])

@@ -30,8 +30,7 @@ def translation_pairs_all_sites(spark: SparkSession, data_dir: str) -> DataFrame
 
 def translation_pairs_after_sync(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Translation pairs of one site rebuilt from the current (synced) catalog."""
-    current = tables.current_catalog(spark, data_dir).where(F.col("blog_id") == F.lit(blog_id))
-    return T.translation_import(T.pair_locales(current.select(*PAIR_COLUMNS)))
+    return T.translation_import(T.pair_locales(tables.current_catalog(spark, data_dir, blog_id, PAIR_COLUMNS)))
 
 
 def description_pairs(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:

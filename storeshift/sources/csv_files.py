@@ -11,10 +11,13 @@ object stores and local disks.
 
 from __future__ import annotations
 
+import csv
+import io
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,20 +162,26 @@ def write_csv_per_key(df: DataFrame, key: str, folder: str, file_name: str,
 
 # --- catalog export reader ------------------------------------------------------------
 
+def attribute_slots(headers: Sequence[str]) -> list[tuple[int, int]]:
+    """Positions of the name and value header of each attribute slot; unequal counts fail."""
+    names = [i for i, h in enumerate(headers) if h.endswith(" name")]
+    values = [i for i, h in enumerate(headers) if h.endswith("value(s)")]
+    if len(names) != len(values):
+        raise ValueError(f"attribute headers do not pair up: {len(names)} names, {len(values)} values")
+    return list(zip(names, values))
+
+
 def catalog_header_map(headers: Sequence[str]) -> dict[str, str]:
     """Map a catalog CSV header to catalog columns; attribute headers pair by position.
 
     Attribute headers end in `` name`` and ``value(s)``; unequal counts fail before any
     row is read.
     """
-    names = [h for h in headers if h.endswith(" name")]
-    values = [h for h in headers if h.endswith("value(s)")]
-    if len(names) != len(values):
-        raise ValueError(f"attribute headers do not pair up: {len(names)} names, {len(values)} values")
+    slots = attribute_slots(headers)
     mapping = {h: CATALOG_CSV_HEADERS[h] for h in headers if h in CATALOG_CSV_HEADERS}
-    for n, (nh, vh) in enumerate(zip(names, values), start=1):
-        mapping[nh] = f"attr_{n}_name"
-        mapping[vh] = f"attr_{n}_value"
+    for n, (name, value) in enumerate(slots, start=1):
+        mapping[headers[name]] = f"attr_{n}_name"
+        mapping[headers[value]] = f"attr_{n}_value"
     return mapping
 
 
@@ -211,6 +220,53 @@ def read_catalog_csv(spark: SparkSession, paths: str | Sequence[str],
     return raw.select(*cols)
 
 
+def parse_catalog_files(files: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
+    """Catalog records of whole CSV files held in rows (``file_name, blog_id, delivered_at, content``).
+
+    Fields are found by header, so files may differ in column order and number of attribute
+    slots. ``attributes`` lists a record's complete slots by name, then value. Empty fields
+    and missing-value tokens become null; a byte order mark is no text. A file whose
+    attribute headers don't pair up fails the job, naming the file.
+    """
+    fields = [f for f in CATALOG_SCHEMA.fields
+              if f.name in CATALOG_CSV_HEADERS.values() and f.name not in ("blog_id", "exported_at")]
+    header_of = {column: header for header, column in CATALOG_CSV_HEADERS.items()}
+    missing = {"", *tokens}
+
+    def records(name: str, content: str) -> Iterator[dict]:
+        lines = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+        headers = next(lines, [])
+        try:
+            slots = attribute_slots(headers)
+        except ValueError as error:
+            raise ValueError(f"{name}: {error}") from error
+        places = {f.name: headers.index(header_of[f.name]) for f in fields if header_of[f.name] in headers}
+        for line in filter(None, lines):
+            values = [None if v in missing else v for v in line] + [None] * (len(headers) - len(line))
+            pairs = sorted((values[n], values[v]) for n, v in slots if values[n] is not None and values[v] is not None)
+            yield {column: values[place] for column, place in places.items()} | {
+                "attributes": [{"name": n, "value": v} for n, v in pairs]}
+
+    types = ", ".join(f"{f.name} string" for f in fields) + \
+        ", attributes array<struct<name:string,value:string>>, blog_id long, delivered_at timestamp"
+    schema = pa.schema([*[(f.name, pa.string()) for f in fields],
+                        ("attributes", pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))),
+                        ("blog_id", pa.int64()), ("delivered_at", pa.timestamp("us", "UTC"))])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for row in batch.to_pylist():
+                origin = {"blog_id": row["blog_id"], "delivered_at": row["delivered_at"]}
+                found = [record | origin for record in records(row["file_name"], row["content"] or "")]
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+    parsed = files.select("file_name", "blog_id", "delivered_at", "content").mapInArrow(parse, types)
+    typed = {f.name: F.col(f.name).cast(f.dataType) for f in fields}
+    return parsed.select(typed.pop("id").alias("id"), "blog_id", *[c.alias(name) for name, c in typed.items()],
+                         "attributes", "delivered_at")
+
+
 def write_catalog_csv(df: DataFrame, folder: str) -> None:
     """Write catalog lines as export CSV part files with the export's headers."""
     write_csv_folder(with_headers(df.select(*CATALOG_SCHEMA.fieldNames()), catalog_csv_headers()), folder)

@@ -74,11 +74,21 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
               .select(*df.columns)
 
 
-def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per id, the newest line over the snapshot and the change exports."""
-    rows = read_table(spark, data_dir, "catalog_rows").select(*CATALOG_COLUMNS)
-    changes = read_table(spark, data_dir, "catalog_changes").select(*CATALOG_COLUMNS)
-    return newest_per_key(rows.unionByName(changes), ["id"], "exported_at")
+def current_catalog(spark: SparkSession, data_dir: str, blog_id: int | None = None,
+                    columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
+    """Per id, the newest line over the snapshot and the change exports.
+
+    With ``blog_id``, the newest lines that belong to this site; only ids that have a line in
+    the site are merged. ``columns`` names all columns that are read.
+    """
+    read = list(dict.fromkeys(["id", "blog_id", "exported_at", *columns]))
+    lines = read_table(spark, data_dir, "catalog_rows").select(*read).unionByName(
+        read_table(spark, data_dir, "catalog_changes").select(*read))
+    if blog_id is not None:
+        in_site = F.col("blog_id") == F.lit(blog_id)
+        lines = lines.join(lines.where(in_site).select("id").distinct(), "id", "left_semi")
+    newest = newest_per_key(lines, ["id"], "exported_at")
+    return (newest if blog_id is None else newest.where(in_site)).select(*columns)
 
 
 def site_members(spark: SparkSession, data_dir: str, blog_id: int | None = None,

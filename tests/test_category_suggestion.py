@@ -33,10 +33,11 @@ ROWS = [
 
 def test_held_out_rows_get_their_category(spark):
     got = {r["id"]: r for r in suggest_categories(spark.createDataFrame(ROWS, SCHEMA)).collect()}
-    assert set(got) == {20, 21, 22}
+    assert set(got) == {20, 21, 22, 25, 26}
     assert got[20]["suggested_category"] == "Pantry > Tea"
     assert got[21]["suggested_category"] == "Bath"
     assert got[22]["suggested_category"] == "Kitchen > Coffee"
+    assert got[25]["suggested_category"] == got[26]["suggested_category"] == "Bath"     # as frequent as tea, first by name
 
 
 def words(text):
@@ -87,5 +88,5 @@ def spark_free_model(site, doc_words):
         known = ws & vocab
         return {c: math.log(n_c[c] / len(docs)) + sum(math.log((n_wc[c][w] + 1) / (total[c] + len(vocab)))
                                                        for w in known)
-                for c in n_c if any(w in n_wc[c] for w in known)}
+                for c in n_c}
     return score
