@@ -43,7 +43,7 @@ PART_BITS = 12
 BROADCAST_IDS = 1_000_000
 
 #: Classes are compared with leaders until no more than PAIRS_PER_ROW pairs per prefix row
-#: remain, until a round settles less than half of the pairs, or for LEADER_ROUNDS rounds.
+#: remain, or for LEADER_ROUNDS rounds.
 LEADER_ROUNDS = 4
 PAIRS_PER_ROW = 4
 
@@ -245,13 +245,12 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFr
     met = tokens.select("g").distinct().unionByName(classes.where("classes > 1").select("g").distinct()).distinct()
     active = stage_table(classes.join(_sized(met), "g", "left_semi").withColumn("comp", F.col("c")), "active-classes")
 
-    links, before = None, None
+    links = None
     for turn in range(LEADER_ROUNDS + 1):
         rows, count, pairs = _open_rows(tokens, active)
         if not count:
             break
-        last = turn == LEADER_ROUNDS or (turn > 0 and (pairs <= PAIRS_PER_ROW * count or 2 * pairs > before))
-        before = pairs
+        last = turn == LEADER_ROUNDS or (turn > 0 and pairs <= PAIRS_PER_ROW * count)
         new = _linked(docs, stage_table(_cross_pairs(rows) if last else _leader_pairs(rows, turn), "pairs"), active)
         links = new if links is None else links.unionByName(new)
         active = _components(links, active)
