@@ -13,6 +13,11 @@ multiplying:
   they share enough of their prefixes.
 
 The last step leaves no pair out that could link two components, so the components are exact.
+
+Texts that only share a passage meet under its shingles as well. Each set therefore has a
+*sketch*, one bit for each slot that an odd number of its shingles fall into. Two sets differ in
+at least as many shingles as their sketches differ in bits, so most such pairs are ruled out
+where they meet, before anything is written or compared in full.
 """
 
 from __future__ import annotations
@@ -39,13 +44,16 @@ COUNTER_BITS = 24
 #: Counters that travel together.
 PART_BITS = 12
 
+#: Longs in the sketch of a set. 512 bits tell sets of up to about 1,400 shingles apart; larger ones go on to the other bounds.
+SKETCH_LONGS = 8
+
 #: Ids sent to every task at most; larger sets of ids are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
 #: Classes are compared with leaders until no more than PAIRS_PER_ROW pairs per prefix row
 #: remain, or for LEADER_ROUNDS rounds.
 LEADER_ROUNDS = 4
-PAIRS_PER_ROW = 4
+PAIRS_PER_ROW = 64
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -68,6 +76,13 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each slot, whether an odd number of the hashes fall into it, packed into longs."""
+    slots = 64 * SKETCH_LONGS
+    held = np.bincount((hashes % np.uint64(slots)).astype(np.int64), minlength=slots)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def shingle_levels(docs: DataFrame) -> np.ndarray:
     """How frequent the shingles of each counter are in all texts, on a logarithmic scale."""
     size = 1 << PART_BITS
@@ -102,10 +117,10 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Per row: ``n`` shingles, ``set_id`` and ``group_id`` (hashes of the set, and of prefix and size), ``prefix``."""
+    """Per row: ``n`` shingles, ``set_id`` and ``group_id`` (hashes of the set, and of prefix and size), ``prefix``, ``sketch``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, groups, firsts = [], [], [], []
+            sizes, sets, groups, firsts, sketches = [], [], [], [], []
             for value in batch.column("text"):
                 own = shingles(value.as_py())
                 n = len(own)
@@ -115,14 +130,16 @@ def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 sets.append(xxhash.xxh3_128_digest(own.tobytes()))
                 groups.append(xxhash.xxh3_128_digest(first.tobytes() + n.to_bytes(8, "little")))
                 firsts.append(first.view(np.int64))
+                sketches.append(sketch(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
-                 pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["row", "doc_id", "text_hash", "n", "set_id", "group_id", "prefix"])
+                 pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), pa.array(firsts, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["row", "doc_id", "text_hash", "n", "set_id", "group_id", "prefix", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(cut, f"""row long, doc_id {kind}, text_hash long, n long, set_id binary, group_id binary,
-                                    prefix array<long>""")
+                                    prefix array<long>, sketch array<long>""")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -163,6 +180,12 @@ def _may_link(n1: str, at1: str, n2: str, at2: str) -> str:
         >= {SIMILARITY} * ({n1} + {n2})"""
 
 
+def _sketches_may_link(n1: str, sketch1: str, n2: str, sketch2: str) -> str:
+    """Whether two sets can link though they differ in as many shingles as their sketches differ in bits."""
+    bits = " + ".join(f"bit_count({sketch1}[{i}] ^ {sketch2}[{i}])" for i in range(SKETCH_LONGS))
+    return f"{100 + SIMILARITY} * ({bits}) <= {100 - SIMILARITY} * ({n1} + {n2})"
+
+
 def _share_enough(shared: str, n1: str, n2: str) -> str:
     """Whether two sets can still link if their prefixes have ``shared`` shingles in common.
 
@@ -197,9 +220,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     classes = held.groupBy("set_id").agg(F.min("row").alias("c"))
     members = held.select("row", "set_id").join(classes, "set_id").select("row", "c")
     classes = stage_table(held.join(_sized(classes.select(F.col("c").alias("row"))), "row", "left_semi").select(
-        F.col("row").alias("c"), "n", "set_id", "group_id", "text_hash"), "classes")
+        F.col("row").alias("c"), "n", "set_id", "group_id", "text_hash", "sketch"), "classes")
     groups = classes.groupBy("group_id").agg(F.min("c").alias("g"), F.count("*").alias("classes"))
-    grouped = stage_table(classes.join(groups, "group_id").select("c", "g", "n", "set_id", "text_hash", "classes"), "groups")
+    grouped = stage_table(classes.join(groups, "group_id").select(
+        "c", "g", "n", "set_id", "text_hash", "sketch", "classes"), "groups")
     linked = link_classes(docs, rows, grouped)
 
     found = members.join(linked.select("c", "comp"), "c")
@@ -232,7 +256,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add ``comp`` to the classes (``c, g, n, set_id, text_hash, classes``)."""
+    """Add ``comp`` to the classes (``c, g, n, set_id, text_hash, sketch, classes``)."""
     leaders = classes.where("c = g").select(F.col("c").alias("row"))
     tokens = rows.join(_sized(leaders), "row", "left_semi").select(
         F.col("row").alias("g"), "n", F.posexplode("prefix").alias("at", "token"))
@@ -251,7 +275,7 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFr
         if not count:
             break
         last = turn == LEADER_ROUNDS or (turn > 0 and pairs <= PAIRS_PER_ROW * count)
-        new = _linked(docs, stage_table(_cross_pairs(rows) if last else _leader_pairs(rows, turn), "pairs"), active)
+        new = _linked(docs, stage_table(_cross_pairs(rows) if last else _leader_pairs(rows, active, turn), "pairs"), active)
         links = new if links is None else links.unionByName(new)
         active = _components(links, active)
         if last:
@@ -270,7 +294,7 @@ def _open_rows(tokens: DataFrame, classes: DataFrame) -> tuple[DataFrame, int, i
         "g", "n", F.lit(0).alias("at"), F.xxhash64("g", F.lit("group")).alias("token"),
         F.expr(f"n - ceil({SIMILARITY} * n / 100) + 1").alias("shared")).distinct()
     rows = tokens.select("g", "n", "at", "token", F.lit(1).cast("long").alias("shared")).unionByName(whole).join(
-        classes.select("c", "g", "comp"), "g")
+        classes.select("c", "g", "comp", "sketch"), "g")
     sizes = rows.groupBy("token", "comp").agg(F.count("*").alias("k"))
     open_tokens = stage_table(sizes.groupBy("token").agg(
         F.max(F.struct("k", "comp")).alias("main"), F.sum("k").alias("all"), F.count("*").alias("comps"))
@@ -281,23 +305,27 @@ def _open_rows(tokens: DataFrame, classes: DataFrame) -> tuple[DataFrame, int, i
     return rows, count[0] or 0, count[1] or 0
 
 
-def _leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
+def _leader_pairs(rows: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     """Each class with one class of another component: the leader that it shares most shingles with."""
     lead = rows.groupBy("token").agg(F.min(F.struct(
         F.xxhash64("c", F.lit(turn)).alias("h"), "c", "comp", "n", "at")).alias("lead")).select(
         "token", *[F.col(f"lead.{x}").alias(f"l_{x}") for x in ("c", "comp", "n", "at")])
     met = rows.join(lead, "token").where("comp <> l_comp").where(_may_link("n", "at", "l_n", "l_at"))
     shared = met.groupBy("c", "l_c", "n", "l_n").agg(F.sum("shared").alias("k")).where(_share_enough("k", "n", "l_n"))
+    # At most one pair per prefix row is left here, so sketches join the pairs instead of travelling with every row.
+    shared = shared.join(classes.select("c", "sketch"), "c").join(
+        classes.select(F.col("c").alias("l_c"), F.col("sketch").alias("l_sketch")), "l_c").where(
+        _sketches_may_link("n", "sketch", "l_n", "l_sketch"))
     return shared.groupBy("c").agg(F.max(F.struct("k", "l_c")).alias("best")).select(
         F.least("c", "best.l_c").alias("a"), F.greatest("c", "best.l_c").alias("b")).distinct()
 
 
 def _cross_pairs(rows: DataFrame) -> DataFrame:
     """All pairs of classes from different components that may link, by what their prefixes share."""
-    outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in ("c", "comp", "n", "at")])
+    outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in ("c", "comp", "n", "at", "sketch")])
     # Each pair meets once under a shingle: two rows outside meet in the order of their classes.
     met = rows.join(outside, "token").where("comp <> o_comp and (not outside or c < o_c)").where(
-        _may_link("n", "at", "o_n", "o_at"))
+        _may_link("n", "at", "o_n", "o_at")).where(_sketches_may_link("n", "sketch", "o_n", "o_sketch"))
     low, high = F.least("c", "o_c").alias("a"), F.greatest("c", "o_c").alias("b")
     return met.groupBy(low, high, F.least("n", "o_n").alias("n1"), F.greatest("n", "o_n").alias("n2")).agg(
         F.sum("shared").alias("k")).where(_share_enough("k", "n1", "n2")).select("a", "b")

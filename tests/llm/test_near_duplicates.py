@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from storeshift.llm import near_duplicates
 from storeshift.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 
@@ -64,6 +66,15 @@ def test_components_equal_all_pairs(spark, monkeypatch):
     assert found(docs) == expected
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(5)
+    for size, edits in ((0, 3), (1, 1), (40, 7), (400, 60), (5000, 900)):
+        one = rng.integers(0, 2**64, size, np.uint64)
+        two = np.concatenate([one[edits // 2:], rng.integers(0, 2**64, edits, np.uint64)])
+        bits = sum(int(x).bit_count() for x in (near_duplicates.sketch(one) ^ near_duplicates.sketch(two)).view(np.uint64))
+        assert 0 < bits <= len(np.setxor1d(one, two))
+
+
 def test_documents_table(spark):
     docs = real_docs(spark, scale="sf0.001")
     assert found(docs) == recount([(r["doc_id"], r["text"]) for r in docs.collect()])
