@@ -15,7 +15,6 @@ from storeshift.operators import handles as H
 from storeshift.operators import products as P
 from storeshift.operators.ranking import top_k_per_group
 from storeshift.schemas import CATALOG_COLUMNS
-from storeshift.schemas import CATALOG_COLUMNS
 from storeshift.sources import csv_files, tables
 
 # Default previous-import time of the incremental product import.

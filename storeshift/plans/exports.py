@@ -119,6 +119,11 @@ def write_translation_pairs(spark: SparkSession, data_dir: str, path: str, blog_
     return csv_files.write_single_csv(TP.translation_pairs(spark, data_dir, blog_id), path)
 
 
+def write_translation_pairs_after_sync(spark: SparkSession, data_dir: str, path: str, blog_id: int = 1) -> str:
+    """Write one site's translation import from the current catalog, over any earlier file."""
+    return csv_files.write_single_csv(TP.translation_pairs_after_sync(spark, data_dir, blog_id), path)
+
+
 def write_translation_pairs_all_sites(spark: SparkSession, data_dir: str, folder: str) -> dict:
     """Write one ``translations-<site>.csv`` per site."""
     pairs = TP.translation_pairs_all_sites(spark, data_dir)
@@ -126,6 +131,34 @@ def write_translation_pairs_all_sites(spark: SparkSession, data_dir: str, folder
     return csv_files.write_csv_per_key(pairs, "blog_id", folder, "translations-{key}.csv", keys=sites)
 
 
+# --- current catalog ------------------------------------------------------------------
+
+def _catalog_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Complete versions of the catalog table, oldest first; a stopped run leaves none."""
+    return [path for path in csv_files.list_files(spark, folder) if csv_files.path_exists(spark, f"{path}/_SUCCESS")]
+
+
+def read_catalog_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest version of the table that ``upsert_catalog_table`` keeps, or None before the first."""
+    versions = _catalog_versions(spark, folder)
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
+def upsert_catalog_table(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Merge the snapshot and its change exports into the catalog table in ``folder``, one row per id.
+
+    The newest line of each id wins, so a rerun gives the same table. Each run writes a new
+    version beside the earlier ones, which readers use until it is complete.
+    """
+    lines = tables.current_catalog(spark, data_dir)
+    held = read_catalog_table(spark, folder)
+    if held is not None:
+        lines = tables.newest_per_key(held.unionByName(lines), ["id"], "exported_at")
+    path = f"{folder.rstrip('/')}/{time.time_ns():020d}"
+    lines.write.parquet(path)
+    return path
+
+
 # --- customers ------------------------------------------------------------------------
 
 def _customer_file(df: DataFrame) -> DataFrame:
