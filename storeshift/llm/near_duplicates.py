@@ -1,7 +1,7 @@
 """Near duplicates by word shingles: an exact Jaccard join over grouped prefixes.
 
-Two texts link when their sets of 4-word shingles have a Jaccard similarity of 0.85 or
-more. Shingles are ordered from rare to frequent. Texts that link must then share a
+Two texts link when their sets of word shingles have at least a given Jaccard similarity;
+by default, shingles have 4 words and the similarity is 85 percent. Shingles are ordered from rare to frequent. Texts that link must then share a
 shingle among the first ones of both, their prefixes. Three collapses keep copies from
 multiplying:
 
@@ -33,9 +33,8 @@ from pyspark.sql import functions as F
 from storeshift.operators.components import connected_components
 from storeshift.session import stage_table
 
+#: Words in a shingle, and percent: two sets link when 100 * intersection >= similarity * union.
 SHINGLE_WORDS = 4
-
-#: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 85
 
 #: Shingle frequencies are kept in 2^24 counters, each sent to all tasks as one byte.
@@ -58,16 +57,16 @@ PAIRS_PER_ROW = 64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def shingles(text: bytes | None) -> np.ndarray:
+def shingles(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles; a shorter text is one shingle, no word is none."""
     words = (text or b"").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
     hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
+    width = min(shingle_words, len(words))
     mixed = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
-        mixed = (mixed ^ hashed[k:len(words) - width + 1 + k]) * _FACTORS[k]
+        mixed = (mixed ^ hashed[k:len(words) - width + 1 + k]) * _FACTORS[k % len(_FACTORS)]
         mixed ^= mixed >> np.uint64(29)
     return np.unique(mixed)
 
@@ -83,7 +82,7 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
 
 
-def shingle_levels(docs: DataFrame) -> np.ndarray:
+def shingle_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """How frequent the shingles of each counter are in all texts, on a logarithmic scale."""
     size = 1 << PART_BITS
 
@@ -91,7 +90,7 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             for value in batch.column(0):
-                np.add.at(counts, _counter(shingles(value.as_py())), 1)
+                np.add.at(counts, _counter(shingles(value.as_py(), shingle_words)), 1)
         # Most counts are small: with their high bytes together, they compress to a few bits each.
         planes = counts.view(np.uint8).reshape(-1, size, 4).transpose(0, 2, 1)
         parts = np.flatnonzero(counts.reshape(-1, size).any(axis=1))
@@ -116,15 +115,15 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
     return levels
 
 
-def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+def prefixes(docs: DataFrame, levels: np.ndarray, shingle_words: int, similarity: int) -> DataFrame:
     """Per row: ``n`` shingles, ``set_id`` and ``group_id`` (hashes of the set, and of prefix and size), ``prefix``, ``sketch``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets, groups, firsts, sketches = [], [], [], [], []
             for value in batch.column("text"):
-                own = shingles(value.as_py())
+                own = shingles(value.as_py(), shingle_words)
                 n = len(own)
-                keep = n - -(-SIMILARITY * n // 100) + 1 if n else 0
+                keep = n - -(-similarity * n // 100) + 1 if n else 0
                 first = own[np.argsort(levels[_counter(own)], kind="stable")[:keep]]
                 sizes.append(n)
                 sets.append(xxhash.xxh3_128_digest(own.tobytes()))
@@ -142,11 +141,11 @@ def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                                     prefix array<long>, sketch array<long>""")
 
 
-def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _sets_of(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """``c, shingles`` for the wanted classes (``c, set_id, text_hash``), from the texts themselves."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [shingles(value.as_py()) for value in batch.column(0)]
+            own = [shingles(value.as_py(), shingle_words) for value in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in own], pa.binary()),
                  pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["set_id", "shingles"])
@@ -162,37 +161,37 @@ def _sized(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """The pairs ``a, b`` of classes whose sets are similar enough."""
     met = pairs.select(F.explode(F.array("a", "b")).alias("c")).distinct()
-    sets = _sets_of(docs, stage_table(classes.join(_sized(met), "c", "left_semi"), "met-classes"))
+    sets = _sets_of(docs, stage_table(classes.join(_sized(met), "c", "left_semi"), "met-classes"), shingle_words)
     left = sets.select(F.col("c").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("c").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return stage_table(pairs.join(left, "a").join(right, "b").where(
-        100 * common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+        100 * common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
 
 
-def _may_link(n1: str, at1: str, n2: str, at2: str) -> str:
+def _may_link(n1: str, at1: str, n2: str, at2: str, similarity: int) -> str:
     """Length and positional bounds for two sets that share the shingles at these places of their prefixes."""
-    return f"""100 * least({n1}, {n2}) >= {SIMILARITY} * greatest({n1}, {n2}) and
-        {100 + SIMILARITY} * (1 + least({n1} - {at1}, {n2} - {at2}) - 1 + least({at1}, {at2}))
-        >= {SIMILARITY} * ({n1} + {n2})"""
+    return f"""100 * least({n1}, {n2}) >= {similarity} * greatest({n1}, {n2}) and
+        {100 + similarity} * (1 + least({n1} - {at1}, {n2} - {at2}) - 1 + least({at1}, {at2}))
+        >= {similarity} * ({n1} + {n2})"""
 
 
-def _sketches_may_link(n1: str, sketch1: str, n2: str, sketch2: str) -> str:
+def _sketches_may_link(n1: str, sketch1: str, n2: str, sketch2: str, similarity: int) -> str:
     """Whether two sets can link though they differ in as many shingles as their sketches differ in bits."""
     bits = " + ".join(f"bit_count({sketch1}[{i}] ^ {sketch2}[{i}])" for i in range(SKETCH_LONGS))
-    return f"{100 + SIMILARITY} * ({bits}) <= {100 - SIMILARITY} * ({n1} + {n2})"
+    return f"{100 + similarity} * ({bits}) <= {100 - similarity} * ({n1} + {n2})"
 
 
-def _share_enough(shared: str, n1: str, n2: str) -> str:
+def _share_enough(shared: str, n1: str, n2: str, similarity: int) -> str:
     """Whether two sets can still link if their prefixes have ``shared`` shingles in common.
 
     Of the set whose prefix ends first, no other shingle up to there can be in both.
     """
-    return f"""{100 + SIMILARITY} * ({shared} + ceil({SIMILARITY} * greatest({n1}, {n2}) / 100) - 1)
-        >= {SIMILARITY} * ({n1} + {n2})"""
+    return f"""{100 + similarity} * ({shared} + ceil({similarity} * greatest({n1}, {n2}) / 100) - 1)
+        >= {similarity} * ({n1} + {n2})"""
 
 
 def _components(links: DataFrame, classes: DataFrame) -> DataFrame:
@@ -203,7 +202,8 @@ def _components(links: DataFrame, classes: DataFrame) -> DataFrame:
                        "near-duplicates")
 
 
-def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                              shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id, n_shingles, component_id, row, text_hash, component`` for every document.
 
     ``component_id`` is the smallest id that links reach from the document, its own
@@ -214,7 +214,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                        F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("text_hash"))
-    rows = stage_table(prefixes(docs, shingle_levels(docs)), "prefixes")
+    rows = stage_table(prefixes(docs, shingle_levels(docs, shingle_words), shingle_words, similarity), "prefixes")
 
     held = rows.where("n > 0")
     classes = held.groupBy("set_id").agg(F.min("row").alias("c"))
@@ -224,7 +224,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     groups = classes.groupBy("group_id").agg(F.min("c").alias("g"), F.count("*").alias("classes"))
     grouped = stage_table(classes.join(groups, "group_id").select(
         "c", "g", "n", "set_id", "text_hash", "sketch", "classes"), "groups")
-    linked = link_classes(docs, rows, grouped)
+    linked = link_classes(docs, rows, grouped, shingle_words, similarity)
 
     found = members.join(linked.select("c", "comp"), "c")
     ids = rows.select("row", "doc_id", "text_hash", "n").join(found, "row", "left").withColumn(
@@ -234,12 +234,13 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                                                "text_hash", "component")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component, the row with the smallest id stays.
 
     Texts without words stay. Of rows that repeat id and text, one stays.
     """
-    found = stage_table(near_duplicate_components(docs, id_col, text_col), "near-duplicates")
+    found = stage_table(near_duplicate_components(docs, id_col, text_col, shingle_words, similarity), "near-duplicates")
     first = found.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
     keys = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
@@ -255,7 +256,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return out
 
 
-def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
+def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """Add ``comp`` to the classes (``c, g, n, set_id, text_hash, sketch, classes``)."""
     leaders = classes.where("c = g").select(F.col("c").alias("row"))
     tokens = rows.join(_sized(leaders), "row", "left_semi").select(
@@ -271,11 +272,12 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFr
 
     links = None
     for turn in range(LEADER_ROUNDS + 1):
-        rows, count, pairs = _open_rows(tokens, active)
+        rows, count, pairs = _open_rows(tokens, active, similarity)
         if not count:
             break
         last = turn == LEADER_ROUNDS or (turn > 0 and pairs <= PAIRS_PER_ROW * count)
-        new = _linked(docs, stage_table(_cross_pairs(rows) if last else _leader_pairs(rows, active, turn), "pairs"), active)
+        met = _cross_pairs(rows, similarity) if last else _leader_pairs(rows, active, turn, similarity)
+        new = _linked(docs, stage_table(met, "pairs"), active, shingle_words, similarity)
         links = new if links is None else links.unionByName(new)
         active = _components(links, active)
         if last:
@@ -283,7 +285,7 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFr
     return classes.join(active.select("c", "comp"), "c", "left").withColumn("comp", F.coalesce("comp", "c"))
 
 
-def _open_rows(tokens: DataFrame, classes: DataFrame) -> tuple[DataFrame, int, int]:
+def _open_rows(tokens: DataFrame, classes: DataFrame, similarity: int) -> tuple[DataFrame, int, int]:
     """Prefix rows of the classes under shingles that several components share.
 
     A row is ``outside`` if its component isn't the shingle's largest. Also returns the
@@ -292,7 +294,7 @@ def _open_rows(tokens: DataFrame, classes: DataFrame) -> tuple[DataFrame, int, i
     # Members of a group share its whole prefix; one row stands for it.
     whole = classes.where("classes > 1").select(
         "g", "n", F.lit(0).alias("at"), F.xxhash64("g", F.lit("group")).alias("token"),
-        F.expr(f"n - ceil({SIMILARITY} * n / 100) + 1").alias("shared")).distinct()
+        F.expr(f"n - ceil({similarity} * n / 100) + 1").alias("shared")).distinct()
     rows = tokens.select("g", "n", "at", "token", F.lit(1).cast("long").alias("shared")).unionByName(whole).join(
         classes.select("c", "g", "comp", "sketch"), "g")
     sizes = rows.groupBy("token", "comp").agg(F.count("*").alias("k"))
@@ -305,27 +307,27 @@ def _open_rows(tokens: DataFrame, classes: DataFrame) -> tuple[DataFrame, int, i
     return rows, count[0] or 0, count[1] or 0
 
 
-def _leader_pairs(rows: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+def _leader_pairs(rows: DataFrame, classes: DataFrame, turn: int, similarity: int) -> DataFrame:
     """Each class with one class of another component: the leader that it shares most shingles with."""
     lead = rows.groupBy("token").agg(F.min(F.struct(
         F.xxhash64("c", F.lit(turn)).alias("h"), "c", "comp", "n", "at")).alias("lead")).select(
         "token", *[F.col(f"lead.{x}").alias(f"l_{x}") for x in ("c", "comp", "n", "at")])
-    met = rows.join(lead, "token").where("comp <> l_comp").where(_may_link("n", "at", "l_n", "l_at"))
-    shared = met.groupBy("c", "l_c", "n", "l_n").agg(F.sum("shared").alias("k")).where(_share_enough("k", "n", "l_n"))
+    met = rows.join(lead, "token").where("comp <> l_comp").where(_may_link("n", "at", "l_n", "l_at", similarity))
+    shared = met.groupBy("c", "l_c", "n", "l_n").agg(F.sum("shared").alias("k")).where(_share_enough("k", "n", "l_n", similarity))
     # At most one pair per prefix row is left here, so sketches join the pairs instead of travelling with every row.
     shared = shared.join(classes.select("c", "sketch"), "c").join(
         classes.select(F.col("c").alias("l_c"), F.col("sketch").alias("l_sketch")), "l_c").where(
-        _sketches_may_link("n", "sketch", "l_n", "l_sketch"))
+        _sketches_may_link("n", "sketch", "l_n", "l_sketch", similarity))
     return shared.groupBy("c").agg(F.max(F.struct("k", "l_c")).alias("best")).select(
         F.least("c", "best.l_c").alias("a"), F.greatest("c", "best.l_c").alias("b")).distinct()
 
 
-def _cross_pairs(rows: DataFrame) -> DataFrame:
+def _cross_pairs(rows: DataFrame, similarity: int) -> DataFrame:
     """All pairs of classes from different components that may link, by what their prefixes share."""
     outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in ("c", "comp", "n", "at", "sketch")])
     # Each pair meets once under a shingle: two rows outside meet in the order of their classes.
     met = rows.join(outside, "token").where("comp <> o_comp and (not outside or c < o_c)").where(
-        _may_link("n", "at", "o_n", "o_at")).where(_sketches_may_link("n", "sketch", "o_n", "o_sketch"))
+        _may_link("n", "at", "o_n", "o_at", similarity)).where(_sketches_may_link("n", "sketch", "o_n", "o_sketch", similarity))
     low, high = F.least("c", "o_c").alias("a"), F.greatest("c", "o_c").alias("b")
     return met.groupBy(low, high, F.least("n", "o_n").alias("n1"), F.greatest("n", "o_n").alias("n2")).agg(
-        F.sum("shared").alias("k")).where(_share_enough("k", "n1", "n2")).select("a", "b")
+        F.sum("shared").alias("k")).where(_share_enough("k", "n1", "n2", similarity)).select("a", "b")

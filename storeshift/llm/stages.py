@@ -13,6 +13,10 @@ from storeshift.llm import decontaminate, language_id, mixing, near_duplicates,
 #: How often the mixture may repeat the smallest source.
 MIX_EPOCHS = 2.0
 
+#: Texts are near duplicates if their sets of 5-word shingles have a Jaccard similarity of 80 percent.
+SHINGLE_WORDS = 5
+SIMILARITY = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, because they hold no letter."""
@@ -22,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, similarity=SIMILARITY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

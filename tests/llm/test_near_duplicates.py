@@ -9,14 +9,14 @@ from storeshift.llm.near_duplicates import drop_near_duplicates, near_duplicate_
 from .corpus import make_docs, real_docs, space_words
 
 
-def shingle_set(text):
+def shingle_set(text, width=4):
     words = space_words(text)
-    return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def recount(docs):
+def recount(docs, width=4, percent=85):
     """Smallest id of each row's component, from all pairs."""
-    sets = [shingle_set(t) for _, t in docs]
+    sets = [shingle_set(t, width) for _, t in docs]
     parent = list(range(len(docs)))
 
     def root(i):
@@ -25,7 +25,7 @@ def recount(docs):
         return i
 
     for i, j in combinations(range(len(docs)), 2):
-        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
             parent[root(i)] = root(j)
     least = {}
     for i, (doc_id, _) in enumerate(docs):
@@ -33,8 +33,8 @@ def recount(docs):
     return sorted(((d, len(sets[i]), least[root(i)]) for i, (d, _) in enumerate(docs)), key=str)
 
 
-def found(docs):
-    rows = near_duplicate_components(docs).select("doc_id", "n_shingles", "component_id").collect()
+def found(docs, **options):
+    rows = near_duplicate_components(docs, **options).select("doc_id", "n_shingles", "component_id").collect()
     return sorted(map(tuple, rows), key=str)
 
 
@@ -66,6 +66,11 @@ def test_components_equal_all_pairs(spark, monkeypatch):
     assert found(docs) == expected
 
 
+def test_components_with_wider_shingles_and_a_lower_similarity(spark):
+    texts = corpus()
+    assert found(make_docs(spark, texts), shingle_words=5, similarity=80) == recount([*enumerate(texts)], 5, 80)
+
+
 def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     rng = np.random.default_rng(5)
     for size, edits in ((0, 3), (1, 1), (40, 7), (400, 60), (5000, 900)):
