@@ -72,7 +72,7 @@ def transliterate(c: ColumnOrName) -> Column:
     return F.when(col.rlike(multi_class), expanded).otherwise(col)
 
 
-#: Length of a slug made of character codes; a multiple of the 6 digits that most characters take.
+#: Digits of character code in a slug; a longer code is cut here and followed by a hash of all of it.
 CODE_SLUG_CHARS = 60
 
 
@@ -81,8 +81,9 @@ def slugify(c: ColumnOrName) -> Column:
 
     Commas between digits are deleted (``1,000`` -> ``1000``); every other run of
     characters outside ``a-z0-9`` becomes one hyphen; hyphens at the ends are trimmed.
-    A text with no letter or digit that can be spelled in ASCII gets the start of its
-    UTF-8 code in hexadecimal, so that the slug of a text that isn't blank is never empty.
+    A text with no letter or digit that can be spelled in ASCII gets its UTF-8 code in
+    hexadecimal, so that the slug of a text that isn't blank is never empty. Of a long code,
+    the start and a hash of the whole stay, so that texts that only start alike differ.
     """
     text = decode_entities(c)
     s = F.lower(transliterate(text))
@@ -90,7 +91,9 @@ def slugify(c: ColumnOrName) -> Column:
     s = F.regexp_replace(s, r"[^a-z0-9]+", "-")
     s = F.regexp_replace(s, r"^-+|-+$", "")
     code = F.lower(F.hex(F.encode(strip_ws(text), "UTF-8")))
-    return F.when(s == "", F.substring(code, 1, CODE_SLUG_CHARS)).otherwise(s)
+    short = F.when(F.length(code) <= CODE_SLUG_CHARS, code).otherwise(
+        F.concat(F.substring(code, 1, CODE_SLUG_CHARS), F.lit("-"), F.md5(code.cast("binary"))))
+    return F.when(s == "", short).otherwise(s)
 
 
 @lru_cache(maxsize=1)

@@ -16,6 +16,13 @@ def test_names_in_any_script_get_a_slug(spark):
     assert all(slugs[:5])
 
 
+def test_long_names_that_differ_at_the_end_get_different_slugs(spark):
+    names = ["手作り陶器の青い花柄の茶碗 大", "手作り陶器の青い花柄の茶碗 小", "Χειροποίητη κούπα μπλε", "Χειροποίητη κούπα άσπρη"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    slugs = [r[0] for r in df.select(slugify("name")).collect()]
+    assert len(set(slugs)) == 4 and all(len(x) < 100 for x in slugs)
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Toronto", "Asia/Tokyo"])
 def test_weeks_and_months_are_utc_in_any_session(spark, zone):
     stamps = ["2026-03-01T00:00:00", "2026-02-28T23:59:59.999999", "2026-03-02T00:00:00", "1969-12-31T23:00:00"]
