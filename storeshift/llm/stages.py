@@ -7,6 +7,7 @@ the last one returns the shard and place of each row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeshift.llm import decontaminate, language_id, mixing, near_duplicates, queries
 
@@ -21,6 +22,9 @@ SIMILARITY = 80
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, because they hold no letter."""
     model = language_id.fit_documents(docs)
+    if model is None:
+        # No document names its language, so there is nothing to learn from.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language_of(docs["text"], model)["lang"] != language_id.UNKNOWN)
 
 
