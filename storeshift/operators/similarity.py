@@ -109,19 +109,33 @@ def char_shingles(text: Column, n: int = 3) -> Column:
     return shingles(chars, n, sep="")
 
 
-def best_matches(queries: DataFrame, memory: DataFrame, group: str, threshold: float,
-                 bands: int = 25, rows: int = 3) -> DataFrame:
+def _rare_first(sets: DataFrame, counts: DataFrame, group: str, key: str, threshold: float) -> DataFrame:
+    """``token, at, size`` for the rarest tokens of each set: so many that a similar set must hold one of them."""
+    tokens = sets.select(group, key, F.size("set").alias("size"), F.explode("set").alias("token"))
+    ordered = tokens.join(counts, [group, "token"], "left").groupBy(group, key, "size").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))).alias("all"))
+    # 1e-9 keeps rounding from cutting a prefix short.
+    kept = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
+    return ordered.select(group, key, "size", F.posexplode(F.slice("all.token", F.lit(1), kept)).alias("at", "token"))
+
+
+def best_matches(queries: DataFrame, memory: DataFrame, group: str, threshold: float) -> DataFrame:
     """For each query set, the memory entry with the highest Jaccard >= threshold.
 
     ``queries`` has ``group``, ``qkey`` and ``set``; ``memory`` has ``group``, ``mkey``
-    and ``set``; keys are unique within a group and sets are non-empty. Candidates
-    share a MinHash band (25 bands of 3 find a pair at 0.6 with probability 0.998)
-    and are scored exactly; ties go to the smallest ``mkey``. Returns ``group``,
-    ``qkey``, ``mkey`` and ``similarity``.
+    and ``set``; keys are unique within a group and sets are non-empty. Tokens are
+    ordered from rare to frequent in the memory. Two sets that reach the threshold share
+    one of their first tokens, so all pairs that do are scored exactly and no match is
+    missed; ties go to the smallest ``mkey``. Returns ``group``, ``qkey``, ``mkey`` and
+    ``similarity``.
     """
-    def keyed(df: DataFrame, key: str) -> DataFrame:
-        return df.select(group, key, F.posexplode(band_keys(F.col("set"), bands, rows)).alias("band", "bkey"))
-    cand = keyed(queries, "qkey").join(keyed(memory, "mkey"), [group, "band", "bkey"]) \
+    counts = memory.select(group, F.explode("set").alias("token")).groupBy(group, "token").agg(F.count("*").alias("n"))
+    left = _rare_first(queries, counts, group, "qkey", threshold)
+    right = _rare_first(memory, counts, group, "mkey", threshold).withColumnsRenamed({"size": "msize", "at": "mat"})
+    # Under the first token that two sets share, no more than the rest of either can be in both.
+    common = F.least(F.col("size") - F.col("at"), F.col("msize") - F.col("mat"))
+    cand = left.join(right, [group, "token"]) \
+        .where(common * (1 + threshold) >= (F.col("size") + F.col("msize")) * threshold - 1e-6) \
         .select(group, "qkey", "mkey").distinct()
     scored = cand.join(queries.select(group, "qkey", F.col("set").alias("qset")), [group, "qkey"]) \
         .join(memory.select(group, "mkey", F.col("set").alias("mset")), [group, "mkey"]) \

@@ -4,6 +4,7 @@ import re
 
 import pandas as pd
 
+from storeshift.operators.similarity import best_matches
 from storeshift.plans.translations import translation_memory_suggest
 
 
@@ -47,3 +48,12 @@ def test_suggestions_match_exact_best(spark, sf001):
     assert set(got) <= set(todo.id)
     assert all(r["similarity"] >= 0.6 for r in got.values())
     assert checked > 0
+
+
+def test_no_match_at_the_threshold_is_missed(spark):
+    # Each query shares 6 of 8 tokens with one entry: a similarity of exactly 0.6.
+    ids = spark.range(5000)
+    memory = ids.selectExpr("1 as blog_id", "id as mkey", "transform(sequence(0, 7), i -> xxhash64(id, i)) as set")
+    queries = ids.selectExpr("1 as blog_id", "id as qkey", "transform(sequence(2, 9), i -> xxhash64(id, i)) as set")
+    found = best_matches(queries, memory, "blog_id", 0.6)
+    assert found.where("qkey = mkey and similarity = 0.6").count() == found.count() == 5000
