@@ -77,20 +77,43 @@ def best_containment(text, template):
 
 
 def test_license_blocks_equal_a_search_of_all_windows(spark):
-    apache, grant = TEMPLATES["apache-2.0"], TEMPLATES["mit-grant"]
+    apache, grant = TEMPLATES["apache-2.0"].splitlines()[0], TEMPLATES["mit-grant"]
     texts = [None, "", apache, f"Some words. {apache.upper()}; more words " * 3, apache.replace("Version", "Release"),
              grant.replace("charge", "fee"), grant[:60], "x " * 40_000 + grant, "the license under the apache version 2 0",
              "CC-BY, cc by cc by. All rights\nreserved. GNU general public license!"]
     rows = sorted(scan_licenses(make_docs(spark, texts)).collect(), key=lambda r: r["doc_id"])
     for text, row in zip(texts, rows):
         assert row["n_words"] == len(alnum_words(text))
-        want = {label for label, t in TEMPLATES.items() if best_containment(text, t) >= 0.9}
+        want = {label for label, lines in TEMPLATES.items() for t in lines.splitlines() if best_containment(text, t) >= 0.9}
         assert {b["label"] for b in row["blocks"]} == want
     assert [tuple(p) for p in rows[9]["phrases"]] == [("cc-by", 0), ("cc-by", 2), ("cc-by", 4), ("gpl", 10), ("reserved", 6)]
     assert len(rows[3]["blocks"]) == 3
     assert scan_licenses(make_docs(spark, [])).collect() == []
 
 
+def test_usual_license_notices_get_their_label(spark):
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "mit",
+        "License: MIT": "mit",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "                                 Apache License\n                           Version 2.0, January 2004": "apache-2.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or any later version.": "gpl-3.0",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl",
+        "the GNU Lesser General Public License as published by the Free Software Foundation, either version 3": "lgpl",
+        "the GNU General Public License as published by the Free Software Foundation, either version 2": None,
+        "You should have received a copy of the GNU Affero General Public License along with this program.": "agpl-3.0",
+        "Distributed under the ISC license.": "isc",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "bsd",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc-4.0",
+        "Mozilla Public License Version 2.0": "mpl-2.0",
+        "The driver has a license, and the school released version 2.0 of its public timetable under the general terms.": None,
+    }
+    rows = sorted(scan_licenses(make_docs(spark, list(notices))).collect(), key=lambda r: r["doc_id"])
+    assert [{b["label"] for b in r["blocks"]} for r in rows] == [{x} - {None} for x in notices.values()]
+
+
 def test_prefix_holds_the_rarest_words():
     template, = order_templates({"x": "a b c d e f g h i j"}, {w.encode(): i for i, w in enumerate("jihgfedcba")}, 0.8)
     assert template.needed == 8 and template.prefix == {b"j", b"i", b"h"}
