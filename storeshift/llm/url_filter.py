@@ -117,17 +117,19 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: Data
 
     The longest rule that fits decides; its name is in ``rule``. Other URLs are judged by
     the trees, which learn from ``labelled`` (``url``, ``label``) or, without it, from the
-    URLs that the rules judge. Training takes ``sample`` labelled URLs at most, the same
-    ones in each run. A null URL has an empty host and path and is judged like an empty one.
+    URLs that the rules judge. Training takes ``sample`` different labelled URLs at most,
+    the same ones in each run. A null URL has an empty host and path and is judged like an empty one.
     With no labelled URL, or only one kind of them, the others get that kind, else ``allow``.
     """
     rows = with_parts(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")))
     rows = rows.select("*", fitting_rule(rules, "name").alias("rule"), fitting_rule(rules, "verdict").alias("given"))
     if labelled is None:
-        source = rows.where("rule is not null").select("url", "host", "path", (F.col("given") == "block").cast("double").alias("label"))
+        source = rows.where("rule is not null").select("url", (F.col("given") == "block").cast("double").alias("label"))
     else:
-        source = with_parts(labelled.select("url", F.col("label").cast("double").alias("label")))
-    known = stage_table(source.orderBy(F.xxhash64(F.lit(3), "url"), "label").limit(sample), "labelled-urls")
+        source = labelled.select("url", F.col("label").cast("double").alias("label"))
+    # Copies of a URL have the same hash: left in, a few frequent URLs would fill the sample.
+    known = source.distinct().orderBy(F.xxhash64(F.lit(3), "url"), "label").limit(sample)
+    known = stage_table(with_parts(known), "labelled-urls")
     kinds = sorted(r["label"] for r in known.select("label").distinct().collect())
     if len(kinds) < 2:
         score = rows.withColumn("block_score", F.lit(kinds[0] if kinds else 0.0))

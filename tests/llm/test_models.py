@@ -139,3 +139,12 @@ def test_trees_learn_labels_from_the_url_alone(spark):
     pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls[600:])], "page_id long, url string")
     rows = judge_urls(pages, rules=(), labelled=labelled).collect()
     assert sum((r["verdict"] == "block") == bool(urls[600 + r["page_id"]][1]) for r in rows) >= 0.97 * 600
+
+
+def test_copies_of_a_url_do_not_crowd_others_out_of_the_sample(spark):
+    # Made-up rule: long numbers in the path mean a blocked page.
+    urls = [(f"https://site{i % 40}.example.com/" + ("9" * 12 if i % 2 else "about") + f"/{i % 10}/{i}", i % 2) for i in range(600)]
+    labelled = spark.createDataFrame(urls[:300], "url string, label int").crossJoin(spark.range(300)).drop("id")
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls[300:])], "page_id long, url string")
+    rows = judge_urls(pages, rules=(), labelled=labelled, sample=300).collect()
+    assert sum((r["verdict"] == "block") == bool(urls[300 + r["page_id"]][1]) for r in rows) >= 0.97 * 300
