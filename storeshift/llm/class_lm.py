@@ -1,11 +1,11 @@
 """Scoring texts with a class-based bigram language model.
 
-Exchange clustering puts the most frequent words into classes so that the class of a
-word tells most about the class of the next. All other words are classed by their ending.
-A text's probability is the product of P(class | class before) and P(word | class), each
-smoothed. Counts come from all training texts. The counts of a bounded dictionary of
-frequent words travel to the tasks; the tokens of all other words meet their counts in a
-join.
+Exchange clustering puts words into classes so that the class of a word tells most about
+the class of the next. The most frequent words are exchanged one by one. Then all other
+words that are seen often enough, however many, move in parallel sweeps, each to the class that fits best
+between its neighbours. A text's probability is the product of P(class | class before) and
+P(word | class), each smoothed. The counts and classes of a bounded dictionary of frequent
+words travel to the tasks; the tokens of all other words meet theirs in a join.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -26,13 +26,22 @@ from storeshift.session import stage_table
 #: Words whose counts every task holds (about 20 MB).
 DICTIONARY = 100_000
 
-#: Words that exchange clustering moves, and its classes.
+#: Words that are exchanged one by one, classes, and sweeps over all other words.
 CLUSTERED = 1000
 CLASSES = 64
+SWEEPS = 2
 
-#: Classes for words outside the clustered ones, by their last two bytes.
+#: How often a word must stand in the training texts to get its class from its neighbours: fewer
+#: of them say more about chance than about the word.
+SEEN = 5
+
+#: Classes by the last two bytes, for words that are seen less often.
 ENDINGS = 32
 
+#: Texts that are counted at once, and words that a task counts before it passes them on.
+TEXTS = 500
+COUNTED = 1_000_000
+
 #: The end of a text counts as a token. No word can be a line feed.
 END = b"\n"
 
@@ -65,33 +74,24 @@ class Codes(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
-@dataclass(frozen=True)
-class ClassModel:
-    """``counts``: tokens of each dictionary word. ``class_of``: class of each code."""
-
-    words: list[bytes]
-    counts: np.ndarray
-    class_of: np.ndarray
-    log_transitions: np.ndarray  # log10 P(class | class before)
-    class_tokens: np.ndarray
-
-
 def dictionary_words(train: DataFrame, limit: int = DICTIONARY, text_col: str = "text") -> list[bytes]:
-    """The most frequent words of all training texts, most frequent first, after the end mark.
-
-    Words that stand less than three times in a batch of texts aren't counted there. That
-    only affects which words get into the dictionary, not their counts.
-    """
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent words of all training texts, most frequent first, after the end mark."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
         for batch in batches:
-            counts = Counter()
             for value in batch.column(0):
                 counts.update(tokens(value.as_py()))
-            kept = [(w, n) for w, n in counts.items() if n >= 3 and w != END]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.binary()),
-                                              pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
+                if len(counts) >= COUNTED:
+                    yield packed(counts)
+                    counts = Counter()
+        yield packed(counts)
 
-    found = (train.select(F.col(text_col).cast("binary")).mapInArrow(candidates, "word binary, n long")
+    def packed(counts: Counter) -> pa.RecordBatch:
+        del counts[END]
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
+                                          ["word", "n"])
+
+    found = (train.select(F.col(text_col).cast("binary")).mapInArrow(count, "word binary, n long")
              .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit - 1))
     return [END] + [bytes(r["word"]) for r in found.select("word").collect()]
 
@@ -175,55 +175,133 @@ def exchange_clusters(pairs: np.ndarray, movable: int, classes: int, sweeps: int
     return cls
 
 
-def train_model(train: DataFrame, dictionary: int = DICTIONARY, clustered: int = CLUSTERED, classes: int = CLASSES,
-                text_col: str = "text") -> ClassModel:
-    words = dictionary_words(train, dictionary, text_col)
-    clustered = min(clustered, len(words))
-    counts, pairs = count_training(train, words, clustered, text_col)
-    cls = exchange_clusters(pairs, clustered, classes)
-    total = cls.max() + 1
-    table = np.zeros((total, total))
-    np.add.at(table, (cls[:, None], cls[None, :]), pairs)
-    smooth = (table + TRANSITION_PRIOR) / (table.sum(axis=1, keepdims=True) + TRANSITION_PRIOR * total)
-    endings = cls[clustered:]
-    class_of = np.concatenate([cls[:clustered], endings[[ending_class(w) for w in words[clustered:]]] if len(words) > clustered
-                               else np.zeros(0, np.int64), endings])
-    return ClassModel(words, counts, class_of, np.log10(smooth), table.sum(axis=0))
-
-
-def _read_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """For each text, what the model says without the words outside its dictionary, and these words."""
-    codes, size = Codes(model.words), len(model.words)
-    log_counts = np.concatenate([np.log10(model.counts + 1), np.zeros(ENDINGS)])
-    known = np.concatenate([model.counts > 0, np.zeros(ENDINGS, bool)])
+def code_texts(rows: DataFrame, words: list[bytes]) -> DataFrame:
+    """``row, doc_id, held_out, codes, rare``: the code of each token, and hashes of those outside the dictionary."""
+    codes, size = Codes(words), len(words)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {name: [] for name in ("n_tokens", "n_known", "log_counts", "log_classes", "classes", "rare")}
+            coded, rare = [], []
             for value in batch.column("text"):
-                words = tokens(value.as_py())
-                coded = codes.of(words)
-                cls = model.class_of[coded]
-                # The low bits of a rare word's hash are its ending class.
-                rare = [(xxhash.xxh64_intdigest(words[i]) // ENDINGS * ENDINGS + int(coded[i]) - size) - (1 << 63)
-                        for i in np.flatnonzero(coded >= size)]
-                out["n_tokens"].append(len(words))
-                out["n_known"].append(int(known[coded].sum()))
-                out["log_counts"].append(float(log_counts[coded].sum()))
-                out["log_classes"].append(float(model.log_transitions[np.concatenate([[0], cls[:-1]]), cls].sum()))
-                out["classes"].append(np.bincount(cls, minlength=len(model.class_tokens)))
-                out["rare"].append(np.array(rare, np.int64))
-            columns = [pa.array(v) if v else pa.array([], t) for v, t in zip(out.values(), (
-                pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("held_out"),
-                                              *columns], ["row", "doc_id", "held_out", *out])
-
-    return docs.mapInArrow(read, f"""row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean,
-        n_tokens long, n_known long, log_counts double, log_classes double, classes array<long>, rare array<long>""")
+                held = tokens(value.as_py())
+                own = codes.of(held)
+                coded.append(own)
+                # The low bits of a rare word's hash are its ending.
+                rare.append(np.array([(xxhash.xxh64_intdigest(held[i]) // ENDINGS * ENDINGS + int(own[i]) - size) - (1 << 63)
+                                      for i in np.flatnonzero(own >= size)], np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), batch.column("held_out"), pa.array(coded, pa.list_(pa.int32())),
+                 pa.array(rare, pa.list_(pa.int64()))], ["row", "doc_id", "held_out", "codes", "rare"])
+
+    return stage_table(rows.mapInArrow(read, f"""row long, doc_id {rows.schema['doc_id'].dataType.simpleString()},
+                                                 held_out boolean, codes array<int>, rare array<long>"""), "class-lm")
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """The list columns of a few texts at a time, each as one array."""
+    for i in range(0, len(batch), TEXTS):
+        yield [column.flatten().to_numpy(zero_copy_only=False) for column in batch.slice(i, TEXTS).columns]
+
+
+def class_pairs(texts: DataFrame, class_of: np.ndarray, column: str) -> np.ndarray:
+    """How often each class follows each other one; ``column`` lists what ``class_of`` has the classes of."""
+    total = int(class_of.max()) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(total * total, np.int64)
+        for batch in batches:
+            for own, in _slices(batch):
+                cls = class_of[own]
+                pairs += np.bincount(np.concatenate([[0], cls[:-1]]) * total + cls, minlength=len(pairs))
+        held = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(pairs[held])], ["cell", "n"])
+
+    table = texts.select(column).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(total * total, np.int64)
+    pairs[table["cell"].to_numpy()] = table["n"].to_numpy()
+    return pairs.reshape(total, total)
+
+
+def log_transitions(pairs: np.ndarray) -> np.ndarray:
+    """log10 P(class | class before), smoothed."""
+    return np.log10((pairs + TRANSITION_PRIOR) / (pairs.sum(axis=1, keepdims=True) + TRANSITION_PRIOR * len(pairs)))
+
+
+def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixed: int, size: int, classes: int,
+                 seen: int = SEEN) -> DataFrame:
+    """``word, n, class``: the class that fits best for each training word but the first ``fixed``.
+
+    A word seen less than ``seen`` times keeps the class of its ending.
+    ``word`` is the code of a word in the dictionary of ``size`` words, and the hash of any other.
+    """
+    total, logs = len(pairs), log_transitions(pairs)
+    options = slice(1, classes + 1)
+    # What one neighbour before or after a word says about its class.
+    says = np.concatenate([logs[:, options], logs[options].T])
+    says[:total] -= np.log10(pairs.sum(axis=0)[options] + 1)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, rare in _slices(batch):
+                cls, word = class_of[codes], codes.astype(np.int64)
+                word[codes >= size] = rare
+                at = np.flatnonzero(codes >= fixed)
+                # A text ends with an end mark, which never moves: each moving word has a neighbour on both sides.
+                cells = np.concatenate([np.where(at > 0, cls[at - 1], 0), total + cls[at + 1]])
+                found = pa.table({"word": np.tile(word[at], 2), "cell": cells.astype(np.int32)}).group_by(
+                    ["word", "cell"]).aggregate([([], "count_all")]).rename_columns(["word", "cell", "n"])
+                yield from found.to_batches()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("held")
+            cells, counts = (held.flatten().field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            table = np.zeros((len(batch), 2 * total))
+            table[np.repeat(np.arange(len(batch)), held.value_lengths().to_numpy()), cells] = counts
+            word, n = batch.column("word").to_numpy(), table[:, :total].sum(axis=1).astype(np.int64)
+            own = class_of[np.where((word >= 0) & (word < size), word, size + word % ENDINGS)]
+            best = np.where(n >= seen, 1 + (table @ says).argmax(axis=1), own)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(best.astype(np.int32))],
+                                             ["word", "n", "class"])
+
+    counts = train.select("codes", "rare").mapInArrow(neighbours, "word long, cell int, n long").groupBy(
+        "word", "cell").agg(F.sum("n").alias("n"))
+    return stage_table(counts.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("held")).mapInArrow(
+        choose, "word long, n long, class int"), "word-classes")
+
+
+def classed_texts(coded: DataFrame, rare: DataFrame, class_of: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, log_counts, classes`` for every text."""
+    size = len(counts)
+    log_counts = np.concatenate([np.log10(counts + 1), np.zeros(ENDINGS)])
+    known = np.concatenate([counts > 0, np.zeros(ENDINGS, bool)])
+    met = coded.select("row", F.posexplode("rare").alias("at", "word")).join(rare, "word").groupBy("row").agg(
+        F.collect_list(F.struct("at", "n", "class")).alias("met"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = {name: [] for name in ("n_tokens", "n_known", "log_counts", "classes")}
+            for codes, found in zip(batch.column("codes"), batch.column("met")):
+                codes = codes.values.to_numpy()
+                cls, n_known, logs = class_of[codes], int(known[codes].sum()), float(log_counts[codes].sum())
+                if found.is_valid:
+                    at, n, own = (found.values.field(k).to_numpy() for k in range(3))
+                    cls[np.flatnonzero(codes >= size)[at]] = own
+                    n_known, logs = n_known + len(n), logs + float(np.log10(n + 1).sum())
+                for values, value in zip(out.values(), (len(codes), n_known, logs, cls)):
+                    values.append(value)
+            columns = [pa.array(v, t) for v, t in zip(out.values(), (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int32())))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns],
+                                             ["doc_id", "held_out", *out])
+
+    return stage_table(coded.select("row", "doc_id", "held_out", "codes").join(met, "row", "left").mapInArrow(
+        read, f"""doc_id {coded.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long,
+                  log_counts double, classes array<int>"""), "classed-texts")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                dictionary: int = DICTIONARY, clustered: int = CLUSTERED, classes: int = CLASSES) -> DataFrame:
+                dictionary: int = DICTIONARY, clustered: int = CLUSTERED, classes: int = CLASSES,
+                seen: int = SEEN) -> DataFrame:
     """Train on the rows that are not ``held_out`` and score all rows.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, unigram_score, score``.
@@ -234,24 +312,36 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                        held_out.alias("held_out"), F.col(text_col).cast("binary").alias("text"))
-    model = train_model(rows.where("not held_out"), dictionary, clustered, classes)
-    read = stage_table(_read_texts(rows, model), "class-lm")
-    rare = read.select("row", "held_out", F.explode("rare").alias("word"))
-    counts = stage_table(rare.where("not held_out").groupBy("word").agg(F.count("*").alias("n")), "rare-words")
+    words = dictionary_words(rows.where("not held_out"), dictionary)
+    size, fixed = len(words), min(clustered, len(words))
+    counts, pairs = count_training(rows.where("not held_out"), words, fixed)
+    cls = exchange_clusters(pairs, fixed, classes)
+    class_of = np.concatenate([cls[:fixed], cls[fixed:][[ending_class(w) for w in words[fixed:]]] if size > fixed
+                               else np.zeros(0, np.int64), cls[fixed:]])
+    coded = code_texts(rows, words)
+    train = coded.where("not held_out")
+    for _ in range(SWEEPS):
+        placed = best_classes(train, class_of, class_pairs(train, class_of, "codes"), fixed, size, classes, seen)
+        moved = placed.where(F.col("word").between(0, size - 1)).toArrow()
+        class_of[moved["word"].to_numpy()] = moved["class"].to_numpy()
+    rare = placed.where(~F.col("word").between(0, size - 1))
 
     # Distinct training words in each class; a class also keeps a share for one unseen word.
-    kinds = np.bincount(model.class_of[:len(model.words)][model.counts > 0], minlength=len(model.class_tokens))
-    for r in counts.groupBy(F.pmod("word", F.lit(ENDINGS)).alias("ending")).count().collect():
-        kinds[model.class_of[len(model.words) + r["ending"]]] += r["count"]
-    train_tokens, train_words = int(model.class_tokens.sum()), int(kinds.sum())
-    log_sizes = F.array(*[F.lit(math.log10(t + k + 1)) for t, k in zip(model.class_tokens.tolist(), kinds.tolist())])
-
-    met = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_log"), F.count("n").alias("rare_known"))
-    own = F.aggregate(F.zip_with("classes", log_sizes, lambda n, size: n * size), F.lit(0.0), lambda a, b: a + b)
-    emitted = F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))
-    return read.drop("rare").join(met, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (emitted - F.col("n_tokens") * math.log10(train_tokens + train_words + 1)).alias("unigram_score"),
-        (emitted + F.col("log_classes") - own).alias("score"))
+    kinds = np.bincount(class_of[:size][counts > 0], minlength=class_of.max() + 1)
+    for r in rare.groupBy("class").count().collect():
+        kinds[r["class"]] += r["count"]
+
+    texts = classed_texts(coded, rare, class_of, counts)
+    pairs = class_pairs(texts.where("not held_out"), np.arange(len(kinds)), "classes")
+    logs, class_tokens = log_transitions(pairs), pairs.sum(axis=0)
+    sizes = np.log10(class_tokens + kinds + 1)
+    train_tokens, train_words = int(class_tokens.sum()), int(kinds.sum())
+
+    @F.pandas_udf("double")
+    def log_classes(lists: pd.Series) -> pd.Series:
+        return pd.Series([float(logs[np.concatenate([[0], own[:-1]]), own].sum() - sizes[own].sum()) for own in lists], dtype=float)
+
+    return texts.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * math.log10(train_tokens + train_words + 1)).alias("unigram_score"),
+        (F.col("log_counts") + log_classes("classes")).alias("score"))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from storeshift.llm import class_lm
 from storeshift.llm.class_lm import exchange_clusters, score_texts
 from storeshift.llm.language_id import fit_documents, language_of
 from storeshift.llm.license_scan import order_templates, scan_licenses, split_words, TEMPLATES
@@ -43,6 +44,19 @@ def test_classes_predict_held_out_texts_better_than_single_words(spark):
     assert row["model"] > 0.98 * row["base"]
 
 
+def test_every_training_word_gets_the_class_of_its_neighbours(spark):
+    # Made-up grammar: x words and y words take turns, and each rare one stands in a single text.
+    texts = [f"x{i % 5} y{i % 4} rare{i}x y{i % 3} x{i % 4} rare{i}y" for i in range(400)]
+    docs = make_docs(spark, texts)
+    words = class_lm.dictionary_words(docs, 10)
+    assert set(words[1:]) == {b"x0", b"x1", b"x2", b"x3", b"y0", b"y1", b"y2", b"y3", b"x4"}
+    coded = class_lm.code_texts(docs.selectExpr("doc_id as row", "doc_id", "false as held_out", "cast(text as binary) as text"), words)
+    class_of = np.array([0] + [1 if w[:1] == b"x" else 2 for w in words[1:]] + list(range(3, 3 + class_lm.ENDINGS)))
+    placed = class_lm.best_classes(coded, class_of, class_lm.class_pairs(coded, class_of, "codes"), 10, 10, 2, seen=1).collect()
+    assert len(placed) == 800 and all(r["n"] == 1 for r in placed)
+    assert sorted(Counter(r["class"] for r in placed).values()) == [400, 400]
+
+
 def test_scores_of_odd_tables(spark):
     assert score_texts(make_docs(spark, []), F.lit(False)).collect() == []
     row, = score_texts(make_docs(spark, ["a b"]), F.lit(True)).collect()
