@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeshift.llm import (class_lm, decontaminate, exact_dedup, language_id, license_scan, mixing,
+from storeshift.llm import (class_lm, decontaminate, exact_dedup, language_id, license_scan, line_dedup, mixing,
                             near_duplicates, secret_scan, sharding, url_filter)
 
 SHARDS = 24
@@ -112,3 +112,9 @@ def held_out(folds: int, fold: int) -> Column:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the trees that learned from the rules."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to others that share them, and a digest of what it keeps."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
