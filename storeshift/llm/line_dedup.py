@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeshift.llm.text import lower_ascii
+from storeshift.session import stage_table
 
 #: Shorter lines are never dropped, and neither are lines that fewer documents hold.
 MIN_CHARS = 40
@@ -65,7 +66,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    found = _long_lines(rows, min_chars, "text_hash").join(repeated_lines(rows, min_chars, min_docs), ["h1", "h2"])
+    # Once written, its size is known: it is sent to all tasks if small, else the partitions of hot lines are split.
+    repeated = stage_table(repeated_lines(rows, min_chars, min_docs), "repeated-lines")
+    found = _long_lines(rows, min_chars, "text_hash").join(repeated, ["h1", "h2"])
     # Repeated rows have the same positions, so a set holds each once.
     dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy(
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.sort_array(F.collect_set("at")).alias("dropped"))
