@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeshift.llm import (class_lm, decontaminate, exact_dedup, language_id, license_scan, line_dedup, mixing,
-                            near_duplicates, secret_scan, sharding, url_filter)
+from storeshift.llm import (class_lm, collocations, decontaminate, exact_dedup, language_id, license_scan, line_dedup,
+                            mixing, near_duplicates, secret_scan, sharding, url_filter)
 
 SHARDS = 24
 
@@ -118,3 +118,8 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to others that share them, and a digest of what it keeps."""
     kept = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand together most beyond chance."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
