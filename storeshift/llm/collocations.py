@@ -44,7 +44,7 @@ MAP_SIZE = 1 << 24
 
 #: Bytes of text that are counted at once, and words that a task counts before it passes them on.
 CHUNK = 1 << 22
-COUNTED = 1_000_000
+COUNTED = 250_000
 
 _PAIR_FACTOR = 1_000_003
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeshift.llm import (class_lm, collocations, decontaminate, exact_dedup, language_id, license_scan, line_dedup,
-                            mixing, near_duplicates, secret_scan, sharding, url_filter)
+                            mixing, near_duplicates, secret_scan, sharding, spelling_variants, url_filter)
 
 SHARDS = 24
 
@@ -123,3 +123,8 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language that stand together most beyond chance."""
     return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the more frequent word that it is probably a slip of."""
+    return spelling_variants.spelling_variants(_table(spark, data_dir, "documents"))
