@@ -90,17 +90,38 @@ def fit(texts: list[str], labels: list[str], landmarks: int = 300, ridge: float
     return LanguageModel(languages, (marks.T @ (root @ solved)).astype(np.float32), middle - centre @ solved)
 
 
-def fit_documents(docs: DataFrame, sample: int = 2000, text_col: str = "text", lang_col: str = "lang",
-                  id_col: str = "doc_id") -> LanguageModel | None:
-    """Fit on at most ``sample`` labelled documents, the same ones in each run.
+def fit_documents(docs: DataFrame, sample: int = 2000, sample_bytes: int = 1 << 26, text_col: str = "text",
+                  lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel | None:
+    """Fit on at most ``sample`` labelled documents of ``sample_bytes`` together, the same ones in each run.
 
-    Rows without a language or without a letter are left out. None if nothing is left.
+    Rows without a language or without a letter are left out, and so are texts that don't fit
+    into what is left of the bytes; the texts that are used count whole. None if nothing is left.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
-                           F.xxhash64(F.lit(5), id_col).alias("h")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = labelled.orderBy("h", "lang").limit(sample).collect()
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
+                           F.xxhash64(F.lit(5), id_col).alias("h")).where(F.col("lang").isNotNull())
+    share, total = 2 * sample, labelled.count()
+    while total:
+        # Hashes are spread evenly, so a limit on them lets about ``share`` rows through, over all tasks.
+        limit = min(-(1 << 63) + share * (1 << 64) // total, (1 << 63) - 1)
+        near = labelled.where((F.col("h") <= limit) & F.col("text").rlike(r"\p{L}"))
+        sizes = near.select("h", "lang", F.octet_length("text").alias("size")).orderBy("h", "lang", "size").limit(sample).collect()
+        if len(sizes) == sample or share >= total:
+            break
+        share *= 4
+    else:
+        return None
+    fitting, left = set(), sample_bytes
+    for r in sizes:
+        if r["size"] <= left:
+            fitting.add((r["h"], r["lang"], r["size"]))
+            left -= r["size"]
+    if not fitting:
+        return None
+    # Rows that repeat an id, a language and a size are one document here.
+    chosen = docs.sparkSession.createDataFrame(list(fitting), "h long, lang string, size int")
+    rows = near.withColumn("size", F.octet_length("text")).join(F.broadcast(chosen), ["h", "lang", "size"]).groupBy(
+        "h", "lang", "size").agg(F.min("text").alias("text")).orderBy("h", "lang", "size").collect()
+    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
 def language_of(text: Column, model: LanguageModel | None) -> Column:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storeshift.llm import class_lm
+from storeshift.llm import class_lm, language_id
 from storeshift.llm.class_lm import exchange_clusters, score_texts
 from storeshift.llm.language_id import fit_documents, language_of
 from storeshift.llm.license_scan import order_templates, scan_licenses, split_words, TEMPLATES
@@ -162,3 +162,18 @@ def test_copies_of_a_url_do_not_crowd_others_out_of_the_sample(spark):
     pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls[300:])], "page_id long, url string")
     rows = judge_urls(pages, rules=(), labelled=labelled, sample=300).collect()
     assert sum((r["verdict"] == "block") == bool(urls[300 + r["page_id"]][1]) for r in rows) >= 0.97 * 300
+
+
+def test_language_sample_is_bounded_and_repeatable(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels: fitted.append((texts, labels)))
+    texts = [f"text {i}" for i in range(500)] + ["123"] * 100 + ["a" * 10_000, None]
+    docs = make_docs(spark, texts)
+    language_id.fit_documents(docs, sample=40)
+    language_id.fit_documents(docs.repartition(7), sample=40)
+    assert fitted[0] == fitted[1] and len(fitted[0][0]) == 40
+    language_id.fit_documents(docs, sample=1000, sample_bytes=2_000)
+    language_id.fit_documents(docs, sample=1000)
+    assert sum(map(len, fitted[2][0])) <= 2_000 and sorted(fitted[3][0]) == sorted(texts[:500] + texts[600:601])
+    assert language_id.fit_documents(make_docs(spark, [])) is None
+    assert language_id.fit_documents(make_docs(spark, ["123", None])) is None
