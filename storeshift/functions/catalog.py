@@ -1,19 +1,18 @@
 """Column expressions for the catalog export's conventions.
 
 SKUs follow ``<namespace>:<base>[-<variant>]`` and a localized copy carries a marker
-such as ``_fr`` somewhere in its SKU. Attributes sit in numbered name/value slots.
+such as ``_fr`` somewhere in its SKU. Attributes sit in numbered name/value slots, which
+readers pack into one ``attributes`` column.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storeshift.schemas import ATTRIBUTE_SLOTS
-
 LOCALE_MARKER = "_fr"
 REF_ERROR = "#REF!"
 MISSING_NAME = "nan"
@@ -58,30 +57,39 @@ def has_ref_error(c: Column) -> Column:
     return F.coalesce(c.contains(REF_ERROR), F.lit(False))
 
 
-def slot_complete(n: int) -> Column:
-    return F.col(f"attr_{n}_name").isNotNull() & F.col(f"attr_{n}_value").isNotNull()
+def packed_attributes(columns: Sequence[str]) -> Column:
+    """The complete attribute slots of a line as one array of ``slot, name, value``, in slot order.
+
+    Slots are found among the column names, however many there are; a slot is complete if
+    it has both a name and a value.
+    """
+    slots = sorted(int(m[1]) for m in (re.fullmatch(r"attr_(\d+)_name", c) for c in columns)
+                   if m and f"attr_{m[1]}_value" in columns)
+    found = [F.when(F.col(f"attr_{n}_name").isNotNull() & F.col(f"attr_{n}_value").isNotNull(),
+                    F.struct(F.lit(n).alias("slot"), F.col(f"attr_{n}_name").alias("name"),
+                             F.col(f"attr_{n}_value").alias("value"))) for n in slots]
+    return F.array_compact(F.array(*found)).cast("array<struct<slot:int,name:string,value:string>>")
+
+
+def has_attributes() -> Column:
+    """True when a line has at least one complete attribute."""
+    return F.coalesce(F.size("attributes") > 0, F.lit(False))
 
 
-def has_complete_slot(slots: int = ATTRIBUTE_SLOTS) -> Column:
-    """True when at least one attribute slot has both a name and a value."""
-    return reduce(lambda a, b: a | b, [slot_complete(n) for n in range(1, slots + 1)])
+def attribute_values(key: str) -> Column:
+    """Values of all attributes named ``key`` exactly, as an array."""
+    return F.transform(F.filter("attributes", lambda a: a["name"] == F.lit(key)), lambda a: a["value"])
 
 
-def slot_value(key: str, slots: int = ATTRIBUTE_SLOTS) -> Column:
-    """Value of the first complete slot whose name equals ``key`` exactly (else null)."""
-    return F.coalesce(*[
-        F.when(F.col(f"attr_{n}_name") == F.lit(key), F.col(f"attr_{n}_value"))
-        for n in range(1, slots + 1)
-    ])
+def attribute_value(key: str) -> Column:
+    """Value of the first attribute named ``key`` exactly (else null)."""
+    return F.get(attribute_values(key), 0)
 
 
-def slot_values(key: str, slots: int = ATTRIBUTE_SLOTS) -> Column:
-    """All non-null values of slots named ``key`` exactly, as an array."""
-    arr = F.array(*[
-        F.when(F.col(f"attr_{n}_name") == F.lit(key), F.col(f"attr_{n}_value"))
-        for n in range(1, slots + 1)
-    ])
-    return F.filter(arr, lambda v: v.isNotNull())
+def repeated_attribute() -> Column:
+    """The first attribute name that a line holds twice (else null)."""
+    names = F.transform("attributes", lambda a: a["name"])
+    return F.get(F.filter(names, lambda name, i: F.array_position(names, name) <= i), 0)
 
 
 def short_sku(sku: str = "sku", sep: str = ":") -> Column:

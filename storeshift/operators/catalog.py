@@ -2,20 +2,19 @@
 
 A catalog line is a product (``simple`` or ``variable``), a ``variation`` of a
 variable product, or a localized copy of either, marked in its SKU. Attributes arrive
-as numbered name/value slots; these operators unpivot, pivot and inventory them.
+as numbered name/value slots, packed into one ``attributes`` column; these operators unpivot,
+pivot and inventory them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeshift.functions import catalog as C
 from storeshift.operators.checks import guard
-from storeshift.schemas import ATTRIBUTE_SLOTS
 
 
 def split_by_locale(df: DataFrame, marker: str = C.LOCALE_MARKER) -> tuple[DataFrame, DataFrame]:
@@ -36,51 +35,36 @@ def french_rows(lines: DataFrame, marker: str = C.LOCALE_MARKER) -> DataFrame:
 
 
 def with_attributes(df: DataFrame) -> DataFrame:
-    """Keep lines with at least one complete attribute slot (a line with none is dropped)."""
-    return df.where(C.has_complete_slot())
+    """Keep lines with at least one complete attribute (a line with none is dropped)."""
+    return df.where(C.has_attributes())
 
 
-def attribute_long(lines: DataFrame, keep: Sequence[str] = ("id",),
-                   slots: int = ATTRIBUTE_SLOTS) -> DataFrame:
-    """One row per (line, complete slot): ``slot``, ``key``, ``value``, unchanged.
+def attribute_long(lines: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+    """One row per (line, complete slot): ``slot``, ``key``, ``value``, unchanged. No shuffle."""
+    return lines.select(*keep, F.inline("attributes")).withColumnRenamed("name", "key")
 
-    A narrow transform (``inline`` of an array of slot structs): no shuffle.
-    """
-    packed = F.array(*[
-        F.struct(F.lit(n).alias("slot"), F.col(f"attr_{n}_name").alias("key"),
-                 F.col(f"attr_{n}_value").alias("value"))
-        for n in range(1, slots + 1)
-    ])
-    long = lines.select(*keep, F.inline(packed))
-    return long.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-
-
-def attribute_wide(lines: DataFrame, keys: dict[str, str],
-                   slots: int = ATTRIBUTE_SLOTS) -> DataFrame:
-    """One row per line with a complete slot, one column per attribute key.
-
-    ``keys`` maps an output column to the exact slot name it reads. Every slot of a
-    line sits on that line, so the pivot is a row-wise projection and needs no
-    shuffle. A line naming one key in two complete slots fails the job.
+
+def attribute_wide(lines: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """One row per line with attributes, one column per attribute key.
+
+    ``keys`` maps an output column to the exact attribute name it reads. All attributes of a
+    line sit on that line, so the pivot is a row-wise projection and needs no
+    shuffle. A line naming one key twice fails the job.
     """
-    dup = F.lit(False)
-    dup_key = F.lit(None).cast("string")
-    for i, j in combinations(range(1, slots + 1), 2):
-        clash = C.slot_complete(i) & C.slot_complete(j) & (F.col(f"attr_{i}_name") == F.col(f"attr_{j}_name"))
-        dup = dup | clash
-        dup_key = F.coalesce(dup_key, F.when(clash, F.col(f"attr_{i}_name")))
+    repeated = C.repeated_attribute()
     msg = F.concat(F.lit("attribute key repeated in one line: id="), F.col("id").cast("string"),
-                   F.lit(" key="), dup_key)
-    rows = with_attributes(lines)
-    return rows.select(guard(F.col("id"), dup, msg).alias("id"),
-                       *[C.slot_value(k).alias(out) for out, k in keys.items()])
+                   F.lit(" key="), repeated)
+    return with_attributes(lines).select(guard(F.col("id"), repeated.isNotNull(), msg).alias("id"),
+                                         *[C.attribute_value(k).alias(out) for out, k in keys.items()])
+
+
+def attribute_keys(lines: DataFrame) -> list[str]:
+    """All attribute names that occur, sorted: the columns of a table with one for each."""
+    names = lines.select(F.explode("attributes.name").alias("key")).distinct()
+    return sorted(r["key"] for r in names.collect())
 
 
 def attribute_key_inventory(lines: DataFrame) -> DataFrame:
-    """Per site and slot name: number of distinct lines naming it in a complete slot."""
-    names = F.array_distinct(F.filter(
-        F.array(*[F.when(C.slot_complete(n), F.col(f"attr_{n}_name"))
-                  for n in range(1, ATTRIBUTE_SLOTS + 1)]),
-        lambda v: v.isNotNull()))
-    per_line = lines.select("blog_id", "id", F.explode(names).alias("key"))
+    """Per site and attribute name: number of distinct lines that have it."""
+    per_line = lines.select("blog_id", "id", F.explode(F.array_distinct("attributes.name")).alias("key"))
     return per_line.groupBy("blog_id", "key").agg(F.count(F.lit(1)).alias("products"))

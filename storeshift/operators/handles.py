@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from storeshift.functions import catalog as C
 from storeshift.functions.text import slugify
 from storeshift.operators.checks import guard
-from storeshift.operators.ranking import catalog_buckets, catalog_order, number_within
+from storeshift.operators.ranking import catalog_order, number_within
+from storeshift.session import stage_table
 
 
 def add_slug(df: DataFrame, source: str = "name") -> DataFrame:
@@ -29,7 +30,7 @@ def number_duplicate_slugs(df: DataFrame, within: Sequence[str] = ()) -> DataFra
 
     ``within`` numbers separately per value of those columns (``["blog_id"]`` per site).
     """
-    ranked = number_within(df, [*within, "slug"], catalog_order(), catalog_buckets(),
+    ranked = number_within(df, [*within, "slug"], catalog_order(),
                            rank_col="_slug_rank", size_col="_slug_rows")
     handle = F.when(F.col("_slug_rows") > 1,
                     F.concat(F.col("slug"), F.col("_slug_rank").cast("string"))).otherwise(F.col("slug"))
@@ -39,15 +40,25 @@ def number_duplicate_slugs(df: DataFrame, within: Sequence[str] = ()) -> DataFra
 def keep_handles(rows: DataFrame, imported: DataFrame) -> DataFrame:
     """Add ``handle`` to rows with a slug: the one in ``imported`` (id, handle), if there is one.
 
-    A new product gets its slug if no other product has or wants it, else its id is appended.
+    A new product gets its slug if no other product has or wants it, else its id is appended,
+    again if need be, until no other product has or wants that either.
     """
-    found = rows.join(imported.withColumnRenamed("handle", "_kept"), "id", "left")
-    wanted = found.where(F.col("_kept").isNull()).groupBy("slug").agg(F.count(F.lit(1)).alias("_new"))
-    taken = imported.select(F.col("handle").alias("slug"), F.lit(True).alias("_taken")).distinct()
-    free = (F.col("_new") == 1) & F.col("_taken").isNull()
-    fresh = F.when(free, F.col("slug")).otherwise(F.concat_ws("-", "slug", "id"))
-    return found.join(wanted, "slug", "left").join(taken, "slug", "left").withColumn(
-        "handle", F.coalesce("_kept", fresh)).drop("_kept", "_new", "_taken")
+    imported = imported.select("id", F.col("handle").alias("_kept"))
+    found = rows.join(imported, "id", "left")
+    new = rows.select("id", "slug").join(imported, "id", "left_anti")
+    wanted = new.groupBy("slug").agg(F.count(F.lit(1)).alias("_new"))
+    taken = imported.select(F.col("_kept").alias("slug"), F.lit(True).alias("_taken")).distinct()
+    asked = new.join(wanted, "slug", "left").join(taken, "slug", "left")
+    free = F.coalesce((F.col("_new") == 1) & F.col("_taken").isNull(), F.lit(False))
+    fresh = stage_table(asked.select("id", free.alias("_free"), F.when(free, F.col("slug")).otherwise(
+        F.concat_ws("-", "slug", "id")).alias("_fresh")), "new-handles")
+    # Two appended ids never give one handle, so only other products' slugs and handles can be in the way.
+    held = imported.select(F.col("_kept").alias("_fresh")).unionByName(new.select(F.col("slug").alias("_fresh"))).distinct()
+    while not (clashing := fresh.where(~F.col("_free")).join(held, "_fresh", "left_semi")).isEmpty():
+        longer = clashing.select("id", F.concat_ws("-", "_fresh", "id").alias("_longer"))
+        fresh = stage_table(fresh.join(longer, "id", "left").select(
+            "id", "_free", F.coalesce("_longer", "_fresh").alias("_fresh")), "new-handles")
+    return found.join(fresh.drop("_free"), "id", "left").withColumn("handle", F.coalesce("_kept", "_fresh")).drop("_kept", "_fresh")
 
 
 def duplicate_slugs(df: DataFrame) -> DataFrame:
@@ -83,8 +94,15 @@ def attach_parent_handles(rows: DataFrame, within: Sequence[str] = ()) -> DataFr
     return keyed.join(parents, [*within, "parent_key"], "left")
 
 
-def product_rows(english: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """English lines the product import works on: those with a complete attribute slot,
-    with slug and handle."""
-    rows = english.where(C.has_complete_slot())
-    return number_duplicate_slugs(add_slug(rows), within)
+def line_handles(english: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``id, type, sku, slug, handle`` of the lines that the product import works on: those with attributes.
+
+    Needs ``id, type, sku, name, attributes``. Handles are numbered on these few columns alone.
+    """
+    rows = add_slug(english.where(C.has_attributes())).select(*within, "id", "type", "sku", "slug")
+    return number_duplicate_slugs(rows, within)
+
+
+def with_handles(lines: DataFrame, handles: DataFrame) -> DataFrame:
+    """Whole lines with what ``handles`` knows about each id; other lines are dropped."""
+    return lines.join(handles.drop(*[c for c in lines.columns if c != "id"]), "id")

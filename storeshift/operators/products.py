@@ -63,7 +63,7 @@ def option_name() -> Column:
 
 
 def option_value() -> Column:
-    return F.when(C.is_simple(), F.lit("Default Title")).otherwise(C.slot_value("packaging"))
+    return F.when(C.is_simple(), F.lit("Default Title")).otherwise(C.attribute_value("packaging"))
 
 
 def blank_for_variation(c: Column) -> Column:
@@ -94,7 +94,7 @@ def map_product_fields(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame
         blank_for_variation(F.col("name")).alias("Title"),
         F.col("sku").alias("Variant SKU"),
         blank_for_variation(F.col("description")).alias("Body (HTML)"),
-        blank_for_variation(C.slot_value("Manufacturer")).alias("Vendor"),
+        blank_for_variation(C.attribute_value("Manufacturer")).alias("Vendor"),
         blank_for_variation(import_tags()).alias("Tags"),
         published_flag().alias("Published"),
         option_name().alias("Option1 Name"),

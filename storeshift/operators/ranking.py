@@ -11,41 +11,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeshift.session import stage_table
+
 
 def catalog_order(type_col: str = "type", sku_col: str = "sku", id_col: str = "id") -> list[Column]:
     return [F.col(type_col).asc_nulls_last(), F.col(sku_col).asc_nulls_last(), F.col(id_col).asc()]
 
 
-def catalog_buckets(type_col: str = "type", sku_col: str = "sku", id_col: str = "id") -> list[Column]:
-    """Cuts a group into buckets that follow ``catalog_order``: type and first characters of
-    the SKU, and ranges of ids where there is no SKU."""
-    sku = F.col(sku_col)
-    return [F.col(type_col), F.substring(sku, 1, 12), F.when(sku.isNull(), F.floor(F.col(id_col) / (1 << 20)))]
+def order_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` with ``_bucket``: ranges of about equal size along the keys and the order within them.
+
+    Spark draws the ranges from a sample of the rows, so a group of any size is cut where its
+    rows lie. The table is written once, as another sample could give other ranges.
+    """
+    ranged = df.repartitionByRange(*[F.col(c) for c in keys], *order)
+    return stage_table(ranged.withColumn("_bucket", F.spark_partition_id()), "ranked-rows")
 
 
-def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buckets: Sequence[Column],
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in its group (and optionally the group size).
 
-    ``order`` must be total within a group. ``buckets`` split a group along that order,
-    so that a group held by a large share of all rows is numbered by many tasks: a row's
-    rank is the number of rows in the group's earlier buckets plus its position in its own.
+    ``order`` must be total within a group. A group held by a large share of all rows is
+    numbered by many tasks: a row's rank is the number of rows in the group's earlier buckets
+    plus its position in its own. Pass few columns and join the rest later: all rows are
+    written on the way.
     """
-    names = [f"_b{i}" for i in range(len(buckets))]
-    cut = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
-    sizes = cut.groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("_rows"))
+    cut = order_buckets(df, keys, order)
+    sizes = cut.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     group = Window.partitionBy(*keys)
-    earlier = group.orderBy(*[F.col(n).asc_nulls_last() for n in names]).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        *[F.col(c).alias(f"_k{i}") for i, c in enumerate([*keys, *names])],
+        *[F.col(c).alias(f"_k{i}") for i, c in enumerate([*keys, "_bucket"])],
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(group).alias("_total"))
+    # Only groups in several buckets or with several rows need a lookup; all others count 1 of 1.
+    offsets = offsets.where("_total > 1")
     same = F.lit(True)
-    for i, c in enumerate([*keys, *names]):
+    for i, c in enumerate([*keys, "_bucket"]):
         same = same & F.col(c).eqNullSafe(F.col(f"_k{i}"))
-    position = F.row_number().over(Window.partitionBy(*keys, *names).orderBy(*order))
-    numbered = cut.withColumn("_position", position).join(offsets, same)
-    return numbered.select(*df.columns, (F.col("_before") + F.col("_position")).cast("int").alias(rank_col),
-                           *([F.col("_total").alias(size_col)] if size_col else []))
+    position = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
+    numbered = cut.withColumn("_position", position).join(offsets, same, "left")
+    rank = F.coalesce(F.col("_before"), F.lit(0)) + F.col("_position")
+    return numbered.select(*df.columns, rank.cast("int").alias(rank_col),
+                           *([F.coalesce("_total", F.lit(1)).alias(size_col)] if size_col else []))
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,

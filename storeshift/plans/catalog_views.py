@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,28 @@ from storeshift.sources.tables import catalog_lines
 KNOWN_ATTRIBUTES = {"packaging": "packaging", "manufacturer": "Manufacturer", "color": "color"}
 
 
-def site_english_lines(spark: SparkSession, data_dir: str, blog_id: int) -> DataFrame:
+# What handles are derived from.
+HANDLE_COLUMNS = ["id", "type", "sku", "name", "attributes"]
+
+
+def site_english_lines(spark: SparkSession, data_dir: str, blog_id: int,
+                       columns: Sequence[str] | None = None) -> DataFrame:
     """English lines of one site, exact repeats once, cleaned as the import expects."""
-    return ops.english_rows(catalog_lines(spark, data_dir, blog_id=blog_id))
+    return ops.english_rows(catalog_lines(spark, data_dir, columns, blog_id=blog_id))
 
 
-def site_product_rows(spark: SparkSession, data_dir: str, blog_id: int) -> DataFrame:
-    """English lines with a complete attribute slot, with slug and numbered handle."""
-    return H.product_rows(site_english_lines(spark, data_dir, blog_id))
+def site_handles(spark: SparkSession, data_dir: str, blog_id: int) -> DataFrame:
+    """``id, type, sku, slug, handle`` of the English lines with attributes."""
+    return H.line_handles(site_english_lines(spark, data_dir, blog_id, HANDLE_COLUMNS))
 
 
 def site_rows_with_parents(spark: SparkSession, data_dir: str, blog_id: int) -> DataFrame:
-    return H.attach_parent_handles(site_product_rows(spark, data_dir, blog_id))
+    """Whole lines with their own handle and their parent's.
+
+    Handles are numbered and looked up on a few columns; texts join them once, by id.
+    """
+    handles = H.attach_parent_handles(site_handles(spark, data_dir, blog_id))
+    return H.with_handles(site_english_lines(spark, data_dir, blog_id), handles)
 
 
 def catalog_english_rows(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
@@ -58,24 +70,24 @@ def attribute_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_slugs(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Slug and numbered handle of each English product line of a site."""
-    return site_product_rows(spark, data_dir, blog_id).select("id", "slug", "handle")
+    return site_handles(spark, data_dir, blog_id).select("id", "slug", "handle")
 
 
 def duplicate_slug_report(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Lines whose slugs collide, ordered by name so a merchant can rename them."""
-    rows = H.add_slug(ops.with_attributes(site_english_lines(spark, data_dir, blog_id)))
+    rows = H.add_slug(ops.with_attributes(site_english_lines(spark, data_dir, blog_id, HANDLE_COLUMNS)))
     dups = H.duplicate_slugs(rows)
     return dups.select("id", "slug", "name").orderBy(F.col("name").asc(), F.col("id").asc())
 
 
 def parent_handles(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Handle of each English line's parent product, found through the SKU prefix."""
-    return site_rows_with_parents(spark, data_dir, blog_id).select("id", "parent_key", "parent_handle")
+    return H.attach_parent_handles(site_handles(spark, data_dir, blog_id)).select("id", "parent_key", "parent_handle")
 
 
 def handle_collisions(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Handles that two or more products (non-variations) would share after numbering."""
-    rows = site_product_rows(spark, data_dir, blog_id).where(~C.is_variation())
+    rows = site_handles(spark, data_dir, blog_id).where(~C.is_variation())
     grouped = rows.groupBy("handle").agg(F.count(F.lit(1)).alias("rows"),
                                          F.array_sort(F.collect_list("id")).alias("ids"))
     return grouped.where(F.col("rows") > 1)
@@ -90,6 +102,6 @@ def unique_handles_iterative(spark: SparkSession, data_dir: str, blog_id: int =
     every few rounds with a reliable checkpoint so the plan does not grow.
     """
     from storeshift.operators.iterative import renumber_until_unique
-    rows = site_product_rows(spark, data_dir, blog_id).where(~C.is_variation()) \
+    rows = site_handles(spark, data_dir, blog_id).where(~C.is_variation()) \
         .select("id", "type", "sku", "handle")
     return renumber_until_unique(rows, catalog_order())

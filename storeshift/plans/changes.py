@@ -14,15 +14,14 @@ from storeshift.operators import changes as CH
 from storeshift.operators import handles as H
 from storeshift.operators import products as P
 from storeshift.operators.ranking import top_k_per_group
-from storeshift.schemas import CATALOG_COLUMNS
+from storeshift.plans.catalog_views import HANDLE_COLUMNS
+from storeshift.schemas import CATALOG_COLUMNS, LINE_COLUMNS
+from storeshift.session import stage_table
 from storeshift.sources import csv_files, tables
 
 # Default previous-import time of the incremental product import.
 DEFAULT_SINCE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
-#: What handles are derived from.
-HANDLE_COLUMNS = ["id", "type", "sku", "name", *[c for c in CATALOG_COLUMNS if c.startswith("attr_")]]
-
 
 def catalog_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current catalog: per id, the newest line over the snapshot and the changes."""
@@ -31,7 +30,7 @@ def catalog_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_sync_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products new or changed since the snapshot, with the names of changed columns."""
-    snapshot = tables.catalog_lines(spark, data_dir)
+    snapshot = tables.catalog_lines(spark, data_dir, CATALOG_COLUMNS)
     current = tables.current_catalog(spark, data_dir)
     compared = [c for c in CATALOG_COLUMNS if c not in ("id", "exported_at")]
     s = snapshot.select("id", *[F.col(c).alias(f"_s_{c}") for c in compared],
@@ -100,7 +99,7 @@ def most_changed_products(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 
 def _handles(lines: DataFrame) -> DataFrame:
-    return H.product_rows(ops.english_rows(lines))
+    return H.line_handles(ops.english_rows(lines))
 
 
 def handle_changes_after_sync(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
@@ -116,8 +115,8 @@ def handle_changes_after_sync(spark: SparkSession, data_dir: str, blog_id: int =
 def product_import_after_sync(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """One site's product import rebuilt from the current catalog."""
     from storeshift.plans.products import read_template
-    current = tables.current_catalog(spark, data_dir, blog_id)
-    rows = H.attach_parent_handles(_handles(current))
+    handles = H.attach_parent_handles(_handles(tables.current_catalog(spark, data_dir, blog_id, HANDLE_COLUMNS)))
+    rows = H.with_handles(ops.english_rows(tables.current_catalog(spark, data_dir, blog_id, LINE_COLUMNS)), handles)
     return P.build_products(rows, read_template(spark, data_dir))
 
 
@@ -130,10 +129,11 @@ def product_import_incremental(spark: SparkSession, data_dir: str, blog_id: int
     whose parent or any variation has a change line newer than ``since`` are kept.
     """
     from storeshift.plans.products import read_template
-    current = tables.current_catalog(spark, data_dir, blog_id)
-    imported = _handles(tables.catalog_lines(spark, data_dir, blog_id=blog_id)).select("id", "handle")
-    slugs = H.add_slug(ops.english_rows(current).where(C.has_complete_slot()))
-    rows = H.attach_parent_handles(H.keep_handles(slugs, imported))
+    current = tables.current_catalog(spark, data_dir, blog_id, HANDLE_COLUMNS)
+    imported = _handles(tables.catalog_lines(spark, data_dir, HANDLE_COLUMNS, blog_id=blog_id)).select("id", "handle")
+    slugs = stage_table(H.add_slug(ops.with_attributes(ops.english_rows(current))).select("id", "type", "sku", "slug"), "slugs")
+    handles = H.attach_parent_handles(H.keep_handles(slugs, stage_table(imported, "imported-handles")))
+    rows = H.with_handles(ops.english_rows(tables.current_catalog(spark, data_dir, blog_id, LINE_COLUMNS)), handles)
     changed_ids = tables.read_table(spark, data_dir, "catalog_changes") \
         .where((F.col("blog_id") == F.lit(blog_id)) & (F.col("exported_at") > F.lit(since).cast("timestamp"))) \
         .select("id").distinct()

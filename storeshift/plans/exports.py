@@ -18,7 +18,7 @@ from storeshift.operators import handles as H
 from storeshift.operators import products as P
 from storeshift.plans import customers as CP
 from storeshift.plans import translations as TP
-from storeshift.plans.catalog_views import site_rows_with_parents
+from storeshift.plans.catalog_views import HANDLE_COLUMNS, site_rows_with_parents
 from storeshift.plans.products import read_template
 from storeshift.schemas import CUSTOMER_FIELDS
 from storeshift.session import scratch_dir
@@ -37,8 +37,9 @@ def _epoch(epoch: int | None) -> int:
 def all_site_products(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """Product import rows of every site, handles numbered per site (with ``blog_id``)."""
     within = ["blog_id"]
-    english = ops.english_rows(tables.catalog_lines(spark, data_dir))
-    rows = H.attach_parent_handles(H.product_rows(english, within), within)
+    narrow = ops.english_rows(tables.catalog_lines(spark, data_dir, ["blog_id", *HANDLE_COLUMNS]))
+    handles = H.attach_parent_handles(H.line_handles(narrow, within), within)
+    rows = H.with_handles(ops.english_rows(tables.catalog_lines(spark, data_dir)), handles)
     folded = P.fold_products(rows, within)
     if ordered:
         folded = P.order_products(folded, within)

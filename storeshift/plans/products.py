@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storeshift.functions import catalog as C
 from storeshift.functions.text import strip_ws
 from storeshift.operators import products as P
-from storeshift.operators.ranking import catalog_buckets, number_within
+from storeshift.operators.ranking import number_within
 from storeshift.plans.catalog_views import site_english_lines, site_rows_with_parents
 from storeshift.plans.reports import category_nodes
 from storeshift.schemas import PRODUCT_COLUMNS
@@ -31,7 +31,7 @@ def product_field_mapping(spark: SparkSession, data_dir: str, blog_id: int = 1)
         P.blank_for_variation(F.col("name")).alias("title"),
         F.col("sku").alias("variant_sku"),
         P.blank_for_variation(F.col("description")).alias("body_html"),
-        P.blank_for_variation(C.slot_value("Manufacturer")).alias("vendor"),
+        P.blank_for_variation(C.attribute_value("Manufacturer")).alias("vendor"),
         F.col("regular_price").alias("variant_price"),
         F.col("sale_price").alias("variant_compare_at_price"),
     )
@@ -79,7 +79,7 @@ def product_dropped_rows(spark: SparkSession, data_dir: str, blog_id: int = 1) -
     named = lines.withColumn("_name", C.filled_name())
     french = C.is_localized()
     ref = C.has_ref_error(F.col("_name"))
-    no_attr = ~C.has_complete_slot()
+    no_attr = ~C.has_attributes()
     candidates = named.where(~french & ~ref & ~no_attr)
     parents = (candidates.where(~C.is_variation() & F.col("sku").isNotNull())
                .select(F.col("sku").alias("_psku")).distinct())
@@ -94,7 +94,7 @@ def merge_key_groups(spark: SparkSession, data_dir: str, blog_id: int = 1) -> Da
     """Merge keys held by two or more import rows, with the ids the fold combines."""
     rows = site_rows_with_parents(spark, data_dir, blog_id).where(F.col("parent_handle").isNotNull())
     option = F.when(C.is_simple(), F.lit("Default Title")) \
-              .otherwise(F.coalesce(C.slot_value("packaging"), F.lit("")))
+              .otherwise(F.coalesce(C.attribute_value("packaging"), F.lit("")))
     keyed = rows.select("id", F.concat(F.col("parent_handle"), F.lit("-"),
                                        F.substring_index(option, ",", 1)).alias("merge_key"))
     grouped = keyed.groupBy("merge_key").agg(F.count(F.lit(1)).alias("rows"),
@@ -112,7 +112,7 @@ def variations_per_parent(spark: SparkSession, data_dir: str, blog_id: int = 1)
         .where(F.col("sku").isNotNull() & ~C.is_localized())
     parents = lines.where(~C.is_variation()).select("id", "sku")
     variations = lines.where(C.is_variation()).select(
-        C.parent_key().alias("_pkey"), F.explode_outer(C.slot_values("packaging")).alias("_opt"), "id")
+        C.parent_key().alias("_pkey"), F.explode_outer(C.attribute_values("packaging")).alias("_opt"), "id")
     counts = variations.groupBy("_pkey").agg(F.countDistinct("id").alias("variations"),
                                              F.countDistinct("_opt").alias("distinct_options"))
     joined = parents.join(counts, parents["sku"] == counts["_pkey"], "left")
@@ -158,7 +158,7 @@ def product_gallery_import(spark: SparkSession, data_dir: str, blog_id: int = 1)
         "variation", F.col("sku").isNull().alias("no_sku"), "sku", "id", "place")).alias("first"))
     flat = first.select("product_id", "handle", "image_src", "first.*")
     order = [F.col(c).asc() for c in ("variation", "no_sku", "sku", "id", "place")]
-    return number_within(flat, ["product_id"], order, catalog_buckets("variation"), "image_position").select(
+    return number_within(flat, ["product_id"], order, "image_position").select(
         "product_id", "handle", "image_src", "image_position")
 
 

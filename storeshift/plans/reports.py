@@ -23,8 +23,8 @@ def _product_lines(lines: DataFrame) -> DataFrame:
 
 def flag_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct catalog line with the array of its problems (possibly empty)."""
-    raw = tables.read_table(spark, data_dir, "catalog_rows").select(*CATALOG_COLUMNS)
-    others = [c for c in CATALOG_COLUMNS if c != "id"]
+    raw = tables.select_lines(tables.read_table(spark, data_dir, "catalog_rows"), [*CATALOG_COLUMNS, "attributes"])
+    others = [c for c in raw.columns if c != "id"]
     lines = raw.groupBy("id").agg(F.count(F.lit(1)).alias("_copies"),
                                   *[F.first(c).alias(c) for c in others])
     parents = (lines.where(~C.is_variation() & ~C.is_localized() & F.col("sku").isNotNull())
@@ -40,7 +40,7 @@ def flag_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         ("sku_without_colon", sku.isNotNull() & ~sku.contains(":")),
         ("ref_name", C.has_ref_error(name)),
         ("null_name", name.isNull()),
-        ("no_attributes", ~C.has_complete_slot()),
+        ("no_attributes", ~C.has_attributes()),
         ("unknown_type", typ.isNull() | ~typ.isin(*C.KNOWN_TYPES)),
         ("orphan_variation", C.is_variation() & F.col("_has_parent").isNull()),
         ("missing_price", typ.isin("variation", "simple") & F.col("regular_price").isNull()),
@@ -114,9 +114,9 @@ def top_repeated_names(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 def vendor_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors (Manufacturer attribute) each site would bring, with product counts."""
-    lines = tables.catalog_lines(spark, data_dir)
+    lines = tables.catalog_lines(spark, data_dir, ["id", "blog_id", "type", "sku", "name", "attributes"])
     kept = _product_lines(lines).where(~C.has_ref_error(F.col("name")))
-    vendors = kept.select("blog_id", "id", F.explode(F.array_distinct(C.slot_values("Manufacturer")))
+    vendors = kept.select("blog_id", "id", F.explode(F.array_distinct(C.attribute_values("Manufacturer")))
                           .alias("vendor"))
     return vendors.groupBy("blog_id", "vendor").agg(F.count(F.lit(1)).alias("products"))
 

@@ -30,9 +30,12 @@ CATALOG_SCHEMA = T.StructType([
 ])
 CATALOG_COLUMNS = [f.name for f in CATALOG_SCHEMA.fields]
 
-# Number of attribute name/value slot pairs in a catalog line.
+# Number of attribute name/value slot pairs in a snapshot line. Other exports may have more.
 ATTRIBUTE_SLOTS = 3
 
+# Columns of a line as the import reads it: all attribute slots, however many, in one column.
+LINE_COLUMNS = [*[c for c in CATALOG_COLUMNS if not c.startswith("attr_")], "attributes"]
+
 # Catalog export CSV header -> catalog column. Attribute headers are generated from
 # the slot count; ``sources.csv_files`` pairs them up and checks they match.
 CATALOG_CSV_HEADERS = {

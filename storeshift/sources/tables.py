@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeshift.schemas import CATALOG_COLUMNS, PROFILE_COLUMNS
+from storeshift.functions.catalog import packed_attributes
+from storeshift.schemas import CATALOG_COLUMNS, LINE_COLUMNS, PROFILE_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def select_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Columns of catalog lines, where ``attributes`` packs all attribute slots that the table has."""
+    return df.select(*[packed_attributes(df.columns).alias(c) if c == "attributes" and c not in df.columns else c
+                       for c in columns])
+
+
 def catalog_lines(spark: SparkSession, data_dir: str,
                   columns: Sequence[str] | None = None,
                   blog_id: int | None = None) -> DataFrame:
@@ -41,10 +48,10 @@ def catalog_lines(spark: SparkSession, data_dir: str,
     df = read_table(spark, data_dir, "catalog_rows")
     if blog_id is not None:
         df = df.where(F.col("blog_id") == F.lit(blog_id))
-    cols = list(columns) if columns else list(CATALOG_COLUMNS)
+    cols = list(columns) if columns else list(LINE_COLUMNS)
     if "id" not in cols:
         cols = ["id"] + cols
-    return df.select(*cols).dropDuplicates(["id"])
+    return select_lines(df, cols).dropDuplicates(["id"])
 
 
 def change_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +89,8 @@ def current_catalog(spark: SparkSession, data_dir: str, blog_id: int | None = No
     the site are merged. ``columns`` names all columns that are read.
     """
     read = list(dict.fromkeys(["id", "blog_id", "exported_at", *columns]))
-    lines = read_table(spark, data_dir, "catalog_rows").select(*read).unionByName(
-        read_table(spark, data_dir, "catalog_changes").select(*read))
+    lines = select_lines(read_table(spark, data_dir, "catalog_rows"), read).unionByName(
+        select_lines(read_table(spark, data_dir, "catalog_changes"), read))
     if blog_id is not None:
         in_site = F.col("blog_id") == F.lit(blog_id)
         lines = lines.join(lines.where(in_site).select("id").distinct(), "id", "left_semi")
@@ -104,10 +111,19 @@ def site_members(spark: SparkSession, data_dir: str, blog_id: int | None = None,
     return df.select(*cols).dropDuplicates(["blog_id", "user_id"])
 
 
-def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's customer profile with the greatest ``updated_at``."""
-    profiles = read_table(spark, data_dir, "customer_profiles").select(*PROFILE_COLUMNS)
-    return newest_per_key(profiles, ["user_id"], "updated_at")
+def current_profiles(spark: SparkSession, data_dir: str, users: DataFrame | None = None,
+                     columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
+    """Each user's customer profile with the greatest ``updated_at``.
+
+    With ``users``, only profiles of these users (column ``user_id``) are merged.
+    ``columns`` names all columns that are wanted; others aren't read, but for those that
+    decide between profiles.
+    """
+    profiles = read_table(spark, data_dir, "customer_profiles").select(
+        *dict.fromkeys(["user_id", "updated_at", *columns]))
+    if users is not None:
+        profiles = profiles.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return newest_per_key(profiles, ["user_id"], "updated_at").select(*columns)
 
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
