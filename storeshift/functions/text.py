@@ -67,9 +67,9 @@ def transliterate(c: ColumnOrName) -> Column:
     """
     src, dst, deleted, multi = transliteration()
     col = F.translate(_col(c), src + deleted, dst)
-    multi_class = regex_class("".join(ch for ch, _ in multi))
     expanded = reduce(lambda acc, kv: F.replace(acc, F.lit(kv[0]), F.lit(kv[1])), multi, col)
-    return F.when(col.rlike(multi_class), expanded).otherwise(col)
+    # Few texts have a character left that one ASCII character doesn't spell.
+    return F.when(F.octet_length(col) == F.length(col), col).otherwise(expanded)
 
 
 #: Digits of character code in a slug; a longer code is cut here and followed by a hash of all of it.
@@ -93,7 +93,8 @@ def slugify(c: ColumnOrName) -> Column:
     code = F.lower(F.hex(F.encode(strip_ws(text), "UTF-8")))
     short = F.when(F.length(code) <= CODE_SLUG_CHARS, code).otherwise(
         F.concat(F.substring(code, 1, CODE_SLUG_CHARS), F.lit("-"), F.md5(code.cast("binary"))))
-    return F.when(s == "", short).otherwise(s)
+    # nullif computes the slug once; a condition on it would compute it again.
+    return F.coalesce(F.nullif(s, F.lit("")), short)
 
 
 @lru_cache(maxsize=1)
