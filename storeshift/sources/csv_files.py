@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,18 +129,20 @@ def write_single_csv(df: DataFrame, path: str) -> str:
 
 
 def write_csv_per_key(df: DataFrame, key: str, folder: str, file_name: str,
-                      keys: Iterable | None = None) -> dict:
+                      keys: Iterable | None = None, order: Sequence[Column] = (), columns: Sequence[str] | None = None) -> dict:
     """Write one CSV file per value of ``key`` into ``folder``; returns {value: path}.
 
     ``file_name`` is a format string with ``{key}``. Rows of one value go to one task
     (one file per value, without the key column); values listed in ``keys`` that have
-    no rows get a header-only file.
+    no rows get a header-only file. Rows of a file stand in the given order, which may use
+    columns that aren't among the written ``columns``.
     """
     spark = df.sparkSession
+    dealt = df.repartition(F.col(key)).sortWithinPartitions(key, *order).select(
+        key, *[F.col(f"`{c}`") for c in columns or df.columns if c != key])
     staging = f"{folder.rstrip('/')}/.staging-{uuid.uuid4().hex}"
-    (df.repartition(F.col(key)).write.mode("overwrite").partitionBy(key)
-       .options(**CSV_WRITE_OPTIONS).csv(staging))
-    columns = [c for c in df.columns if c != key]
+    dealt.write.mode("overwrite").partitionBy(key).options(**CSV_WRITE_OPTIONS).csv(staging)
+    columns = [c for c in dealt.columns if c != key]
     written = {}
     for sub in list_files(spark, staging):
         leaf = sub.rstrip("/").rsplit("/", 1)[-1]
@@ -220,16 +222,43 @@ def read_catalog_csv(spark: SparkSession, paths: str | Sequence[str],
     return raw.select(*cols)
 
 
+DELIVERED_FIELDS = [f for f in CATALOG_SCHEMA.fields
+                    if f.name in CATALOG_CSV_HEADERS.values() and f.name not in ("blog_id", "exported_at")]
+
+
 def parse_catalog_files(files: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
-    """Catalog records of whole CSV files held in rows (``file_name, blog_id, delivered_at, content``).
+    """Typed catalog records of delivered CSV files (see ``catalog_file_records``).
+
+    A number that can't be read fails the job; ``readable_records`` sets such records aside.
+    """
+    return _typed(catalog_file_records(files, tokens), {f.name: F.col(f.name).cast(f.dataType) for f in DELIVERED_FIELDS})
+
+
+def _typed(records: DataFrame, values: dict[str, Column]) -> DataFrame:
+    rest = [c.alias(name) for name, c in values.items() if name != "id"]
+    return records.select(values["id"].alias("id"), "blog_id", *rest, "attributes", "delivered_at")
+
+
+def readable_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records, and those set aside for a number that can't be read or a missing ID.
+
+    The latter keep all fields as text, with the ``reason``.
+    """
+    values = {f.name: F.col(f.name).try_cast(f.dataType) for f in DELIVERED_FIELDS}
+    bad = [F.when(F.col(name).isNotNull() & value.isNull(), F.lit(f"unreadable number: {name}")) for name, value in values.items()]
+    reason = F.coalesce(*bad, F.when(F.col("id").isNull(), F.lit("no ID")))
+    return _typed(records.where(reason.isNull()), values), records.withColumn("reason", reason).where("reason is not null")
+
+
+def catalog_file_records(files: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
+    """Catalog records, as text, of whole CSV files held in rows (``file_name, blog_id, delivered_at, content``).
 
     Fields are found by header, so files may differ in column order and number of attribute
     slots. ``attributes`` lists a record's complete slots by name, then value. Empty fields
     and missing-value tokens become null; a byte order mark is no text. A file whose
     attribute headers don't pair up fails the job, naming the file.
     """
-    fields = [f for f in CATALOG_SCHEMA.fields
-              if f.name in CATALOG_CSV_HEADERS.values() and f.name not in ("blog_id", "exported_at")]
+    fields = DELIVERED_FIELDS
     header_of = {column: header for header, column in CATALOG_CSV_HEADERS.items()}
     missing = {"", *tokens}
 
@@ -261,10 +290,7 @@ def parse_catalog_files(files: DataFrame, tokens: Sequence[str] = MISSING_VALUE_
                 found = [record | origin for record in records(row["file_name"], row["content"] or "")]
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    parsed = files.select("file_name", "blog_id", "delivered_at", "content").mapInArrow(parse, types)
-    typed = {f.name: F.col(f.name).cast(f.dataType) for f in fields}
-    return parsed.select(typed.pop("id").alias("id"), "blog_id", *[c.alias(name) for name, c in typed.items()],
-                         "attributes", "delivered_at")
+    return files.select("file_name", "blog_id", "delivered_at", "content").mapInArrow(parse, types)
 
 
 def write_catalog_csv(df: DataFrame, folder: str) -> None:
