@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,18 +59,19 @@ def write_products_by_handle(folded: DataFrame, folder: str, template: list[str]
     """Write part files in which every handle's rows sit together, in import order.
 
     Range partitioning on (site, handle) sends all rows of a handle to one partition;
-    sorting within partitions gives each file the import order.
+    sorting within partitions gives each file the import order. An earlier import in ``folder``
+    is in use until the new one is complete; then it is kept beside the folder.
     """
     n = files or folded.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parted = folded.repartitionByRange(int(n), *[F.col(c) for c in within], F.col("Handle"))
     ordered = parted.sortWithinPartitions(*P.product_order(within))
     out = ordered.select(*within, *[F.col(f"`{c}`") for c in template])
-    # Static: a rerun also removes the folders of sites that have no products any more.
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").options(
-        **csv_files.CSV_WRITE_OPTIONS)
+    staged = f"{folder.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    writer = out.write.options(**csv_files.CSV_WRITE_OPTIONS)
     if within:
         writer = writer.partitionBy(*within)
-    writer.csv(folder)
+    writer.csv(staged)
+    csv_files.replace_folder(folded.sparkSession, staged, folder)
 
 
 def product_export_files(spark: SparkSession, data_dir: str, folder: str, blog_id: int = 1,

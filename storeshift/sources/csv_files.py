@@ -69,13 +69,25 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file in one step: readers of ``dst`` see the earlier file or the new one."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     fs.mkdirs(d.getParent())
-    if fs.exists(d):
-        fs.delete(d, False)
+    hadoop, gateway = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    options = gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(fs.makeQualified(s), fs.makeQualified(d), options)
+
+
+def replace_folder(spark: SparkSession, staged: str, folder: str) -> None:
+    """Put a complete folder in the place of ``folder``; what was there stays beside it as ``<folder>.before-<id>``."""
+    fs, s = _fs(spark, staged)
+    _, d = _fs(spark, folder.rstrip("/"))
+    fs.mkdirs(d.getParent())
+    if fs.exists(d) and not fs.rename(d, _fs(spark, f"{folder.rstrip('/')}.before-{uuid.uuid4().hex}")[1]):
+        raise OSError(f"could not move the earlier {folder}")
     if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
+        raise OSError(f"could not move {staged} to {folder}")
 
 
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
