@@ -38,6 +38,9 @@ SEEN = 5
 #: Classes by the last two bytes, for words that are seen less often.
 ENDINGS = 32
 
+#: Places in the map of words outside the dictionary that are seen often enough.
+MAP_SIZE = 1 << 24
+
 #: Texts that are counted at once, and words that a task counts before it passes them on.
 TEXTS = 500
 COUNTED = 1_000_000
@@ -227,11 +230,20 @@ def log_transitions(pairs: np.ndarray) -> np.ndarray:
     return np.log10((pairs + TRANSITION_PRIOR) / (pairs.sum(axis=1, keepdims=True) + TRANSITION_PRIOR * len(pairs)))
 
 
+def seen_map(rare: DataFrame, seen: int) -> np.ndarray:
+    """Whether a word (``word, n``) with the hash of each place is seen often enough."""
+    places = rare.where(F.col("n") >= seen).select(F.pmod("word", F.lit(MAP_SIZE)).cast("int").alias("place")).distinct()
+    held = np.zeros(MAP_SIZE, bool)
+    held[places.toArrow()["place"].to_numpy()] = True
+    return held
+
+
 def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixed: int, size: int, classes: int,
-                 seen: int = SEEN) -> DataFrame:
+                 often: np.ndarray, seen: int = SEEN) -> DataFrame:
     """``word, n, class``: the class that fits best for each training word but the first ``fixed``.
 
-    A word seen less than ``seen`` times keeps the class of its ending.
+    A word seen less than ``seen`` times keeps the class of its ending; outside the dictionary, it
+    is left out unless it shares its place in the map ``often`` with another word.
     ``word`` is the code of a word in the dictionary of ``size`` words, and the hash of any other.
     """
     total, logs = len(pairs), log_transitions(pairs)
@@ -245,7 +257,9 @@ def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixe
             for codes, rare in _slices(batch):
                 cls, word = class_of[codes], codes.astype(np.int64)
                 word[codes >= size] = rare
-                at = np.flatnonzero(codes >= fixed)
+                moves = codes >= fixed
+                moves[codes >= size] = often[rare % MAP_SIZE]
+                at = np.flatnonzero(moves)
                 # A text ends with an end mark, which never moves: each moving word has a neighbour on both sides.
                 cells = np.concatenate([np.where(at > 0, cls[at - 1], 0), total + cls[at + 1]])
                 found = pa.table({"word": np.tile(word[at], 2), "cell": cells.astype(np.int32)}).group_by(
@@ -320,11 +334,16 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                                else np.zeros(0, np.int64), cls[fixed:]])
     coded = code_texts(rows, words)
     train = coded.where("not held_out")
+    # Words that are seen too rarely to move are counted once and stay out of the sweeps.
+    counted = stage_table(train.select(F.explode("rare").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "rare-words")
+    often = seen_map(counted, seen)
     for _ in range(SWEEPS):
-        placed = best_classes(train, class_of, class_pairs(train, class_of, "codes"), fixed, size, classes, seen)
+        placed = best_classes(train, class_of, class_pairs(train, class_of, "codes"), fixed, size, classes, often, seen)
         moved = placed.where(F.col("word").between(0, size - 1)).toArrow()
         class_of[moved["word"].to_numpy()] = moved["class"].to_numpy()
-    rare = placed.where(~F.col("word").between(0, size - 1))
+    endings = F.array(*[F.lit(int(c)) for c in class_of[size:]])
+    rare = stage_table(counted.join(placed.select("word", "class"), "word", "left").select(
+        "word", "n", F.coalesce("class", F.get(endings, F.pmod("word", F.lit(ENDINGS)).cast("int"))).alias("class")), "rare-classes")
 
     # Distinct training words in each class; a class also keeps a share for one unseen word.
     kinds = np.bincount(class_of[:size][counts > 0], minlength=class_of.max() + 1)

@@ -87,23 +87,25 @@ def shingle_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
     size = 1 << PART_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+        # A text counts once for a counter, and a task up to 65,535 times: enough to tell rare from frequent.
+        counts = np.zeros(1 << COUNTER_BITS, np.uint16)
         for batch in batches:
             for value in batch.column(0):
-                np.add.at(counts, _counter(shingles(value.as_py(), shingle_words)), 1)
+                own = _counter(shingles(value.as_py(), shingle_words))
+                counts[own] += counts[own] < 65_535
         # Most counts are small: with their high bytes together, they compress to a few bits each.
-        planes = counts.view(np.uint8).reshape(-1, size, 4).transpose(0, 2, 1)
+        planes = counts.view(np.uint8).reshape(-1, size, 2)
         parts = np.flatnonzero(counts.reshape(-1, size).any(axis=1))
-        packed = [pa.compress(planes[part].tobytes(), "zstd", asbytes=True) for part in parts]
+        packed = [pa.compress(planes[part].T.tobytes(), "zstd", asbytes=True) for part in parts]
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, packed in zip(*(column.to_pylist() for column in batch.columns)):
-                planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, size)
+                planes = np.frombuffer(pa.decompress(packed, 2 * size, "zstd", asbytes=True), np.uint8).reshape(2, size)
                 own = sums.setdefault(part, np.zeros(size, np.int64))
-                own += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+                own += np.ascontiguousarray(planes.T).view(np.uint16).ravel()
         levels = [np.minimum(np.log2(x + 1) * 4, 255).astype(np.uint8).tobytes() for x in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
