@@ -239,11 +239,11 @@ def seen_map(rare: DataFrame, seen: int) -> np.ndarray:
 
 
 def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixed: int, size: int, classes: int,
-                 often: np.ndarray, seen: int = SEEN) -> DataFrame:
+                 seen: int = SEEN, often: np.ndarray | None = None) -> DataFrame:
     """``word, n, class``: the class that fits best for each training word but the first ``fixed``.
 
-    A word seen less than ``seen`` times keeps the class of its ending; outside the dictionary, it
-    is left out unless it shares its place in the map ``often`` with another word.
+    A word seen less than ``seen`` times keeps the class of its ending. With the map ``often``,
+    words outside the dictionary are left out if their place in it isn't marked.
     ``word`` is the code of a word in the dictionary of ``size`` words, and the hash of any other.
     """
     total, logs = len(pairs), log_transitions(pairs)
@@ -258,7 +258,8 @@ def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixe
                 cls, word = class_of[codes], codes.astype(np.int64)
                 word[codes >= size] = rare
                 moves = codes >= fixed
-                moves[codes >= size] = often[rare % MAP_SIZE]
+                if often is not None:
+                    moves[codes >= size] = often[rare % MAP_SIZE]
                 at = np.flatnonzero(moves)
                 # A text ends with an end mark, which never moves: each moving word has a neighbour on both sides.
                 cells = np.concatenate([np.where(at > 0, cls[at - 1], 0), total + cls[at + 1]])
@@ -338,7 +339,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counted = stage_table(train.select(F.explode("rare").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "rare-words")
     often = seen_map(counted, seen)
     for _ in range(SWEEPS):
-        placed = best_classes(train, class_of, class_pairs(train, class_of, "codes"), fixed, size, classes, often, seen)
+        placed = best_classes(train, class_of, class_pairs(train, class_of, "codes"), fixed, size, classes, seen, often)
         moved = placed.where(F.col("word").between(0, size - 1)).toArrow()
         class_of[moved["word"].to_numpy()] = moved["class"].to_numpy()
     endings = F.array(*[F.lit(int(c)) for c in class_of[size:]])
