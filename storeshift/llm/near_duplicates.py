@@ -1,16 +1,16 @@
 """Near duplicates by word shingles: an exact Jaccard join over grouped prefixes.
 
 Two texts link when their sets of word shingles have at least a given Jaccard similarity;
-by default, shingles have 4 words and the similarity is 85 percent. Shingles are ordered from rare to frequent. Texts that link must then share a
-shingle among the first ones of both, their prefixes. Three collapses keep copies from
-multiplying:
+by default, shingles have 4 words and the similarity is 85 percent. Shingles are ordered from
+rare to frequent. Texts that link must then share a shingle among the first ones of both, their
+prefixes. Three collapses keep copies from multiplying:
 
 - texts with equal sets become one *class*;
-- classes with equal prefix and size become one *group*, and only groups are joined;
-- pairs inside one connected component need no comparison. So each class is first
+- classes with equal prefix and size become one *group*. Groups are joined and filtered by what
+  their prefixes share; only pairs of groups that pass are expanded to their classes;
+- pairs inside one connected component need no comparison. So each group is first
   compared with one leader that it shares much of its prefix with. What remains are pairs
-  across components: all of those are expanded from their groups, and compared in full if
-  they share enough of their prefixes.
+  across components: all of those are compared in full if they share enough of their prefixes.
 
 The last step leaves no pair out that could link two components, so the components are exact.
 
@@ -182,9 +182,12 @@ def _may_link(n1: str, at1: str, n2: str, at2: str, similarity: int) -> str:
 
 
 def _sketches_may_link(n1: str, sketch1: str, n2: str, sketch2: str, similarity: int) -> str:
-    """Whether two sets can link though they differ in as many shingles as their sketches differ in bits."""
+    """Whether two sets can link though they differ in as many shingles as their sketches differ in bits.
+
+    Without a sketch, they can.
+    """
     bits = " + ".join(f"bit_count({sketch1}[{i}] ^ {sketch2}[{i}])" for i in range(SKETCH_LONGS))
-    return f"{100 + similarity} * ({bits}) <= {100 - similarity} * ({n1} + {n2})"
+    return f"coalesce({100 + similarity} * ({bits}) <= {100 - similarity} * ({n1} + {n2}), true)"
 
 
 def _share_enough(shared: str, n1: str, n2: str, similarity: int) -> str:
@@ -274,11 +277,13 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_w
 
     links = None
     for turn in range(LEADER_ROUNDS + 1):
-        rows, count, pairs = _open_rows(tokens, active, similarity)
+        units = _units(active, similarity)
+        rows, count, pairs = _open_rows(tokens, units)
         if not count:
             break
         last = turn == LEADER_ROUNDS or (turn > 0 and pairs <= PAIRS_PER_ROW * count)
-        met = _cross_pairs(rows, similarity) if last else _leader_pairs(rows, active, turn, similarity)
+        met = _cross_pairs(rows, similarity) if last else _leader_pairs(rows, units, turn, similarity)
+        met = _expanded(met, active, similarity, heads_only=not last)
         new = _linked(docs, stage_table(met, "pairs"), active, shingle_words, similarity)
         links = new if links is None else links.unionByName(new)
         active = _components(links, active)
@@ -287,18 +292,33 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_w
     return classes.join(active.select("c", "comp"), "c", "left").withColumn("comp", F.coalesce("comp", "c"))
 
 
-def _open_rows(tokens: DataFrame, classes: DataFrame, similarity: int) -> tuple[DataFrame, int, int]:
-    """Prefix rows of the classes under shingles that several components share.
+def _units(classes: DataFrame, similarity: int) -> DataFrame:
+    """What is joined: ``unit, g, n, shared, comp, sketch``.
+
+    A unit is a group (``unit`` = ``g``) or, to compare the classes of one group with each other,
+    a class of a group that holds several (``unit`` below 0). The classes of one group have
+    ``shared`` shingles of their prefixes in common. A group whose classes are in several
+    components counts as a component of its own, below 0, and has no sketch.
+    """
+    one, several = classes.where("classes = 1"), classes.where("classes > 1")
+    plain = F.lit(1).cast("long").alias("shared")
+    mixed = several.groupBy("g", "n").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).select(
+        F.col("g").alias("unit"), "g", "n", plain, F.expr("if(low = high, low, -1 - g)").alias("comp"),
+        F.lit(None).cast("array<long>").alias("sketch"))
+    inner = several.select((-1 - F.col("c")).alias("unit"), "g", "n",
+                           F.expr(f"n - ceil({similarity} * n / 100) + 1").alias("shared"), "comp", "sketch")
+    return one.select(F.col("g").alias("unit"), "g", "n", plain, "comp", "sketch").unionByName(mixed).unionByName(inner)
+
+
+def _open_rows(tokens: DataFrame, units: DataFrame) -> tuple[DataFrame, int, int]:
+    """Prefix rows of the units under shingles that several components share.
 
     A row is ``outside`` if its component isn't the shingle's largest. Also returns the
     number of rows, and of pairs with a row outside.
     """
-    # Members of a group share its whole prefix; one row stands for it.
-    whole = classes.where("classes > 1").select(
-        "g", "n", F.lit(0).alias("at"), F.xxhash64("g", F.lit("group")).alias("token"),
-        F.expr(f"n - ceil({similarity} * n / 100) + 1").alias("shared")).distinct()
-    rows = tokens.select("g", "n", "at", "token", F.lit(1).cast("long").alias("shared")).unionByName(whole).join(
-        classes.select("c", "g", "comp", "sketch"), "g")
+    # The classes of a group share its whole prefix; one row stands for it.
+    inner = units.where("unit < 0").withColumn("at", F.lit(0)).withColumn("token", F.xxhash64("g", F.lit("group")))
+    rows = tokens.select("g", "at", "token").join(units.where("unit >= 0"), "g").unionByName(inner).drop("g")
     sizes = rows.groupBy("token", "comp").agg(F.count("*").alias("k"))
     open_tokens = stage_table(sizes.groupBy("token").agg(
         F.max(F.struct("k", "comp")).alias("main"), F.sum("k").alias("all"), F.count("*").alias("comps"))
@@ -309,27 +329,40 @@ def _open_rows(tokens: DataFrame, classes: DataFrame, similarity: int) -> tuple[
     return rows, count[0] or 0, count[1] or 0
 
 
-def _leader_pairs(rows: DataFrame, classes: DataFrame, turn: int, similarity: int) -> DataFrame:
-    """Each class with one class of another component: the leader that it shares most shingles with."""
+def _leader_pairs(rows: DataFrame, units: DataFrame, turn: int, similarity: int) -> DataFrame:
+    """Each unit ``a`` with one unit ``b`` of another component: the leader that it shares most shingles with."""
     lead = rows.groupBy("token").agg(F.min(F.struct(
-        F.xxhash64("c", F.lit(turn)).alias("h"), "c", "comp", "n", "at")).alias("lead")).select(
-        "token", *[F.col(f"lead.{x}").alias(f"l_{x}") for x in ("c", "comp", "n", "at")])
+        F.xxhash64("unit", F.lit(turn)).alias("h"), "unit", "comp", "n", "at")).alias("lead")).select(
+        "token", *[F.col(f"lead.{x}").alias(f"l_{x}") for x in ("unit", "comp", "n", "at")])
     met = rows.join(lead, "token").where("comp <> l_comp").where(_may_link("n", "at", "l_n", "l_at", similarity))
-    shared = met.groupBy("c", "l_c", "n", "l_n").agg(F.sum("shared").alias("k")).where(_share_enough("k", "n", "l_n", similarity))
+    shared = met.groupBy("unit", "l_unit", "n", "l_n").agg(F.sum("shared").alias("k")).where(
+        _share_enough("k", "n", "l_n", similarity))
     # At most one pair per prefix row is left here, so sketches join the pairs instead of travelling with every row.
-    shared = shared.join(classes.select("c", "sketch"), "c").join(
-        classes.select(F.col("c").alias("l_c"), F.col("sketch").alias("l_sketch")), "l_c").where(
+    shared = shared.join(units.select("unit", "sketch"), "unit").join(
+        units.select(F.col("unit").alias("l_unit"), F.col("sketch").alias("l_sketch")), "l_unit").where(
         _sketches_may_link("n", "sketch", "l_n", "l_sketch", similarity))
-    return shared.groupBy("c").agg(F.max(F.struct("k", "l_c")).alias("best")).select(
-        F.least("c", "best.l_c").alias("a"), F.greatest("c", "best.l_c").alias("b")).distinct()
+    return shared.groupBy("unit").agg(F.max(F.struct("k", "l_unit")).alias("best")).select(
+        F.col("unit").alias("a"), F.col("best.l_unit").alias("b"))
 
 
 def _cross_pairs(rows: DataFrame, similarity: int) -> DataFrame:
-    """All pairs of classes from different components that may link, by what their prefixes share."""
-    outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in ("c", "comp", "n", "at", "sketch")])
-    # Each pair meets once under a shingle: two rows outside meet in the order of their classes.
-    met = rows.join(outside, "token").where("comp <> o_comp and (not outside or c < o_c)").where(
+    """All pairs of units from different components that may link, by what their prefixes share."""
+    outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in ("unit", "comp", "n", "at", "sketch")])
+    # Each pair meets once under a shingle: two rows outside meet in the order of their units.
+    met = rows.join(outside, "token").where("comp <> o_comp and (not outside or unit < o_unit)").where(
         _may_link("n", "at", "o_n", "o_at", similarity)).where(_sketches_may_link("n", "sketch", "o_n", "o_sketch", similarity))
-    low, high = F.least("c", "o_c").alias("a"), F.greatest("c", "o_c").alias("b")
+    low, high = F.least("unit", "o_unit").alias("a"), F.greatest("unit", "o_unit").alias("b")
     return met.groupBy(low, high, F.least("n", "o_n").alias("n1"), F.greatest("n", "o_n").alias("n2")).agg(
         F.sum("shared").alias("k")).where(_share_enough("k", "n1", "n2", similarity)).select("a", "b")
+
+
+def _expanded(pairs: DataFrame, classes: DataFrame, similarity: int, heads_only: bool) -> DataFrame:
+    """The pairs of classes ``a, b`` behind pairs of units, across components; ``heads_only`` takes one class of each ``b``."""
+    kept = ["c", "n", "comp", "sketch"]
+    members = classes.select(F.col("g").alias("unit"), *kept).unionByName(
+        classes.where("classes > 1").select((-1 - F.col("c")).alias("unit"), *kept))
+    others = members.where("unit < 0 or unit = c") if heads_only else members
+    others = others.select(F.col("unit").alias("b"), *[F.col(x).alias(f"o_{x}") for x in kept])
+    met = pairs.join(members.withColumnRenamed("unit", "a"), "a").join(others, "b").where("comp <> o_comp").where(
+        _sketches_may_link("n", "sketch", "o_n", "o_sketch", similarity))
+    return met.select(F.least("c", "o_c").alias("a"), F.greatest("c", "o_c").alias("b")).distinct()
