@@ -45,6 +45,9 @@ MAP_SIZE = 1 << 24
 TEXTS = 500
 COUNTED = 1_000_000
 
+#: Dictionary words whose neighbour counts travel together.
+BLOCK = 512
+
 #: The end of a text counts as a token. No word can be a line feed.
 END = b"\n"
 
@@ -252,37 +255,70 @@ def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixe
     says = np.concatenate([logs[:, options], logs[options].T])
     says[:total] -= np.log10(pairs.sum(axis=0)[options] + 1)
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(word: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+        n = table[:, :total].sum(axis=1).astype(np.int64)
+        own = class_of[np.where((word >= 0) & (word < size), word, size + word % ENDINGS)]
+        best = np.where(n >= seen, 1 + (table @ says).argmax(axis=1), own)
+        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(n), pa.array(best.astype(np.int32))], ["word", "n", "class"])
+
+    def cells_at(cls: np.ndarray, at: np.ndarray) -> np.ndarray:
+        # A text ends with an end mark, which never moves: each moving word has a neighbour on both sides.
+        return np.concatenate([np.where(at > 0, cls[at - 1], 0), total + cls[at + 1]])
+
+    def count_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task holds one counter per word and neighbouring class (about 80 MB), however many texts it reads.
+        counts = np.zeros((-(-size // BLOCK), BLOCK * 2 * total), np.uint32)
+        for batch in batches:
+            for codes, in _slices(batch):
+                at = np.flatnonzero((codes >= fixed) & (codes < size))
+                first = codes[at].astype(np.int64) * (2 * total)
+                np.add.at(counts.reshape(-1), np.tile(first, 2) + cells_at(class_of[codes], at), np.uint32(1))
+        held = np.flatnonzero(counts.any(axis=1))
+        for block in held:
+            # Most counts are small: with their high bytes together, they compress to a few bits each.
+            planes = counts[block].view(np.uint8).reshape(-1, 4).T.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([pa.compress(planes, "zstd", asbytes=True)])],
+                                             ["block", "counts"])
+
+    def choose_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                planes = np.frombuffer(pa.decompress(packed, BLOCK * 2 * total * 4, "zstd", asbytes=True), np.uint8)
+                own = sums.setdefault(block, np.zeros(BLOCK * 2 * total, np.int64))
+                own += np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
+        for block, counts in sums.items():
+            table = counts.reshape(BLOCK, 2 * total)
+            held = np.flatnonzero(table.any(axis=1))
+            yield chosen(block * BLOCK + held, table[held].astype(np.float64))
+
+    def count_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for codes, rare in _slices(batch):
-                cls, word = class_of[codes], codes.astype(np.int64)
-                word[codes >= size] = rare
-                moves = codes >= fixed
+                at = np.flatnonzero(codes >= size)
                 if often is not None:
-                    moves[codes >= size] = often[rare % MAP_SIZE]
-                at = np.flatnonzero(moves)
-                # A text ends with an end mark, which never moves: each moving word has a neighbour on both sides.
-                cells = np.concatenate([np.where(at > 0, cls[at - 1], 0), total + cls[at + 1]])
-                found = pa.table({"word": np.tile(word[at], 2), "cell": cells.astype(np.int32)}).group_by(
+                    moves = often[rare % MAP_SIZE]
+                    at, rare = at[moves], rare[moves]
+                cells = cells_at(class_of[codes], at)
+                found = pa.table({"word": np.tile(rare, 2), "cell": cells.astype(np.int32)}).group_by(
                     ["word", "cell"]).aggregate([([], "count_all")]).rename_columns(["word", "cell", "n"])
                 yield from found.to_batches()
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = batch.column("held")
             cells, counts = (held.flatten().field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             table = np.zeros((len(batch), 2 * total))
             table[np.repeat(np.arange(len(batch)), held.value_lengths().to_numpy()), cells] = counts
-            word, n = batch.column("word").to_numpy(), table[:, :total].sum(axis=1).astype(np.int64)
-            own = class_of[np.where((word >= 0) & (word < size), word, size + word % ENDINGS)]
-            best = np.where(n >= seen, 1 + (table @ says).argmax(axis=1), own)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(best.astype(np.int32))],
-                                             ["word", "n", "class"])
+            yield chosen(batch.column("word").to_numpy(), table)
 
-    counts = train.select("codes", "rare").mapInArrow(neighbours, "word long, cell int, n long").groupBy(
+    schema = "word long, n long, class int"
+    frequent = train.select("codes").mapInArrow(count_dictionary, "block int, counts binary").repartition("block").mapInArrow(
+        choose_dictionary, schema)
+    others = train.select("codes", "rare").mapInArrow(count_others, "word long, cell int, n long").groupBy(
         "word", "cell").agg(F.sum("n").alias("n"))
-    return stage_table(counts.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("held")).mapInArrow(
-        choose, "word long, n long, class int"), "word-classes")
+    others = others.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("held")).mapInArrow(choose_others, schema)
+    return stage_table(frequent.unionByName(others), "word-classes")
 
 
 def classed_texts(coded: DataFrame, rare: DataFrame, class_of: np.ndarray, counts: np.ndarray) -> DataFrame:
