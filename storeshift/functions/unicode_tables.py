@@ -37,6 +37,50 @@ _CYRILLIC = {
 }
 
 
+# Greek letters and a common Latin spelling for each.
+_GREEK = dict(zip("αβγδεζηθικλμνξοπρσςτυφχψω",
+                  "a v g d e z i th i k l m n x o p r s s t u f ch ps o".split()))
+
+# Hiragana by consonant, in the order of the vowels a, i, u, e, o, then those that are spelled otherwise.
+_KANA_ROWS = {
+    "": "あいうえお", "k": "かきくけこ", "s": "さしすせそ", "t": "たちつてと", "n": "なにぬねの",
+    "h": "はひふへほ", "m": "まみむめも", "r": "らりるれろ", "g": "がぎぐげご", "z": "ざじずぜぞ",
+    "d": "だぢづでど", "b": "ばびぶべぼ", "p": "ぱぴぷぺぽ",
+}
+_KANA_EXTRA = {
+    "し": "shi", "ち": "chi", "つ": "tsu", "ふ": "fu", "じ": "ji", "ぢ": "ji", "づ": "zu", "ゔ": "vu",
+    "や": "ya", "ゆ": "yu", "よ": "yo", "わ": "wa", "を": "o", "ん": "n",
+    "ぁ": "a", "ぃ": "i", "ぅ": "u", "ぇ": "e", "ぉ": "o",
+}
+
+#: Stand before the spelling of a small kana that merges with the syllable before it, and for one that doubles the next consonant.
+GLIDE, DOUBLE = "\u0001", "\u0002"
+
+#: Distance from a hiragana letter to its katakana.
+_KATAKANA = 0x60
+
+# Parts of a Korean syllable in the order of their codes, in the Revised Romanization.
+HANGUL_INITIALS = "g,kk,n,d,tt,r,m,b,pp,s,ss,,j,jj,ch,k,t,p,h".split(",")
+HANGUL_VOWELS = "a,ae,ya,yae,eo,e,yeo,ye,o,wa,wae,oe,yo,u,wo,we,wi,yu,eu,ui,i".split(",")
+HANGUL_FINALS = ",k,k,k,n,n,n,t,l,k,m,l,l,l,p,l,m,p,p,t,t,ng,t,t,k,t,p,t".split(",")
+
+
+@lru_cache(maxsize=1)
+def greek_and_kana() -> dict[str, str]:
+    """Latin spelling of each lower-case Greek letter, with or without accents, and of each kana."""
+    spelled = {}
+    for cp in [*range(0x0370, 0x0400), *range(0x1F00, 0x2000)]:
+        base = unicodedata.normalize("NFKD", chr(cp))[0]
+        if base in _GREEK:
+            spelled[chr(cp)] = _GREEK[base]
+    kana = {letter: consonant + vowel for consonant, row in _KANA_ROWS.items() for letter, vowel in zip(row, "aiueo")}
+    kana |= _KANA_EXTRA | {"ゃ": f"{GLIDE}ya", "ゅ": f"{GLIDE}yu", "ょ": f"{GLIDE}yo", "っ": DOUBLE}
+    for letter, latin in kana.items():
+        spelled[letter] = spelled[chr(ord(letter) + _KATAKANA)] = latin
+    # The mark of a long vowel isn't spelled.
+    return spelled | {"ー": ""}
+
+
 def _ascii_fold(ch: str) -> str | None:
     folded = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
     if folded == ch or not all(ord(c) < 128 for c in folded):

@@ -1,8 +1,10 @@
 import datetime as dt
+from html import unescape
+from html.entities import html5
 
 import pytest
 
-from storeshift.functions.text import slugify
+from storeshift.functions.text import decode_entities, slugify
 from storeshift.functions.time import utc_date, utc_week
 
 
@@ -23,7 +25,24 @@ def test_long_names_that_differ_at_the_end_get_different_slugs(spark):
     assert len(set(slugs)) == 4 and all(len(x) < 100 for x in slugs)
 
 
-@pytest.mark.parametrize("zone", ["UTC", "America/Toronto", "Asia/Tokyo"])
+def test_greek_kana_and_korean_names_get_readable_slugs(spark):
+    want = {
+        "Χειροποίητη Κούπα": "cheiropoiiti-koupa", "머그컵 350 ml": "meogeukeop-350-ml", "コーヒー カップ": "kohi-kappu",
+        "きょうと しゃしん": "kyouto-shashin", "緑茶 セット": "e7b791e88cb6-setto", "Mug 緑": "mug", "Чай": "chai",
+    }
+    df = spark.createDataFrame([(n,) for n in want], "name string")
+    assert {r["name"]: r["slug"] for r in df.select("name", slugify("name").alias("slug")).collect()} == want
+
+
+def test_entities_decode_like_html_5(spark):
+    texts = [f"a{'&' + name} b" for name in html5 if name.endswith(";")]
+    texts += ["1&comma;2", "&NotEqualTilde;", "&amp;comma;", "&unknown; &", "&#44;&#x2C;", "&;", "plain", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for row in df.select("t", decode_entities("t").alias("got")).collect():
+        assert row["got"] == (None if row["t"] is None else unescape(row["t"])), row["t"]
+
+
+@pytest.mark.parametrize("zone",["UTC", "America/Toronto", "Asia/Tokyo"])
 def test_weeks_and_months_are_utc_in_any_session(spark, zone):
     stamps = ["2026-03-01T00:00:00", "2026-02-28T23:59:59.999999", "2026-03-02T00:00:00", "1969-12-31T23:00:00"]
     moments = [dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc) for s in stamps]
