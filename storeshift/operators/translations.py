@@ -49,6 +49,29 @@ def description_pairs(pairs: DataFrame) -> DataFrame:
                        wrap_paragraph("fr_description").alias("target"))
 
 
+def _titles_and_descriptions(pairs: DataFrame, source_title: Column) -> DataFrame:
+    """``source, target`` of titles and wrapped descriptions, from one pass; pairs with a null side are left out."""
+    keys = [c for c in pairs.columns if c == "blog_id"]
+    titles = F.struct(source_title.alias("source"), F.col("fr_name").alias("target"))
+    bodies = F.struct(wrap_paragraph("en_description").alias("source"), wrap_paragraph("fr_description").alias("target"))
+    return pairs.select(*keys, F.inline(F.array(titles, bodies))).where("source is not null and target is not null")
+
+
+def glossary(pairs: DataFrame) -> DataFrame:
+    """One French text for each cleaned English text of a site: ``blog_id, source, target, pairs, targets``.
+
+    ``target`` is the text that most pairs have, on a tie the smallest by code point. ``pairs``
+    counts the pairs of the source, ``targets`` the different texts among them. Titles with a
+    missing name are left out.
+    """
+    cleaned = _titles_and_descriptions(pairs, F.col("en_name")).select(
+        "blog_id", clean_translation_text("source").alias("source"), clean_translation_text("target").alias("target"))
+    counted = cleaned.groupBy("blog_id", "source", "target").agg(F.count("*").alias("n"))
+    return counted.groupBy("blog_id", "source").agg(
+        F.min(F.struct(-F.col("n"), "target")).alias("best"), F.sum("n").alias("pairs"), F.count("*").alias("targets")).select(
+        "blog_id", "source", "best.target", "pairs", "targets")
+
+
 def translation_import(pairs: DataFrame) -> DataFrame:
     """Title and description pairs together, de-duplicated, then cleaned.
 
@@ -57,8 +80,6 @@ def translation_import(pairs: DataFrame) -> DataFrame:
     """
     keys = [c for c in pairs.columns if c == "blog_id"]
     missing = F.col("en_name").isNull() | F.col("fr_name").isNull()
-    titles = F.struct(guard(F.col("en_name"), missing, _missing_name()).alias("source"), F.col("fr_name").alias("target"))
-    bodies = F.struct(wrap_paragraph("en_description").alias("source"), wrap_paragraph("fr_description").alias("target"))
-    both = pairs.select(*keys, F.inline(F.array(titles, bodies))).where("source is not null and target is not null")
+    both = _titles_and_descriptions(pairs, guard(F.col("en_name"), missing, _missing_name()))
     return both.dropDuplicates([*keys, "source", "target"]).select(
         *keys, clean_translation_text("source").alias("source"), clean_translation_text("target").alias("target"))

@@ -28,6 +28,12 @@ def translation_pairs_all_sites(spark: SparkSession, data_dir: str) -> DataFrame
     return T.translation_import(T.pair_locales(lines, within=["blog_id"]))
 
 
+def translation_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most used French text of every English title and description, per site, so that equal texts are translated alike."""
+    lines = tables.catalog_lines(spark, data_dir, PAIR_COLUMNS)
+    return T.glossary(T.pair_locales(lines, within=["blog_id"]))
+
+
 def translation_pairs_after_sync(spark: SparkSession, data_dir: str, blog_id: int = 1) -> DataFrame:
     """Translation pairs of one site rebuilt from the current (synced) catalog."""
     return T.translation_import(T.pair_locales(tables.current_catalog(spark, data_dir, blog_id, PAIR_COLUMNS)))
