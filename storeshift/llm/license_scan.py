@@ -3,6 +3,7 @@
 Each label has several wordings, from full notices to the bare name of the license, and each
 wording is a template. A text block matches it when it holds nearly all of its distinct words, or
 all of them if the wording names a version. A block has as many words as the template, and every block of every text counts.
+The words of short wordings are common ones, so they must also stand in the template's order.
 The words of each template are ordered by their frequency in the whole corpus. A block
 that reaches the threshold must hold one of the first, rarest words (the prefix), so
 only blocks around such a word are compared.
@@ -40,6 +41,7 @@ TEMPLATES = {
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided \
 that the following conditions are met
         BSD License
+        License: BSD
         BSD-style license
         BSD licensed
         BSD 2-Clause
@@ -69,6 +71,7 @@ that the following conditions are met
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is \
 hereby granted
         ISC License
+        License: ISC
         ISC licensed
         SPDX-License-Identifier: ISC""",
     "lgpl": """GNU Lesser General Public License
@@ -85,6 +88,7 @@ hereby granted
         under the LGPL""",
     "mit": """Released under the MIT License
         MIT License
+        License: MIT
         MIT licensed
         under the MIT
         SPDX-License-Identifier: MIT""",
@@ -107,6 +111,9 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
 
+#: Wordings of up to so many words must be held in their order.
+ORDERED_WORDS = 4
+
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 _RESULT = """n_words long, phrases array<struct<label: string, word: long>>,
@@ -121,7 +128,7 @@ def split_words(text: bytes | None) -> list[bytes]:
 class Template:
     label: str
     words: frozenset[bytes]
-    length: int
+    sequence: list[bytes]
     needed: int
     prefix: frozenset[bytes]
 
@@ -135,14 +142,15 @@ def order_templates(texts: dict[str, str], counts: dict[bytes, int], containment
         # Other versions of a license differ in one number, so a wording with a number must be held whole.
         share = 1 if any(map(bytes.isdigit, distinct)) else containment
         needed = math.ceil(share * len(distinct) - 1e-9)
-        out.append(Template(label, frozenset(distinct), len(words), needed,
+        out.append(Template(label, frozenset(distinct), words, needed,
                             frozenset(distinct[:len(distinct) - needed + 1])))
     return out
 
 
 def matching_blocks(words: list[bytes], template: Template) -> list[tuple[int, float]]:
     """First word and containment of the best of each run of overlapping blocks that match."""
-    size, found, last = template.length, [], -1
+    size, found, last = len(template.sequence), [], -1
+    ordered = size <= ORDERED_WORDS
     if len(words) < template.needed:
         return []
     ends = max(0, len(words) - size)
@@ -151,7 +159,7 @@ def matching_blocks(words: list[bytes], template: Template) -> list[tuple[int, f
             continue
         for start in range(max(last + 1, i - size + 1, 0), min(i, ends) + 1):
             held = len(template.words.intersection(words[start:start + size]))
-            if held >= template.needed:
+            if held >= template.needed and not (ordered and words[start:start + size] != template.sequence):
                 share = held / len(template.words)
                 if found and start < found[-1][0] + size:
                     if share > found[-1][1]:
@@ -164,7 +172,7 @@ def matching_blocks(words: list[bytes], template: Template) -> list[tuple[int, f
 
 def best_blocks(words: list[bytes], templates: list[Template]) -> list[dict]:
     """The blocks that match templates; of blocks with one label that overlap, the best, then the longest."""
-    found = sorted((t.label, at, t.length, share) for t in templates for at, share in matching_blocks(words, t))
+    found = sorted((t.label, at, len(t.sequence), share) for t in templates for at, share in matching_blocks(words, t))
     out = []
     for label, at, length, share in found:
         block = {"label": label, "word": at, "words": length, "containment": share}

@@ -87,6 +87,8 @@ def best_containment(text, template):
     words, wanted = alnum_words(text), set(alnum_words(template))
     size = len(alnum_words(template))
     blocks = [words[i:i + size] for i in range(max(1, len(words) - size + 1))]
+    if size <= 4:
+        return float(alnum_words(template) in blocks)
     return max(len(wanted & set(b)) / len(wanted) for b in blocks)
 
 
@@ -122,6 +124,11 @@ def test_usual_license_notices_get_their_label(spark):
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "bsd",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc-4.0",
         "Mozilla Public License Version 2.0": "mpl-2.0",
+        "He said the MIT under Compton grew.": None,
+        "Permission is hereby granted, for free, to any person who obtains a copy of this software and its associated "
+        "documentation files (the Software), to deal in the Software without restriction": None,
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this program and associated "
+        "documentation files (the Program), to deal in the Program without restriction": "mit-grant",
         "The driver has a license, and the school released version 2.0 of its public timetable under the general terms.": None,
     }
     rows = sorted(scan_licenses(make_docs(spark, list(notices))).collect(), key=lambda r: r["doc_id"])
