@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -43,7 +45,7 @@ MAP_SIZE = 1 << 24
 
 #: Texts that are counted at once, and words that a task counts before it passes them on.
 TEXTS = 500
-COUNTED = 1_000_000
+COUNTED = 250_000
 
 #: Dictionary words whose neighbour counts travel together.
 BLOCK = 512
@@ -242,12 +244,13 @@ def seen_map(rare: DataFrame, seen: int) -> np.ndarray:
 
 
 def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixed: int, size: int, classes: int,
-                 seen: int = SEEN, often: np.ndarray | None = None) -> DataFrame:
+                 seen: int = SEEN, often: np.ndarray | None = None, wide: int | None = None) -> DataFrame:
     """``word, n, class``: the class that fits best for each training word but the first ``fixed``.
 
     A word seen less than ``seen`` times keeps the class of its ending. With the map ``often``,
     words outside the dictionary are left out if their place in it isn't marked.
     ``word`` is the code of a word in the dictionary of ``size`` words, and the hash of any other.
+    Only the first ``wide`` words of the dictionary, or all of them, stand more than 65,535 times in the training texts.
     """
     total, logs = len(pairs), log_transitions(pairs)
     options = slice(1, classes + 1)
@@ -265,32 +268,41 @@ def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixe
         # A text ends with an end mark, which never moves: each moving word has a neighbour on both sides.
         return np.concatenate([np.where(at > 0, cls[at - 1], 0), total + cls[at + 1]])
 
+    width = BLOCK * 2 * total
+    blocks = -(-size // BLOCK)
+    wide_blocks = blocks if wide is None else -(-wide // BLOCK)
+
     def count_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task holds one counter per word and neighbouring class (about 80 MB), however many texts it reads.
-        counts = np.zeros((-(-size // BLOCK), BLOCK * 2 * total), np.uint32)
+        # A task holds one counter per word and neighbouring class, however many texts it reads: about 40 MB,
+        # and as much again if all words need wide counters.
+        split = wide_blocks * width
+        frequent, others = np.zeros(split, np.uint32), np.zeros(blocks * width - split, np.uint16)
         for batch in batches:
             for codes, in _slices(batch):
                 at = np.flatnonzero((codes >= fixed) & (codes < size))
-                first = codes[at].astype(np.int64) * (2 * total)
-                np.add.at(counts.reshape(-1), np.tile(first, 2) + cells_at(class_of[codes], at), np.uint32(1))
-        held = np.flatnonzero(counts.any(axis=1))
-        for block in held:
-            # Most counts are small: with their high bytes together, they compress to a few bits each.
-            planes = counts[block].view(np.uint8).reshape(-1, 4).T.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([pa.compress(planes, "zstd", asbytes=True)])],
-                                             ["block", "counts"])
+                cells = np.tile(codes[at].astype(np.int64) * (2 * total), 2) + cells_at(class_of[codes], at)
+                low = cells < split
+                np.add.at(frequent, cells[low], np.uint32(1))
+                np.add.at(others, cells[~low] - split, np.uint16(1))
+        for start, table in ((0, frequent), (wide_blocks, others)):
+            for block, counts in enumerate(table.reshape(-1, width), start):
+                if counts.any():
+                    # Most counts are small: with their high bytes together, they compress to a few bits each.
+                    planes = counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block], pa.int32()), pa.array([pa.compress(planes, "zstd", asbytes=True)])], ["block", "counts"])
 
     def choose_dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, packed in zip(*(column.to_pylist() for column in batch.columns)):
-                planes = np.frombuffer(pa.decompress(packed, BLOCK * 2 * total * 4, "zstd", asbytes=True), np.uint8)
-                own = sums.setdefault(block, np.zeros(BLOCK * 2 * total, np.int64))
-                own += np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
-        for block, counts in sums.items():
+        # Rows come sorted by block, so a task adds up one block at a time.
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for block, held in groupby(rows, key=itemgetter(0)):
+            counts = np.zeros(width, np.int64)
+            for _, packed in held:
+                planes = np.frombuffer(pa.decompress(packed, width * 4, "zstd", asbytes=True), np.uint8)
+                counts += np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
             table = counts.reshape(BLOCK, 2 * total)
-            held = np.flatnonzero(table.any(axis=1))
-            yield chosen(block * BLOCK + held, table[held].astype(np.float64))
+            words = np.flatnonzero(table.any(axis=1))
+            yield chosen(block * BLOCK + words, table[words].astype(np.float64))
 
     def count_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -313,8 +325,8 @@ def best_classes(train: DataFrame, class_of: np.ndarray, pairs: np.ndarray, fixe
             yield chosen(batch.column("word").to_numpy(), table)
 
     schema = "word long, n long, class int"
-    frequent = train.select("codes").mapInArrow(count_dictionary, "block int, counts binary").repartition("block").mapInArrow(
-        choose_dictionary, schema)
+    frequent = train.select("codes").mapInArrow(count_dictionary, "block int, counts binary").repartition("block").sortWithinPartitions(
+        "block").mapInArrow(choose_dictionary, schema)
     others = train.select("codes", "rare").mapInArrow(count_others, "word long, cell int, n long").groupBy(
         "word", "cell").agg(F.sum("n").alias("n"))
     others = others.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("held")).mapInArrow(choose_others, schema)
@@ -374,8 +386,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     # Words that are seen too rarely to move are counted once and stay out of the sweeps.
     counted = stage_table(train.select(F.explode("rare").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "rare-words")
     often = seen_map(counted, seen)
+    # The dictionary lists words from frequent to rare, after the end mark.
+    wide = 1 + int((counts[1:] > 65_535).sum())
     for _ in range(SWEEPS):
-        placed = best_classes(train, class_of, class_pairs(train, class_of, "codes"), fixed, size, classes, seen, often)
+        placed = best_classes(train, class_of, class_pairs(train, class_of, "codes"), fixed, size, classes, seen, often,
+                              wide)
         moved = placed.where(F.col("word").between(0, size - 1)).toArrow()
         class_of[moved["word"].to_numpy()] = moved["class"].to_numpy()
     endings = F.array(*[F.lit(int(c)) for c in class_of[size:]])

@@ -57,6 +57,18 @@ def test_every_training_word_gets_the_class_of_its_neighbours(spark):
     assert sorted(Counter(r["class"] for r in placed).values()) == [400, 400]
 
 
+def test_narrow_and_wide_counters_give_the_same_classes(spark):
+    docs = make_docs(spark, [f"w{i % 700} v{i % 30} w{i % 90} v{i % 7}" for i in range(3000)] + ["w1 v1 " * 40_000])
+    words = class_lm.dictionary_words(docs)
+    coded = class_lm.code_texts(docs.selectExpr("doc_id as row", "doc_id", "false as held_out", "cast(text as binary) as text"), words)
+    class_of = np.array([0] + [1 + (w[:1] == b"w") for w in words[1:]] + list(range(3, 3 + class_lm.ENDINGS)))
+    pairs = class_lm.class_pairs(coded, class_of, "codes")
+    found = [sorted(class_lm.best_classes(coded, class_of, pairs, 1, len(words), 2, wide=wide).collect()) for wide in (None, 3)]
+    assert found[0] == found[1] and len(found[0]) == len(words) - 1
+    counts = Counter(w for r in docs.collect() for w in r["text"].split())
+    assert all(r["n"] == counts[words[r["word"]].decode()] for r in found[0])
+
+
 def test_scores_of_odd_tables(spark):
     assert score_texts(make_docs(spark, []), F.lit(False)).collect() == []
     row, = score_texts(make_docs(spark, ["a b"]), F.lit(True)).collect()
