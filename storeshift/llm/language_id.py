@@ -26,6 +26,9 @@ FEATURE_BITS = 16
 #: Rows of a matrix product: 64 texts take 16 MB.
 BATCH = 64
 
+#: Features that are folded with the landmarks' weights at once.
+FOLDED = 4096
+
 # Letters become lower case, all other ASCII characters a space.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -44,7 +47,8 @@ def presence(texts: list[str]) -> np.ndarray:
     found = np.zeros((len(texts), 1 << FEATURE_BITS), np.float32)
     for row, text in zip(found, texts):
         row[gram_features(text)] = 1
-    return found / np.sqrt(found.sum(axis=1, keepdims=True))
+    found /= np.sqrt(found.sum(axis=1, keepdims=True))
+    return found
 
 
 def has_letter(text: str | None) -> bool:
@@ -87,7 +91,10 @@ def fit(texts: list[str], labels: list[str], landmarks: int = 300, ridge: float
     centre, middle = (weight * mapped).sum(axis=0), (weight * target).sum(axis=0)
     x, y = mapped - centre, target - middle
     solved = np.linalg.solve(x.T @ (weight * x) + ridge * np.eye(x.shape[1]) / len(marks), x.T @ (weight * y))
-    return LanguageModel(languages, (marks.T @ (root @ solved)).astype(np.float32), middle - centre @ solved)
+    # A few features at a time: the product is in double precision, and all landmarks at once would take 150 MB.
+    folded = root @ solved
+    weights = np.concatenate([(marks[:, i:i + FOLDED].T @ folded).astype(np.float32) for i in range(0, marks.shape[1], FOLDED)])
+    return LanguageModel(languages, weights, middle - centre @ solved)
 
 
 def fit_documents(docs: DataFrame, sample: int = 2000, sample_bytes: int = 1 << 26, text_col: str = "text",
