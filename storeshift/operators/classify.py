@@ -1,65 +1,113 @@
-"""Multinomial naive Bayes over word sets, trained and applied with joins and aggregates.
+"""Multinomial naive Bayes over word sets, trained with aggregates and applied block by block.
 
-Per group (a site) every training document is a set of words with one or more labels.
+Per group (a site) every training document is a set of hashed words with one or more labels.
 With ``n_c`` documents of label ``c`` out of ``N``, ``n_wc`` of them holding word ``w``,
 ``T_c = sum_w n_wc`` and vocabulary size ``V``, a document ``d`` scores
 
     log(n_c / N) + sum over w in d and in the vocabulary of log((n_wc + 1) / (T_c + V))
 
 which equals ``log(n_c / N) - L_d * log(T_c + V) + sum over shared w of log(n_wc + 1)``
-with ``L_d`` the number of the document's words in the vocabulary. The last sum only
-runs over words the document shares with the label, so these scores are built from the
-join of document words with (word, label) counts. Without that sum, the best label depends
-only on the group and ``L_d``; it is found once for each ``L_d`` and stands for all labels
-that share no word with a document. A document without any known word gets the label with
-the greatest prior.
+with ``L_d`` the number of the document's words in the vocabulary.
+
+Every document is scored against every label of its group, and nearly all of them share a
+word. So these pairs never become rows: documents and labels are cut into blocks, each pair of
+blocks is scored inside one task, and only a document's best label of each block leaves it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeshift.session import stage_table
+
+# What one task holds of each side, give or take: labels, word counts of labels, words of documents.
+LABELS_PER_BLOCK = 4096
+COUNTS_PER_BLOCK = 2_000_000
+WORDS_PER_BLOCK = 4_000_000
 
-def train(docs: DataFrame, group: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``docs``: (group, id, words array, label). Returns word-label counts, label
-    statistics (prior and log denominator) and the vocabulary."""
-    labelled = docs.select(group, "id", "label", F.explode(F.array_distinct("words")).alias("word"))
-    word_label = labelled.groupBy(group, "word", "label").agg(F.count(F.lit(1)).alias("n_wc"))
+
+def train(docs: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """``docs``: (group, id, words, labels) with arrays of distinct hashed words and distinct labels.
+    Returns the labels (prior, log denominator, words and their counts) and the vocabulary."""
+    labelled = docs.select(group, F.explode("labels").alias("label"), "words")
+    word_label = stage_table(labelled.select(group, "label", F.explode("words").alias("word"))
+                             .groupBy(group, "label", "word").agg(F.count(F.lit(1)).alias("n_wc")), "label-words")
     vocab = word_label.select(group, "word").distinct()
     sizes = vocab.groupBy(group).agg(F.count(F.lit(1)).alias("V"))
-    per_label = docs.groupBy(group, "label").agg(F.countDistinct("id").alias("n_c"))
-    totals = docs.groupBy(group).agg(F.countDistinct("id").alias("N"))
-    tokens = word_label.groupBy(group, "label").agg(F.sum("n_wc").alias("T_c"))
-    labels = per_label.join(totals, group).join(tokens, [group, "label"], "left").join(sizes, group) \
-        .select(group, "label", (F.log(F.col("n_c")) - F.log(F.col("N"))).alias("log_prior"),
-                F.log(F.coalesce(F.col("T_c"), F.lit(0)) + F.col("V")).alias("log_denominator"))
-    return word_label, labels, vocab
+    per_label = labelled.groupBy(group, "label").agg(F.count(F.lit(1)).alias("n_c"))
+    totals = docs.where(F.size("labels") > 0).groupBy(group).agg(F.count(F.lit(1)).alias("N"))
+    counts = word_label.groupBy(group, "label").agg(
+        F.sum("n_wc").alias("T_c"), F.collect_list(F.struct("word", "n_wc")).alias("counts"))
+    labels = per_label.join(totals, group).join(counts, [group, "label"], "left").join(sizes, group).select(
+        group, "label", (F.log(F.col("n_c")) - F.log(F.col("N"))).alias("log_prior"),
+        F.log(F.coalesce(F.col("T_c"), F.lit(0)) + F.col("V")).alias("log_denominator"),
+        F.coalesce("counts.word", F.array().cast("array<long>")).alias("words"),
+        F.coalesce("counts.n_wc", F.array().cast("array<long>")).alias("n_wc"))
+    return stage_table(labels, "labels"), vocab
 
 
-def predict(queries: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame], group: str) -> DataFrame:
-    """``queries``: (group, id, words array). Best of all labels of the group per query id, with its
+def predict(queries: DataFrame, model: tuple[DataFrame, DataFrame], group: str) -> DataFrame:
+    """``queries``: (group, id, words). Best of all labels of the group per query id, with its
     log score and the number of words shared with it; ties go to the smallest label. Groups
     without training documents give no row."""
-    word_label, labels, vocab = model
-    words = queries.select(group, "id", F.explode(F.array_distinct("words")).alias("word"))
-    known = words.join(vocab, [group, "word"])
-    counted = known.groupBy(group, "id").agg(F.count(F.lit(1)).alias("L_d"))
-    lengths = queries.select(group, "id").distinct().join(counted, [group, "id"], "left").fillna(0, ["L_d"])
-    base = F.col("log_prior") - F.col("L_d") * F.col("log_denominator")
-
-    shared = known.join(word_label, [group, "word"]) \
-        .groupBy(group, "id", "label").agg(F.sum(F.log1p(F.col("n_wc"))).alias("evidence"),
-                                           F.count(F.lit(1)).alias("shared_words"))
-    scored = shared.join(lengths, [group, "id"]).join(labels, [group, "label"]) \
-        .select(group, "id", "label", "shared_words", (base + F.col("evidence")).alias("score"))
-    # A label that does share words scores higher above, so it can't win here by mistake.
-    plain = lengths.select(group, "L_d").distinct().join(labels, group).groupBy(group, "L_d").agg(
-        F.min(F.struct((-base).alias("neg"), "label")).alias("_p"))
-    unshared = lengths.join(plain, [group, "L_d"]).select(
-        group, "id", F.col("_p.label").alias("label"), F.lit(0).cast("long").alias("shared_words"),
-        (-F.col("_p.neg")).alias("score"))
-    best = scored.unionByName(unshared).groupBy(group, "id").agg(
+    labels, vocab = model
+    words = queries.select(group, "id", F.explode_outer("words").alias("word"))
+    known = words.join(vocab.withColumn("known", F.lit(True)), [group, "word"], "left") \
+        .groupBy(group, "id").agg(F.collect_list(F.when(F.col("known"), F.col("word"))).alias("words"))
+    known = stage_table(known, "known-words")
+
+    def blocks(*needed) -> Column:
+        return F.ceil(F.greatest(F.lit(1.0), *needed)).cast("int")
+    label_blocks = labels.groupBy(group).agg(blocks(
+        F.count(F.lit(1)) / LABELS_PER_BLOCK, F.sum(F.size("words")) / COUNTS_PER_BLOCK).alias("label_blocks"))
+    doc_blocks = known.groupBy(group).agg(blocks(
+        F.sum(F.size("words") + 1) / WORDS_PER_BLOCK).alias("doc_blocks"))
+    cut = label_blocks.join(doc_blocks, group)
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def one_of(key: str, n: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+    cell = [group, "doc_block", "label_block"]
+    left = known.join(cut, group).select(
+        group, one_of("id", "doc_blocks").alias("doc_block"), every("label_blocks").alias("label_block"), "id", "words")
+    right = labels.join(cut, group).select(
+        group, every("doc_blocks").alias("doc_block"), one_of("label", "label_blocks").alias("label_block"),
+        "label", "log_prior", "log_denominator", "words", "n_wc")
+    types = {f.name: f.dataType.simpleString() for f in known.schema}
+    found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInPandas(
+        lambda docs, block: best_labels(docs, block, group),
+        f"{group} {types[group]}, id {types['id']}, label string, score double, shared_words long")
+    best = found.groupBy(group, "id").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), "label", "shared_words")).alias("_b"))
     return best.select(group, "id", F.col("_b.label").alias("label"), (-F.col("_b.neg")).alias("score"),
                        F.col("_b.shared_words").alias("shared_words"))
+
+
+def best_labels(docs: pd.DataFrame, labels: pd.DataFrame, group: str) -> pd.DataFrame:
+    """The best of ``labels`` for each of ``docs``, which all belong to one group."""
+    if docs.empty or labels.empty:
+        return pd.DataFrame({group: [], "id": [], "label": [], "score": [], "shared_words": []})
+    labels = labels.sort_values("label", ignore_index=True)
+    prior, denominator = labels["log_prior"].to_numpy(), labels["log_denominator"].to_numpy()
+    word = np.concatenate(labels["words"].to_list()).astype(np.int64)
+    order = np.argsort(word, kind="stable")
+    owner = np.repeat(np.arange(len(labels)), labels["words"].map(len))[order]
+    evidence = np.log1p(np.concatenate(labels["n_wc"].to_list()).astype(np.float64))[order]
+    word = word[order]
+    best, score, shared = (np.zeros(len(docs), t) for t in (np.int64, np.float64, np.int64))
+    for i, held in enumerate(docs["words"]):
+        # the labels that hold each word of the document stand side by side
+        spans = [slice(a, b) for a, b in zip(np.searchsorted(word, held), np.searchsorted(word, held, "right"))]
+        hits = np.concatenate([owner[:0], *[owner[s] for s in spans]])
+        found = np.bincount(hits, np.concatenate([evidence[:0], *[evidence[s] for s in spans]]), len(labels))
+        # rounded, so that the order of the sum doesn't decide between equal labels
+        scores = np.round(prior - len(held) * denominator + found, 9)
+        best[i] = scores.argmax()
+        score[i], shared[i] = scores[best[i]], np.count_nonzero(hits == best[i])
+    return pd.DataFrame({group: docs[group].to_numpy(), "id": docs["id"].to_numpy(),
+                         "label": labels["label"].to_numpy()[best], "score": score, "shared_words": shared})

@@ -11,6 +11,7 @@ from storeshift.functions.text import decode_entities, has_edge_ws, strip_ws
 from storeshift.functions.vectorized import nfkc_flags
 from storeshift.operators.ranking import top_k_per_group
 from storeshift.schemas import CATALOG_COLUMNS
+from storeshift.session import stage_table
 from storeshift.sources import tables
 
 
@@ -74,8 +75,8 @@ def catalog_quality_report(spark: SparkSession, data_dir: str,
 
 # --- categories, names, vendors, SKUs -------------------------------------------------
 
-def category_nodes(lines: DataFrame) -> DataFrame:
-    """The lines with ``node``, the names of a category-path prefix, once for every such prefix."""
+def path_prefixes(categories: Column) -> Column:
+    """All prefixes of a line's category paths, each an array of names."""
     def clean_names(path: Column) -> Column:
         names = F.transform(F.split(path, ">"), lambda n: decode_entities(strip_ws(n)))
         cut = F.array_position(names, "")
@@ -83,9 +84,13 @@ def category_nodes(lines: DataFrame) -> DataFrame:
         prefixes = F.transform(F.sequence(F.lit(1), F.greatest(length, F.lit(1))),
                                lambda d: F.slice(names, 1, d))
         return F.when(length >= 1, prefixes).otherwise(F.array().cast("array<array<string>>"))
-    nodes = F.flatten(F.transform(F.split(F.col("categories"), ","), clean_names))
+    return F.flatten(F.transform(F.split(categories, ","), clean_names))
+
+
+def category_nodes(lines: DataFrame) -> DataFrame:
+    """The lines with ``node``, the names of a category-path prefix, once for every such prefix."""
     others = [c for c in lines.columns if c != "categories"]
-    return lines.select(*others, F.explode(F.array_distinct(nodes)).alias("node"))
+    return lines.select(*others, F.explode(F.array_distinct(path_prefixes(F.col("categories")))).alias("node"))
 
 
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,15 +240,13 @@ def near_duplicate_products(spark: SparkSession, data_dir: str, threshold: float
 
 # --- category suggestions -------------------------------------------------------------
 
-def category_paths(lines: DataFrame) -> DataFrame:
-    """(blog_id, id, label) for every full category path of every categorized line."""
-    nodes = category_nodes(lines.where(F.col("categories").isNotNull()).select("blog_id", "id", "categories"))
-    paths = F.array_join("node", " > ")
+def full_category_paths(categories: Column) -> Column:
+    """The distinct full category paths of a line; null without categories."""
+    nodes = path_prefixes(categories)
     # a node is a full path when it is no other node's proper prefix on the same line
-    with_paths = nodes.select("blog_id", "id", paths.alias("label"))
-    prefixes = nodes.where(F.size("node") > 1) \
-        .select("blog_id", "id", F.array_join(F.slice("node", 1, F.size("node") - 1), " > ").alias("label"))
-    return with_paths.join(prefixes, ["blog_id", "id", "label"], "left_anti").distinct()
+    shorter = F.transform(F.filter(nodes, lambda n: F.size(n) > 1),
+                          lambda n: F.array_join(F.slice(n, 1, F.size(n) - 1), " > "))
+    return F.array_except(F.transform(nodes, lambda n: F.array_join(n, " > ")), shorter)
 
 
 def suggest_categories(lines: DataFrame) -> DataFrame:
@@ -251,13 +254,15 @@ def suggest_categories(lines: DataFrame) -> DataFrame:
     of the same site (see ``category_suggestion``)."""
     from storeshift.operators import classify
     from storeshift.operators.similarity import words
-    products = _product_lines(lines)
     text = F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit("")))
-    docs = products.select("blog_id", "id", words(text).alias("words"))
-    training = docs.join(category_paths(products), ["blog_id", "id"])
-    todo = docs.join(products.where(F.col("categories").isNull()).select("blog_id", "id"), ["blog_id", "id"])
-    best = classify.predict(todo, classify.train(training, "blog_id"), "blog_id")
-    return products.select("blog_id", "id", "sku", "name").join(best, ["blog_id", "id"]).select(
+    hashed = F.array_distinct(F.transform(words(text), lambda w: F.xxhash64(w)))
+    # one pass over the texts: training, suggestions and the result all read the staged words
+    docs = stage_table(_product_lines(lines).select(
+        "blog_id", "id", "sku", "name", hashed.alias("words"), full_category_paths(F.col("categories")).alias("labels")),
+        "category-words")
+    best = classify.predict(docs.where("labels is null"), classify.train(docs.where("size(labels) > 0"), "blog_id"),
+                            "blog_id")
+    return docs.select("blog_id", "id", "sku", "name").join(best, ["blog_id", "id"]).select(
         "blog_id", "id", "sku", "name", F.col("label").alias("suggested_category"),
         F.round("score", 6).alias("score"), "shared_words")
 
@@ -270,5 +275,5 @@ def category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     proposes the most likely of the site's paths. Only sites without any categorized product give no row.
     """
     lines = tables.catalog_lines(spark, data_dir, ["id", "blog_id", "type", "sku", "name", "description",
-                                                   "categories"])
+                                                   "categories"], only=~C.is_localized() & ~C.is_variation())
     return suggest_categories(lines)

@@ -56,3 +56,21 @@ def diff(expected: Counter, actual: Counter, limit: int = 5) -> str:
     missing = list((expected - actual).elements())[:limit]
     extra = list((actual - expected).elements())[:limit]
     return f"missing={missing}\nextra={extra}"
+
+
+def most_rows(df) -> int:
+    """Runs ``df`` and returns the most rows that any step of its plan put out."""
+    df.collect()
+    most, steps = 0, [df._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        made = step.metrics().get("numOutputRows")
+        most = max(most, made.get().value() if made.isDefined() else 0)
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(i) for i in range(step.children().size())]
+    return most

@@ -8,6 +8,8 @@ import pandas as pd
 
 from storeshift.plans.reports import category_suggestion, suggest_categories
 
+from tests.helpers import most_rows
+
 SCHEMA = "id long, blog_id long, type string, sku string, name string, description string, categories string"
 
 ROWS = [
@@ -40,6 +42,13 @@ def test_held_out_rows_get_their_category(spark):
     assert got[25]["suggested_category"] == got[26]["suggested_category"] == "Bath"     # as frequent as tea, first by name
 
 
+def test_common_words_make_no_row_per_product_and_category(spark):
+    rows = [(i, 1, "simple", f"S{i}", "soft cotton towel", None, f"Shelf {i}" if i < 300 else None) for i in range(600)]
+    found = suggest_categories(spark.createDataFrame(rows, SCHEMA))
+    assert most_rows(found) <= 3 * len(rows)
+    assert {(r["suggested_category"], r["shared_words"]) for r in found.collect()} == {("Shelf 0", 3)}
+
+
 def words(text):
     return set(w for w in re.split(r"[\W_]+", re.sub(r"<[^>]*>", "", text.lower())) if w)
 
