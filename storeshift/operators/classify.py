@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeshift.operators.blocks import compare_blocks, holders, picked, spans
 from storeshift.session import stage_table
 
 # What one task holds of each side, give or take: labels, word counts of labels, words of documents.
@@ -58,29 +59,11 @@ def predict(queries: DataFrame, model: tuple[DataFrame, DataFrame], group: str)
     known = words.join(vocab.withColumn("known", F.lit(True)), [group, "word"], "left") \
         .groupBy(group, "id").agg(F.collect_list(F.when(F.col("known"), F.col("word"))).alias("words"))
     known = stage_table(known, "known-words")
-
-    def blocks(*needed) -> Column:
-        return F.ceil(F.greatest(F.lit(1.0), *needed)).cast("int")
-    label_blocks = labels.groupBy(group).agg(blocks(
-        F.count(F.lit(1)) / LABELS_PER_BLOCK, F.sum(F.size("words")) / COUNTS_PER_BLOCK).alias("label_blocks"))
-    doc_blocks = known.groupBy(group).agg(blocks(
-        F.sum(F.size("words") + 1) / WORDS_PER_BLOCK).alias("doc_blocks"))
-    cut = label_blocks.join(doc_blocks, group)
-
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-
-    def one_of(key: str, n: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-    cell = [group, "doc_block", "label_block"]
-    left = known.join(cut, group).select(
-        group, one_of("id", "doc_blocks").alias("doc_block"), every("label_blocks").alias("label_block"), "id", "words")
-    right = labels.join(cut, group).select(
-        group, every("doc_blocks").alias("doc_block"), one_of("label", "label_blocks").alias("label_block"),
-        "label", "log_prior", "log_denominator", "words", "n_wc")
     types = {f.name: f.dataType.simpleString() for f in known.schema}
-    found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInPandas(
-        lambda docs, block: best_labels(docs, block, group),
+    found = compare_blocks(
+        known, "id", F.sum(F.size("words") + 1) / WORDS_PER_BLOCK,
+        labels, "label", F.greatest(F.count(F.lit(1)) / LABELS_PER_BLOCK, F.sum(F.size("words")) / COUNTS_PER_BLOCK),
+        group, lambda docs, block: best_labels(docs, block, group),
         f"{group} {types[group]}, id {types['id']}, label string, score double, shared_words long")
     best = found.groupBy(group, "id").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), "label", "shared_words")).alias("_b"))
@@ -90,21 +73,16 @@ def predict(queries: DataFrame, model: tuple[DataFrame, DataFrame], group: str)
 
 def best_labels(docs: pd.DataFrame, labels: pd.DataFrame, group: str) -> pd.DataFrame:
     """The best of ``labels`` for each of ``docs``, which all belong to one group."""
-    if docs.empty or labels.empty:
-        return pd.DataFrame({group: [], "id": [], "label": [], "score": [], "shared_words": []})
     labels = labels.sort_values("label", ignore_index=True)
     prior, denominator = labels["log_prior"].to_numpy(), labels["log_denominator"].to_numpy()
-    word = np.concatenate(labels["words"].to_list()).astype(np.int64)
-    order = np.argsort(word, kind="stable")
-    owner = np.repeat(np.arange(len(labels)), labels["words"].map(len))[order]
+    # the labels that hold a word stand side by side
+    word, owner, order = holders(labels["words"])
     evidence = np.log1p(np.concatenate(labels["n_wc"].to_list()).astype(np.float64))[order]
-    word = word[order]
     best, score, shared = (np.zeros(len(docs), t) for t in (np.int64, np.float64, np.int64))
     for i, held in enumerate(docs["words"]):
-        # the labels that hold each word of the document stand side by side
-        spans = [slice(a, b) for a, b in zip(np.searchsorted(word, held), np.searchsorted(word, held, "right"))]
-        hits = np.concatenate([owner[:0], *[owner[s] for s in spans]])
-        found = np.bincount(hits, np.concatenate([evidence[:0], *[evidence[s] for s in spans]]), len(labels))
+        parts = spans(word, held)
+        hits = picked(owner, parts)
+        found = np.bincount(hits, picked(evidence, parts), len(labels))
         # rounded, so that the order of the sum doesn't decide between equal labels
         scores = np.round(prior - len(held) * denominator + found, 9)
         best[i] = scores.argmax()

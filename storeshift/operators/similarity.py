@@ -12,14 +12,20 @@ scoring are built-in joins and array expressions.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeshift.functions.vectorized import band_keys_series
+from storeshift.operators.blocks import compare_blocks, holders, picked, spans
 from storeshift.session import stage_table
 
+# What one task holds of each side of ``best_matches``, give or take.
+QUERY_TOKENS_PER_BLOCK = 250_000
+MEMORY_TOKENS_PER_BLOCK = 4_000_000
+
 
 def words(text: Column) -> Column:
     """Lower-cased words of a text with HTML tags removed."""
@@ -109,38 +115,37 @@ def char_shingles(text: Column, n: int = 3) -> Column:
     return shingles(chars, n, sep="")
 
 
-def _rare_first(sets: DataFrame, counts: DataFrame, group: str, key: str, threshold: float) -> DataFrame:
-    """``token, at, size`` for the rarest tokens of each set: so many that a similar set must hold one of them."""
-    tokens = sets.select(group, key, F.size("set").alias("size"), F.explode("set").alias("token"))
-    ordered = tokens.join(counts, [group, "token"], "left").groupBy(group, key, "size").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))).alias("all"))
-    # 1e-9 keeps rounding from cutting a prefix short.
-    kept = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
-    return ordered.select(group, key, "size", F.posexplode(F.slice("all.token", F.lit(1), kept)).alias("at", "token"))
-
-
 def best_matches(queries: DataFrame, memory: DataFrame, group: str, threshold: float) -> DataFrame:
     """For each query set, the memory entry with the highest Jaccard >= threshold.
 
     ``queries`` has ``group``, ``qkey`` and ``set``; ``memory`` has ``group``, ``mkey``
-    and ``set``; keys are unique within a group and sets are non-empty. Tokens are
-    ordered from rare to frequent in the memory. Two sets that reach the threshold share
-    one of their first tokens, so all pairs that do are scored exactly and no match is
+    and ``set``; keys are unique within a group and sets are non-empty. Every query is
+    scored exactly against every entry that shares a token with it, so no match is
     missed; ties go to the smallest ``mkey``. Returns ``group``, ``qkey``, ``mkey`` and
     ``similarity``.
     """
-    counts = memory.select(group, F.explode("set").alias("token")).groupBy(group, "token").agg(F.count("*").alias("n"))
-    left = _rare_first(queries, counts, group, "qkey", threshold)
-    right = _rare_first(memory, counts, group, "mkey", threshold).withColumnsRenamed({"size": "msize", "at": "mat"})
-    # Under the first token that two sets share, no more than the rest of either can be in both.
-    common = F.least(F.col("size") - F.col("at"), F.col("msize") - F.col("mat"))
-    cand = left.join(right, [group, "token"]) \
-        .where(common * (1 + threshold) >= (F.col("size") + F.col("msize")) * threshold - 1e-6) \
-        .select(group, "qkey", "mkey").distinct()
-    scored = cand.join(queries.select(group, "qkey", F.col("set").alias("qset")), [group, "qkey"]) \
-        .join(memory.select(group, "mkey", F.col("set").alias("mset")), [group, "mkey"]) \
-        .select(group, "qkey", "mkey", jaccard(F.col("qset"), F.col("mset")).alias("similarity")) \
-        .where(F.col("similarity") >= threshold)
-    best = scored.groupBy(group, "qkey").agg(
+    types = {f.name: f.dataType.simpleString() for f in [*queries.schema, *memory.schema]}
+    tokens = F.sum(F.size("set"))
+    found = compare_blocks(
+        queries, "qkey", tokens / QUERY_TOKENS_PER_BLOCK, memory, "mkey", tokens / MEMORY_TOKENS_PER_BLOCK, group,
+        lambda asked, known: closest(asked, known, group, threshold),
+        f"{group} {types[group]}, qkey {types['qkey']}, mkey {types['mkey']}, similarity double")
+    best = found.groupBy(group, "qkey").agg(
         F.max(F.struct("similarity", (-F.col("mkey")).alias("neg_key"))).alias("_b"))
     return best.select(group, "qkey", (-F.col("_b.neg_key")).alias("mkey"), F.col("_b.similarity").alias("similarity"))
+
+
+def closest(queries: pd.DataFrame, memory: pd.DataFrame, group: str, threshold: float) -> pd.DataFrame:
+    """The most similar of ``memory`` for each of ``queries`` that has one at the threshold."""
+    memory = memory.sort_values("mkey", ignore_index=True)
+    sizes = memory["set"].map(len).to_numpy()
+    token, owner, _ = holders(memory["set"])
+    best, similarity = np.zeros(len(queries), np.int64), np.zeros(len(queries))
+    for i, tokens in enumerate(queries["set"]):
+        common = np.bincount(picked(owner, spans(token, tokens)), minlength=len(memory))
+        scores = common / (sizes + len(tokens) - common)
+        best[i] = scores.argmax()
+        similarity[i] = scores[best[i]]
+    found = pd.DataFrame({group: queries[group].to_numpy(), "qkey": queries["qkey"].to_numpy(),
+                          "mkey": memory["mkey"].to_numpy()[best], "similarity": similarity})
+    return found[similarity >= threshold]

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 
+from storeshift.operators import classify
 from storeshift.plans.reports import category_suggestion, suggest_categories
 
 from tests.helpers import most_rows
@@ -42,6 +43,14 @@ def test_held_out_rows_get_their_category(spark):
     assert got[25]["suggested_category"] == got[26]["suggested_category"] == "Bath"     # as frequent as tea, first by name
 
 
+def test_blocks_dont_change_suggestions(spark, monkeypatch):
+    lines = spark.createDataFrame(ROWS, SCHEMA)
+    whole = sorted(suggest_categories(lines).collect())
+    monkeypatch.setattr(classify, "WORDS_PER_BLOCK", 5)
+    monkeypatch.setattr(classify, "LABELS_PER_BLOCK", 1)
+    assert sorted(suggest_categories(lines).collect()) == whole
+
+
 def test_common_words_make_no_row_per_product_and_category(spark):
     rows = [(i, 1, "simple", f"S{i}", "soft cotton towel", None, f"Shelf {i}" if i < 300 else None) for i in range(600)]
     found = suggest_categories(spark.createDataFrame(rows, SCHEMA))

@@ -4,9 +4,12 @@ import re
 
 import pandas as pd
 
+from storeshift.operators import similarity
 from storeshift.operators.similarity import best_matches
 from storeshift.plans.translations import translation_memory_suggest
 
+from tests.helpers import most_rows
+
 
 def title_key(s):
     s = re.sub(r"<[^>]*>", "", s.lower())
@@ -57,3 +60,21 @@ def test_no_match_at_the_threshold_is_missed(spark):
     queries = ids.selectExpr("1 as blog_id", "id as qkey", "transform(sequence(2, 9), i -> xxhash64(id, i)) as set")
     found = best_matches(queries, memory, "blog_id", 0.6)
     assert found.where("qkey = mkey and similarity = 0.6").count() == found.count() == 5000
+
+
+def test_common_tokens_make_no_row_per_query_and_entry(spark):
+    # All sets share 6 tokens and have one of their own.
+    ids = spark.range(300).selectExpr("1 as blog_id", "id as key", "array(1L, 2L, 3L, 4L, 5L, 6L, 100 + id) as set")
+    found = best_matches(ids.withColumnRenamed("key", "qkey"), ids.withColumnRenamed("key", "mkey"), "blog_id", 0.6)
+    assert most_rows(found) <= 3 * 300
+    assert found.where("qkey = mkey and similarity = 1").count() == found.count() == 300
+
+
+def test_blocks_dont_change_matches(spark, monkeypatch):
+    # Entries 0 to 9 come twice, so the smaller key must win over all blocks.
+    memory = spark.range(20).selectExpr("1 as blog_id", "id as mkey", "transform(sequence(0, 7), i -> id % 10 + i) as set")
+    queries = spark.range(10).selectExpr("1 as blog_id", "id as qkey", "transform(sequence(0, 7), i -> id + i) as set")
+    monkeypatch.setattr(similarity, "QUERY_TOKENS_PER_BLOCK", 30)
+    monkeypatch.setattr(similarity, "MEMORY_TOKENS_PER_BLOCK", 30)
+    found = best_matches(queries, memory, "blog_id", 0.6).collect()
+    assert sorted((r["qkey"], r["mkey"], r["similarity"]) for r in found) == [(i, i, 1.0) for i in range(10)]
