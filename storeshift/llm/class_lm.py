@@ -104,32 +104,29 @@ def dictionary_words(train: DataFrame, limit: int = DICTIONARY, text_col: str =
     return [END] + [bytes(r["word"]) for r in found.select("word").collect()]
 
 
-def count_training(train: DataFrame, words: list[bytes], clustered: int,
-                   text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Exact counts over all training texts: of dictionary words, and of neighbouring symbols.
+def count_training(train: DataFrame, words: list[bytes], clustered: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exact counts over the ``codes`` of all training texts: of dictionary words, and of neighbouring symbols.
 
     Each of the first ``clustered`` words is a symbol, and so is each ending of the others.
     """
-    codes, symbols = Codes(words), clustered + ENDINGS
+    symbols = clustered + ENDINGS
     symbol_of = np.concatenate([np.arange(clustered), [clustered + ending_class(w) for w in words[clustered:]],
                                 clustered + np.arange(ENDINGS)]).astype(np.int32)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         single, pairs = np.zeros(len(words) + ENDINGS, np.int64), np.zeros(symbols * symbols, np.int64)
         for batch in batches:
-            if not len(batch):
-                continue
-            # Texts follow each other, so the token before a text's first one is an end mark.
-            coded = np.concatenate([codes.of(tokens(value.as_py())) for value in batch.column(0)])
-            single += np.bincount(coded, minlength=len(single))
-            after = symbol_of[coded]
-            pairs += np.bincount(np.concatenate([[0], after[:-1]]) * symbols + after, minlength=len(pairs))
+            for coded, in _slices(batch):
+                # Texts follow each other, so the token before a text's first one is an end mark.
+                single += np.bincount(coded, minlength=len(single))
+                after = symbol_of[coded]
+                pairs += np.bincount(np.concatenate([[0], after[:-1]]) * symbols + after, minlength=len(pairs))
         for start, counts in ((0, single[:len(words)]), (len(words), pairs)):
             held = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(held + start), pa.array(counts[held])], ["cell", "n"])
 
     # One row per word and per pair of symbols at most, whatever the size of the corpus.
-    table = (train.select(F.col(text_col).cast("binary")).mapInArrow(count, "cell long, n long")
+    table = (train.select("codes").mapInArrow(count, "cell long, n long")
              .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     cells = np.zeros(len(words) + symbols * symbols, np.int64)
     cells[table["cell"].to_numpy()] = table["n"].to_numpy()
@@ -377,12 +374,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                        held_out.alias("held_out"), F.col(text_col).cast("binary").alias("text"))
     words = dictionary_words(rows.where("not held_out"), dictionary)
     size, fixed = len(words), min(clustered, len(words))
-    counts, pairs = count_training(rows.where("not held_out"), words, fixed)
+    coded = code_texts(rows, words)
+    train = coded.where("not held_out")
+    counts, pairs = count_training(train, words, fixed)
     cls = exchange_clusters(pairs, fixed, classes)
     class_of = np.concatenate([cls[:fixed], cls[fixed:][[ending_class(w) for w in words[fixed:]]] if size > fixed
                                else np.zeros(0, np.int64), cls[fixed:]])
-    coded = code_texts(rows, words)
-    train = coded.where("not held_out")
     # Words that are seen too rarely to move are counted once and stay out of the sweeps.
     counted = stage_table(train.select(F.explode("rare").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "rare-words")
     often = seen_map(counted, seen)

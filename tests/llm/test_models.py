@@ -196,3 +196,14 @@ def test_language_sample_is_bounded_and_repeatable(spark, monkeypatch):
     assert sum(map(len, fitted[2][0])) <= 2_000 and sorted(fitted[3][0]) == sorted(texts[:500] + texts[600:601])
     assert language_id.fit_documents(make_docs(spark, [])) is None
     assert language_id.fit_documents(make_docs(spark, ["123", None])) is None
+
+
+def test_training_counts_need_only_coded_texts(spark):
+    words = [b"\n", b"a", b"b"]
+    rows = spark.createDataFrame([(0, "a b A"), (1, "b"), (2, None)], "row long, text string")
+    coded = class_lm.code_texts(rows.selectExpr("row", "row as doc_id", "false as held_out", "cast(text as binary) as text"), words)
+    counts, pairs = class_lm.count_training(coded.select("codes"), words, 2)
+    assert counts.tolist() == [3, 2, 2]
+    other = 2 + class_lm.ending_class(b"b")
+    assert (pairs[0, 1], pairs[1, other], pairs[other, 1], pairs[1, 0], pairs[0, other], pairs[other, 0], pairs.sum()) == (
+        1, 1, 1, 1, 1, 1, 7)
