@@ -9,7 +9,9 @@ prefixes. Three collapses keep copies from multiplying:
 - classes with equal prefix and size become one *group*. Groups are joined and filtered by what
   their prefixes share; only pairs of groups that pass are expanded to their classes;
 - pairs inside one connected component need no comparison. So each group is first
-  compared with one leader that it shares much of its prefix with. What remains are pairs
+  compared with one leader that it shares much of its prefix with. The first leaders are the
+  groups whose prefixes are the most common: a text that many others were edited from has no
+  rare shingles of its own, and most of its copies link to it. What remains are pairs
   across components: all of those are compared in full if they share enough of their prefixes.
 
 The last step leaves no pair out that could link two components, so the components are exact.
@@ -47,7 +49,7 @@ PART_BITS = 12
 SKETCH_LONGS = 8
 
 #: Ids sent to every task at most; larger sets of ids are joined by shuffling.
-BROADCAST_IDS = 1_000_000
+BROADCAST_IDS = 1 << 18
 
 #: Classes are compared with leaders until no more than PAIRS_PER_ROW pairs per prefix row
 #: remain, or for LEADER_ROUNDS rounds.
@@ -82,8 +84,11 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
 
 
-def shingle_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
-    """How frequent the shingles of each counter are in all texts, on a logarithmic scale."""
+def shingle_levels(docs: DataFrame, shingle_words: int) -> list[tuple[int, bytes]]:
+    """How frequent the shingles of each counter are in all texts, on a logarithmic scale.
+
+    The counters come in compressed parts; only tasks unpack them, with ``_unpacked``.
+    """
     size = 1 << PART_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,20 +111,28 @@ def shingle_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
                 planes = np.frombuffer(pa.decompress(packed, 2 * size, "zstd", asbytes=True), np.uint8).reshape(2, size)
                 own = sums.setdefault(part, np.zeros(size, np.int64))
                 own += np.ascontiguousarray(planes.T).view(np.uint16).ravel()
-        levels = [np.minimum(np.log2(x + 1) * 4, 255).astype(np.uint8).tobytes() for x in sums.values()]
+        levels = [pa.compress(np.minimum(np.log2(x + 1) * 4, 255).astype(np.uint8).tobytes(), "zstd", asbytes=True)
+                  for x in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
     rows = (docs.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
             .mapInArrow(add, "part int, levels binary").collect())
+    return [(r["part"], bytes(r["levels"])) for r in rows]
+
+
+def _unpacked(parts: list[tuple[int, bytes]]) -> np.ndarray:
+    """The level of each counter."""
+    size = 1 << PART_BITS
     levels = np.zeros(1 << COUNTER_BITS, np.uint8)
-    for r in rows:
-        levels[r["part"] * size:(r["part"] + 1) * size] = np.frombuffer(r["levels"], np.uint8)
+    for part, packed in parts:
+        levels[part * size:(part + 1) * size] = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
     return levels
 
 
-def prefixes(docs: DataFrame, levels: np.ndarray, shingle_words: int, similarity: int) -> DataFrame:
+def prefixes(docs: DataFrame, parts: list[tuple[int, bytes]], shingle_words: int, similarity: int) -> DataFrame:
     """Per row: ``n`` shingles, ``set_id`` and ``group_id`` (hashes of the set, and of prefix and size), ``prefix``, ``sketch``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = _unpacked(parts)
         for batch in batches:
             sizes, sets, groups, firsts, sketches = [], [], [], [], []
             for value in batch.column("text"):
@@ -265,11 +278,10 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_w
     """Add ``comp`` to the classes (``c, g, n, set_id, text_hash, sketch, classes``)."""
     leaders = classes.where("c = g").select(F.col("c").alias("row"))
     tokens = rows.join(_sized(leaders), "row", "left_semi").select(
-        F.col("row").alias("g"), "n", F.posexplode("prefix").alias("at", "token"))
+        F.col("row").alias("g"), F.posexplode("prefix").alias("at", "token"))
     # A prefix holds a shingle once, so a second row is a second group.
-    shared = stage_table(tokens.groupBy("token").agg(F.count("*").alias("groups"))
-                         .where("groups > 1").select("token"), "shared-shingles")
-    tokens = stage_table(tokens.join(_sized(shared), "token"), "group-prefixes")
+    tokens = stage_table(tokens.withColumn("groups", F.count("*").over(Window.partitionBy("token"))).where("groups > 1"),
+                         "group-prefixes")
 
     # Only classes with a partner in sight can link.
     met = tokens.select("g").distinct().unionByName(classes.where("classes > 1").select("g").distinct()).distinct()

@@ -1,3 +1,4 @@
+import pickle
 import random
 from itertools import combinations
 
@@ -71,6 +72,11 @@ def test_components_with_wider_shingles_and_a_lower_similarity(spark):
     assert found(make_docs(spark, texts), shingle_words=5, similarity=80) == recount([*enumerate(texts)], 5, 80)
 
 
+def test_shingle_levels_stay_small_outside_tasks(spark):
+    levels = near_duplicates.shingle_levels(make_docs(spark, corpus()), 4)
+    assert len(pickle.dumps(levels)) < 1 << 20
+
+
 def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     rng = np.random.default_rng(5)
     for size, edits in ((0, 3), (1, 1), (40, 7), (400, 60), (5000, 900)):
