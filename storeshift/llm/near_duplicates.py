@@ -52,9 +52,10 @@ SKETCH_LONGS = 8
 BROADCAST_IDS = 1 << 18
 
 #: Classes are compared with leaders until no more than PAIRS_PER_ROW pairs per prefix row
-#: remain, or for LEADER_ROUNDS rounds.
+#: remain, for LEADER_ROUNDS rounds, or until a round leaves more than PAIRS_LEFT of the pairs.
 LEADER_ROUNDS = 4
 PAIRS_PER_ROW = 64
+PAIRS_LEFT = 0.9
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -284,16 +285,20 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_w
                          "group-prefixes")
 
     # Only classes with a partner in sight can link.
-    met = tokens.select("g").distinct().unionByName(classes.where("classes > 1").select("g").distinct()).distinct()
-    active = stage_table(classes.join(_sized(met), "g", "left_semi").withColumn("comp", F.col("c")), "active-classes")
+    met = stage_table(tokens.groupBy("g").agg(F.sum(F.log2("groups")).alias("common")), "met-groups")
+    length = F.expr(f"n - ceil({similarity} * n / 100) + 1")
+    active = stage_table(classes.join(_sized(met), "g", "left").where("classes > 1 or common is not null").withColumn(
+        "common", F.coalesce((16 * F.col("common") / length).cast("int"), F.lit(0))).withColumn("comp", F.col("c")),
+        "active-classes")
 
-    links = None
+    links, before = None, 0
     for turn in range(LEADER_ROUNDS + 1):
         units = _units(active, similarity)
         rows, count, pairs = _open_rows(tokens, units)
         if not count:
             break
-        last = turn == LEADER_ROUNDS or (turn > 0 and pairs <= PAIRS_PER_ROW * count)
+        last = turn == LEADER_ROUNDS or (turn > 0 and (pairs <= PAIRS_PER_ROW * count or pairs > PAIRS_LEFT * before))
+        before = pairs
         met = _cross_pairs(rows, similarity) if last else _leader_pairs(rows, units, turn, similarity)
         met = _expanded(met, active, similarity, heads_only=not last)
         new = _linked(docs, stage_table(met, "pairs"), active, shingle_words, similarity)
@@ -305,21 +310,23 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_w
 
 
 def _units(classes: DataFrame, similarity: int) -> DataFrame:
-    """What is joined: ``unit, g, n, shared, comp, sketch``.
+    """What is joined: ``unit, g, n, shared, common, comp, sketch``.
 
     A unit is a group (``unit`` = ``g``) or, to compare the classes of one group with each other,
     a class of a group that holds several (``unit`` below 0). The classes of one group have
-    ``shared`` shingles of their prefixes in common. A group whose classes are in several
+    ``shared`` shingles of their prefixes in common. ``common`` tells how many other groups hold
+    the shingles of the prefix, on average and on a logarithmic scale. A group whose classes are in several
     components counts as a component of its own, below 0, and has no sketch.
     """
     one, several = classes.where("classes = 1"), classes.where("classes > 1")
     plain = F.lit(1).cast("long").alias("shared")
-    mixed = several.groupBy("g", "n").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).select(
-        F.col("g").alias("unit"), "g", "n", plain, F.expr("if(low = high, low, -1 - g)").alias("comp"),
+    mixed = several.groupBy("g", "n", "common").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).select(
+        F.col("g").alias("unit"), "g", "n", plain, "common", F.expr("if(low = high, low, -1 - g)").alias("comp"),
         F.lit(None).cast("array<long>").alias("sketch"))
     inner = several.select((-1 - F.col("c")).alias("unit"), "g", "n",
-                           F.expr(f"n - ceil({similarity} * n / 100) + 1").alias("shared"), "comp", "sketch")
-    return one.select(F.col("g").alias("unit"), "g", "n", plain, "comp", "sketch").unionByName(mixed).unionByName(inner)
+                           F.expr(f"n - ceil({similarity} * n / 100) + 1").alias("shared"), "common", "comp", "sketch")
+    one = one.select(F.col("g").alias("unit"), "g", "n", plain, "common", "comp", "sketch")
+    return one.unionByName(mixed).unionByName(inner)
 
 
 def _open_rows(tokens: DataFrame, units: DataFrame) -> tuple[DataFrame, int, int]:
@@ -342,9 +349,14 @@ def _open_rows(tokens: DataFrame, units: DataFrame) -> tuple[DataFrame, int, int
 
 
 def _leader_pairs(rows: DataFrame, units: DataFrame, turn: int, similarity: int) -> DataFrame:
-    """Each unit ``a`` with one unit ``b`` of another component: the leader that it shares most shingles with."""
+    """Each unit ``a`` with one unit ``b`` of another component: the leader that it shares most shingles with.
+
+    The unit with the most common prefix leads a shingle, after the first turn one outside its largest component.
+    """
+    inside = ~F.col("outside") if turn else F.lit(False)
     lead = rows.groupBy("token").agg(F.min(F.struct(
-        F.xxhash64("unit", F.lit(turn)).alias("h"), "unit", "comp", "n", "at")).alias("lead")).select(
+        inside.alias("inside"), (-F.col("common")).alias("rank"), F.xxhash64("unit", F.lit(turn)).alias("h"),
+        "unit", "comp", "n", "at")).alias("lead")).select(
         "token", *[F.col(f"lead.{x}").alias(f"l_{x}") for x in ("unit", "comp", "n", "at")])
     met = rows.join(lead, "token").where("comp <> l_comp").where(_may_link("n", "at", "l_n", "l_at", similarity))
     shared = met.groupBy("unit", "l_unit", "n", "l_n").agg(F.sum("shared").alias("k")).where(

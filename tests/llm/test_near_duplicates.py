@@ -72,6 +72,21 @@ def test_components_with_wider_shingles_and_a_lower_similarity(spark):
     assert found(make_docs(spark, texts), shingle_words=5, similarity=80) == recount([*enumerate(texts)], 5, 80)
 
 
+def test_edited_copies_of_one_text_are_compared_with_it_and_not_with_each_other(spark, monkeypatch):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base), *[edited(rng, base, 1 + i % 8) for i in range(400)]]
+    compared, linked = [], near_duplicates._linked
+
+    def counted(docs, pairs, *rest):
+        compared.append(pairs.count())
+        return linked(docs, pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    assert found(make_docs(spark, texts)) == recount([*enumerate(texts)])
+    assert 0 < sum(compared) < 3 * len(texts)
+
+
 def test_shingle_levels_stay_small_outside_tasks(spark):
     levels = near_duplicates.shingle_levels(make_docs(spark, corpus()), 4)
     assert len(pickle.dumps(levels)) < 1 << 20
