@@ -25,6 +25,8 @@ where they meet, before anything is written or compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -106,18 +108,20 @@ def shingle_levels(docs: DataFrame, shingle_words: int) -> list[tuple[int, bytes
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, packed in zip(*(column.to_pylist() for column in batch.columns)):
+        # Rows come sorted by part, so only one part is unpacked at a time.
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        parts, levels = [], []
+        for part, own in groupby(rows, itemgetter(0)):
+            total = np.zeros(size, np.int64)
+            for _, packed in own:
                 planes = np.frombuffer(pa.decompress(packed, 2 * size, "zstd", asbytes=True), np.uint8).reshape(2, size)
-                own = sums.setdefault(part, np.zeros(size, np.int64))
-                own += np.ascontiguousarray(planes.T).view(np.uint16).ravel()
-        levels = [pa.compress(np.minimum(np.log2(x + 1) * 4, 255).astype(np.uint8).tobytes(), "zstd", asbytes=True)
-                  for x in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
+                total += np.ascontiguousarray(planes.T).view(np.uint16).ravel()
+            parts.append(part)
+            levels.append(pa.compress(np.minimum(np.log2(total + 1) * 4, 255).astype(np.uint8).tobytes(), "zstd", asbytes=True))
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
     rows = (docs.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
-            .mapInArrow(add, "part int, levels binary").collect())
+            .sortWithinPartitions("part").mapInArrow(add, "part int, levels binary").collect())
     return [(r["part"], bytes(r["levels"])) for r in rows]
 
 
@@ -158,34 +162,35 @@ def prefixes(docs: DataFrame, parts: list[tuple[int, bytes]], shingle_words: int
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``c, shingles`` for the wanted classes (``c, set_id, text_hash``), from the texts themselves."""
+    """``c, shingles`` for the wanted classes (``c, text_hash``), from the texts themselves."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [shingles(value.as_py(), shingle_words) for value in batch.column(0)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in own], pa.binary()),
-                 pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["set_id", "shingles"])
+            own = [shingles(value.as_py(), shingle_words).view(np.int64) for value in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("c"), pa.array(own, pa.list_(pa.int64()))], ["c", "shingles"])
 
-    texts = docs.join(_sized(wanted.select("text_hash").distinct()), "text_hash", "left_semi")
     # Copies of one text are read once.
-    texts = texts.select("text_hash", "text").dropDuplicates(["text_hash"]).select("text")
-    found = texts.mapInArrow(read, "set_id binary, shingles array<long>")
-    return stage_table(found.join(_sized(wanted.select("c", "set_id")), "set_id").select("c", "shingles"), "shingle-sets")
+    texts = docs.select("text_hash", "text").join(_sized(wanted), "text_hash").select("c", "text").dropDuplicates(["c"])
+    return stage_table(texts.mapInArrow(read, "c long, shingles array<long>"), "shingle-sets")
 
 
-def _sized(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def _sized(ids: DataFrame, count: int | None = None) -> DataFrame:
+    """Ids to join with wide rows: few enough go to all tasks, so that the rows needn't be shuffled.
+
+    Every such table also passes through the driver, so joins with narrow rows leave the choice to Spark.
+    """
+    return F.broadcast(ids) if (ids.count() if count is None else count) <= BROADCAST_IDS else ids
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """The pairs ``a, b`` of classes whose sets are similar enough."""
     met = pairs.select(F.explode(F.array("a", "b")).alias("c")).distinct()
-    sets = _sets_of(docs, stage_table(classes.join(_sized(met), "c", "left_semi"), "met-classes"), shingle_words)
+    wanted = stage_table(classes.select("c", "text_hash").join(met, "c", "left_semi"), "met-classes")
+    sets = _sets_of(docs, wanted, shingle_words)
     left = sets.select(F.col("c").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("c").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return stage_table(pairs.join(left, "a").join(right, "b").where(
-        100 * common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+    return pairs.join(left, "a").join(right, "b").where(
+        100 * common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
 def _may_link(n1: str, at1: str, n2: str, at2: str, similarity: int) -> str:
@@ -214,8 +219,9 @@ def _share_enough(shared: str, n1: str, n2: str, similarity: int) -> str:
 
 
 def _components(links: DataFrame, classes: DataFrame) -> DataFrame:
-    """``classes`` with ``comp``, the smallest class that the links reach."""
-    found = connected_components(links).select(F.col("node").alias("c"), F.col("component").alias("comp"))
+    """``classes`` with ``comp``, the smallest class that they reach by the links and by the components they are in."""
+    known = classes.where("c <> comp").select(F.col("c").alias("a"), F.col("comp").alias("b"))
+    found = connected_components(links.unionByName(known)).select(F.col("node").alias("c"), F.col("component").alias("comp"))
     plain = classes.drop("comp")
     return stage_table(plain.join(found, "c", "left").select(*plain.columns, F.coalesce("comp", "c").alias("comp")),
                        "near-duplicates")
@@ -231,26 +237,29 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     empty table gives an empty result. ``row`` numbers the rows of this run, ``component``
     is the smallest row of the component.
     """
+    ids = _component_rows(docs, id_col, text_col, shingle_words, similarity)
+    least = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return ids.join(least, "component").select("doc_id", "n_shingles", "component_id", "row", "text_hash", "component")
+
+
+def _component_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, similarity: int) -> DataFrame:
+    """``doc_id, n_shingles, row, text_hash, component`` for every document."""
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                        F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("text_hash"))
     rows = stage_table(prefixes(docs, shingle_levels(docs, shingle_words), shingle_words, similarity), "prefixes")
 
     held = rows.where("n > 0")
-    classes = held.groupBy("set_id").agg(F.min("row").alias("c"))
-    members = held.select("row", "set_id").join(classes, "set_id").select("row", "c")
-    classes = stage_table(held.join(_sized(classes.select(F.col("c").alias("row"))), "row", "left_semi").select(
-        F.col("row").alias("c"), "n", "set_id", "group_id", "text_hash", "sketch"), "classes")
+    first = F.min(F.struct(F.col("row").alias("c"), "n", "group_id", "text_hash", "sketch")).alias("first")
+    classes = stage_table(held.groupBy("set_id").agg(first).select("set_id", "first.*"), "classes")
+    members = held.select("row", "set_id").join(classes.select("set_id", "c"), "set_id").select("row", "c")
     groups = classes.groupBy("group_id").agg(F.min("c").alias("g"), F.count("*").alias("classes"))
-    grouped = stage_table(classes.join(groups, "group_id").select(
-        "c", "g", "n", "set_id", "text_hash", "sketch", "classes"), "groups")
+    grouped = stage_table(classes.join(groups, "group_id").select("c", "g", "n", "text_hash", "sketch", "classes"), "groups")
     linked = link_classes(docs, rows, grouped, shingle_words, similarity)
 
     found = members.join(linked.select("c", "comp"), "c")
-    ids = rows.select("row", "doc_id", "text_hash", "n").join(found, "row", "left").withColumn(
-        "component", F.coalesce("comp", "row")).drop("comp")
-    least = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return ids.join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id", "row",
-                                               "text_hash", "component")
+    return stage_table(rows.join(found, "row", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), "row", "text_hash", F.coalesce("comp", "row").alias("component")),
+        "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -259,7 +268,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts without words stay. Of rows that repeat id and text, one stays.
     """
-    found = stage_table(near_duplicate_components(docs, id_col, text_col, shingle_words, similarity), "near-duplicates")
+    found = _component_rows(docs, id_col, text_col, shingle_words, similarity)
     first = found.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
     keys = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
@@ -276,7 +285,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
-    """Add ``comp`` to the classes (``c, g, n, set_id, text_hash, sketch, classes``)."""
+    """Add ``comp`` to the classes (``c, g, n, text_hash, sketch, classes``)."""
     leaders = classes.where("c = g").select(F.col("c").alias("row"))
     tokens = rows.join(_sized(leaders), "row", "left_semi").select(
         F.col("row").alias("g"), F.posexplode("prefix").alias("at", "token"))
@@ -285,15 +294,15 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_w
                          "group-prefixes")
 
     # Only classes with a partner in sight can link.
-    met = stage_table(tokens.groupBy("g").agg(F.sum(F.log2("groups")).alias("common")), "met-groups")
+    met = tokens.groupBy("g").agg(F.sum(F.log2("groups")).alias("common"))
     length = F.expr(f"n - ceil({similarity} * n / 100) + 1")
-    active = stage_table(classes.join(_sized(met), "g", "left").where("classes > 1 or common is not null").withColumn(
+    active = stage_table(classes.join(met, "g", "left").where("classes > 1 or common is not null").withColumn(
         "common", F.coalesce((16 * F.col("common") / length).cast("int"), F.lit(0))).withColumn("comp", F.col("c")),
         "active-classes")
 
-    links, before = None, 0
+    before = 0
     for turn in range(LEADER_ROUNDS + 1):
-        units = _units(active, similarity)
+        units = stage_table(_units(active, similarity), "units")
         rows, count, pairs = _open_rows(tokens, units)
         if not count:
             break
@@ -301,9 +310,7 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_w
         before = pairs
         met = _cross_pairs(rows, similarity) if last else _leader_pairs(rows, units, turn, similarity)
         met = _expanded(met, active, similarity, heads_only=not last)
-        new = _linked(docs, stage_table(met, "pairs"), active, shingle_words, similarity)
-        links = new if links is None else links.unionByName(new)
-        active = _components(links, active)
+        active = _components(_linked(docs, stage_table(met, "pairs"), active, shingle_words, similarity), active)
         if last:
             break
     return classes.join(active.select("c", "comp"), "c", "left").withColumn("comp", F.coalesce("comp", "c"))
@@ -343,8 +350,8 @@ def _open_rows(tokens: DataFrame, units: DataFrame) -> tuple[DataFrame, int, int
         F.max(F.struct("k", "comp")).alias("main"), F.sum("k").alias("all"), F.count("*").alias("comps"))
         .where("comps > 1").select("token", F.col("main.comp").alias("main"), "all", (F.col("all") - F.col("main.k")).alias("out")),
         "open-shingles")
-    count = open_tokens.agg(F.sum("all"), F.sum(F.col("out") * F.col("all"))).first()
-    rows = rows.join(_sized(open_tokens.select("token", "main")), "token").withColumn("outside", F.col("comp") != F.col("main"))
+    count = open_tokens.agg(F.sum("all"), F.sum(F.col("out") * F.col("all")), F.count("*")).first()
+    rows = rows.join(_sized(open_tokens.select("token", "main"), count[2]), "token").withColumn("outside", F.col("comp") != F.col("main"))
     return rows, count[0] or 0, count[1] or 0
 
 

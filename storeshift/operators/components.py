@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         handed = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = handed.groupBy("u").agg(F.min("v").alias("m"))
-        below = handed.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = stage_table(below.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "components")
+        links = stage_table(handed.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+                            .where("u <> v").distinct(), "components")
         before, state = state, _fingerprint(links)
         if state == before:
             roots = links.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))

@@ -87,6 +87,19 @@ def test_edited_copies_of_one_text_are_compared_with_it_and_not_with_each_other(
     assert 0 < sum(compared) < 3 * len(texts)
 
 
+def test_a_small_table_takes_few_jobs(spark):
+    # Each job leaves threads and plans behind in the driver, which add up when several tables are cleaned in one session.
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(60)]
+    docs = make_docs(spark, [edited(rng, base, i % 3) for i in range(20)])
+    spark.sparkContext.setJobGroup("few-jobs", "near duplicates of a small table")
+    try:
+        drop_near_duplicates(docs).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")) < 165
+
+
 def test_shingle_levels_stay_small_outside_tasks(spark):
     levels = near_duplicates.shingle_levels(make_docs(spark, corpus()), 4)
     assert len(pickle.dumps(levels)) < 1 << 20
