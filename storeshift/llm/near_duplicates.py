@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeshift.operators.components import connected_components
-from storeshift.session import stage_table
+from storeshift.session import arrow_batches, stage_table
 
 #: Words in a shingle, and percent: two sets link when 100 * intersection >= similarity * union.
 SHINGLE_WORDS = 4
@@ -53,6 +53,9 @@ SKETCH_LONGS = 8
 #: Ids sent to every task at most; larger sets of ids are joined by shuffling.
 BROADCAST_IDS = 1 << 18
 
+#: Texts that a Python worker gets at once. Texts are long, so the usual 10,000 would take more memory than all else there.
+TEXTS_PER_BATCH = 1_000
+
 #: Classes are compared with leaders until no more than PAIRS_PER_ROW pairs per prefix row
 #: remain, for LEADER_ROUNDS rounds, or until a round leaves more than PAIRS_LEFT of the pairs.
 LEADER_ROUNDS = 4
@@ -120,8 +123,9 @@ def shingle_levels(docs: DataFrame, shingle_words: int) -> list[tuple[int, bytes
             levels.append(pa.compress(np.minimum(np.log2(total + 1) * 4, 255).astype(np.uint8).tobytes(), "zstd", asbytes=True))
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
-    rows = (docs.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
-            .sortWithinPartitions("part").mapInArrow(add, "part int, levels binary").collect())
+    with arrow_batches(docs.sparkSession, TEXTS_PER_BATCH):
+        rows = (docs.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
+                .sortWithinPartitions("part").mapInArrow(add, "part int, levels binary").collect())
     return [(r["part"], bytes(r["levels"])) for r in rows]
 
 
@@ -170,7 +174,8 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFram
 
     # Copies of one text are read once.
     texts = docs.select("text_hash", "text").join(_sized(wanted), "text_hash").select("c", "text").dropDuplicates(["c"])
-    return stage_table(texts.mapInArrow(read, "c long, shingles array<long>"), "shingle-sets")
+    with arrow_batches(docs.sparkSession, TEXTS_PER_BATCH):
+        return stage_table(texts.mapInArrow(read, "c long, shingles array<long>"), "shingle-sets")
 
 
 def _sized(ids: DataFrame, count: int | None = None) -> DataFrame:
@@ -246,7 +251,9 @@ def _component_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words:
     """``doc_id, n_shingles, row, text_hash, component`` for every document."""
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                        F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("text_hash"))
-    rows = stage_table(prefixes(docs, shingle_levels(docs, shingle_words), shingle_words, similarity), "prefixes")
+    levels = shingle_levels(docs, shingle_words)
+    with arrow_batches(docs.sparkSession, TEXTS_PER_BATCH):
+        rows = stage_table(prefixes(docs, levels, shingle_words, similarity), "prefixes")
 
     held = rows.where("n > 0")
     first = F.min(F.struct(F.col("row").alias("c"), "n", "group_id", "text_hash", "sketch")).alias("first")

@@ -100,6 +100,21 @@ def test_a_small_table_takes_few_jobs(spark):
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")) < 165
 
 
+def test_texts_reach_python_workers_in_small_batches(spark, monkeypatch):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, sizes, stage = spark.conf.get(key), {}, near_duplicates.stage_table
+
+    def spy(df, purpose):
+        sizes[purpose] = int(spark.conf.get(key))
+        return stage(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "stage_table", spy)
+    words = [f"w{i}" for i in range(60)]
+    found(make_docs(spark, [" ".join(words), " ".join([*words, "more"])]))
+    assert sizes["prefixes"] == sizes["shingle-sets"] == near_duplicates.TEXTS_PER_BATCH
+    assert spark.conf.get(key) == before
+
+
 def test_shingle_levels_stay_small_outside_tasks(spark):
     levels = near_duplicates.shingle_levels(make_docs(spark, corpus()), 4)
     assert len(pickle.dumps(levels)) < 1 << 20
