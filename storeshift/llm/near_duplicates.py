@@ -310,7 +310,7 @@ def link_classes(docs: DataFrame, rows: DataFrame, classes: DataFrame, shingle_w
     before = 0
     for turn in range(LEADER_ROUNDS + 1):
         units = stage_table(_units(active, similarity), "units")
-        rows, count, pairs = _open_rows(tokens, units)
+        rows, count, pairs = _open_rows(tokens, units) if turn else _all_rows(tokens, active, units)
         if not count:
             break
         last = turn == LEADER_ROUNDS or (turn > 0 and (pairs <= PAIRS_PER_ROW * count or pairs > PAIRS_LEFT * before))
@@ -343,15 +343,30 @@ def _units(classes: DataFrame, similarity: int) -> DataFrame:
     return one.unionByName(mixed).unionByName(inner)
 
 
+def _unit_rows(tokens: DataFrame, units: DataFrame) -> DataFrame:
+    """The units under each shingle of their prefixes."""
+    # The classes of a group share its whole prefix; one row stands for it.
+    inner = units.where("unit < 0").withColumn("at", F.lit(0)).withColumn("token", F.xxhash64("g", F.lit("group")))
+    return tokens.select("g", "at", "token").join(units.where("unit >= 0"), "g").unionByName(inner).drop("g")
+
+
+def _all_rows(tokens: DataFrame, classes: DataFrame, units: DataFrame) -> tuple[DataFrame, int, int]:
+    """What ``_open_rows`` returns while every class is a component of its own.
+
+    Each shingle is then shared by several components of one unit each, so their sizes needn't be counted.
+    """
+    held = tokens.select("groups").unionByName(classes.where("classes > 1").select(F.col("classes").alias("groups")))
+    count = held.agg(F.count("*"), F.sum(F.col("groups") - 1)).first()
+    return _unit_rows(tokens, units).withColumn("outside", F.lit(True)), count[0], count[1] or 0
+
+
 def _open_rows(tokens: DataFrame, units: DataFrame) -> tuple[DataFrame, int, int]:
     """Prefix rows of the units under shingles that several components share.
 
     A row is ``outside`` if its component isn't the shingle's largest. Also returns the
     number of rows, and of pairs with a row outside.
     """
-    # The classes of a group share its whole prefix; one row stands for it.
-    inner = units.where("unit < 0").withColumn("at", F.lit(0)).withColumn("token", F.xxhash64("g", F.lit("group")))
-    rows = tokens.select("g", "at", "token").join(units.where("unit >= 0"), "g").unionByName(inner).drop("g")
+    rows = _unit_rows(tokens, units)
     sizes = rows.groupBy("token", "comp").agg(F.count("*").alias("k"))
     open_tokens = stage_table(sizes.groupBy("token").agg(
         F.max(F.struct("k", "comp")).alias("main"), F.sum("k").alias("all"), F.count("*").alias("comps"))
@@ -385,13 +400,15 @@ def _leader_pairs(rows: DataFrame, units: DataFrame, turn: int, similarity: int)
 
 def _cross_pairs(rows: DataFrame, similarity: int) -> DataFrame:
     """All pairs of units from different components that may link, by what their prefixes share."""
-    outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in ("unit", "comp", "n", "at", "sketch")])
+    # Units under one shingle have the same ``shared``. Both sides read it, so that Spark can shuffle the rows once for both.
+    kept = ("unit", "comp", "n", "at", "sketch", "shared")
+    outside = rows.where("outside").select("token", *[F.col(x).alias(f"o_{x}") for x in kept])
     # Each pair meets once under a shingle: two rows outside meet in the order of their units.
     met = rows.join(outside, "token").where("comp <> o_comp and (not outside or unit < o_unit)").where(
         _may_link("n", "at", "o_n", "o_at", similarity)).where(_sketches_may_link("n", "sketch", "o_n", "o_sketch", similarity))
     low, high = F.least("unit", "o_unit").alias("a"), F.greatest("unit", "o_unit").alias("b")
     return met.groupBy(low, high, F.least("n", "o_n").alias("n1"), F.greatest("n", "o_n").alias("n2")).agg(
-        F.sum("shared").alias("k")).where(_share_enough("k", "n1", "n2", similarity)).select("a", "b")
+        F.sum(F.least("shared", "o_shared")).alias("k")).where(_share_enough("k", "n1", "n2", similarity)).select("a", "b")
 
 
 def _expanded(pairs: DataFrame, classes: DataFrame, similarity: int, heads_only: bool) -> DataFrame:

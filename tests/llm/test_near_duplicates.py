@@ -100,6 +100,25 @@ def test_a_small_table_takes_few_jobs(spark):
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")) < 165
 
 
+def test_both_sides_of_the_last_comparison_share_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", -1)
+    tokens = near_duplicates.stage_table(spark.range(40).selectExpr("id g", "0 at", "id % 4 token"), "test-tokens")
+    units = near_duplicates.stage_table(spark.range(40).selectExpr(
+        "id unit", "id g", "20L n", "1L shared", "0 common", "id comp", "array_repeat(id, 8) sketch"), "test-units")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = near_duplicates._open_rows(tokens, units)[0]
+        plan = near_duplicates._cross_pairs(rows, 85)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert any("sketch" in line and "token" in line for line in reused), plan
+
+
 def test_texts_reach_python_workers_in_small_batches(spark, monkeypatch):
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before, sizes, stage = spark.conf.get(key), {}, near_duplicates.stage_table
